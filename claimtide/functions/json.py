@@ -18,7 +18,8 @@ _STRICT = {
 }
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d"
-_ISO_TIME = _ISO_DATE + r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ISO_MINUTE = _ISO_DATE + r"[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -47,10 +48,7 @@ def convert(value: Column, data_type: T.DataType) -> Column:
     """A variant as `data_type`, or null if its JSON type is wrong, as for a quoted number."""
     kind = F.schema_of_variant(value)
     if isinstance(data_type, T.TimestampType):
-        seconds = value.try_cast("long")
-        return F.when(kind == "STRING", _iso_timestamp(value.cast("string"))).when(
-            (kind == "BIGINT") & seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds)
-        )
+        return _timestamp(value)
     if isinstance(data_type, T.IntegralType):
         fits = kind == "BIGINT"
     elif isinstance(data_type, T.FractionalType):
@@ -133,15 +131,19 @@ def _is_single(framed: Column) -> Column:
     return F.coalesce(framed["closed"] & (F.size(framed["values"]) == 1), F.lit(False))
 
 
-def _iso_timestamp(text: Column) -> Column:
-    zone = (
-        F.when(text.rlike(_ISO_TIME + _ISO_ZONE + r"\z"), "")
-        .when(text.rlike(_ISO_DATE + r"\z"), "T00:00Z")
-        .when(text.rlike(_ISO_TIME + r"\z"), "Z")
+def _timestamp(value: Column) -> Column:
+    """An ISO-8601 time or date, in UTC unless it names a zone, or whole epoch seconds."""
+    text, seconds = value.cast("string"), convert(value, T.LongType())
+    zoned = (
+        F.when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        # Spark reads a zone only after seconds.
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_ZONE}\z"), F.overlay(text, F.lit(":00"), 17, 0))
     )
-    # Spark reads a zone only after seconds.
-    complete = F.regexp_replace(F.concat(text, zone), r"\A.{16}(?!:)", "$0:00")
-    return complete.try_cast(T.TimestampType())
+    from_epoch = F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
+    return F.coalesce(zoned.try_cast(T.TimestampType()), from_epoch)
 
 
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType, StructType
 from claimtide import claims
 from claimtide.claims import COUNT, DATE, TEXT, TEXT_LIST, TIME, schema_of
 from claimtide.session import work_folder
+from claimtide.sources.feeds import FolderFeed
 from claimtide.sources.files import Journal
 from claimtide.sources.merge import KeyedTable
 from claimtide.sources.tables import Table
@@ -60,6 +61,13 @@ class Lake:
         schema = schema_of(*claims.BRONZE_SCHEMA, *self.extra_fields, *_ARRIVAL)
         return self.table(self.bronze_path, schema, _BY_ARRIVAL)
 
+    @property
+    def bronze_feed(self) -> FolderFeed:
+        """Bronze as a stream. A batch that ingest redoes swaps its files, so events can repeat."""
+        schema = schema_of(*claims.BRONZE_SCHEMA, *self.extra_fields)
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        return FolderFeed(self.bronze_path, schema, format=self.format, options=options)
+
     @property
     def dead_letters(self) -> Table:
         """Every other message. `_raw_bytes` is filled only for a body that is not valid UTF-8."""

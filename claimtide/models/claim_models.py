@@ -1,16 +1,17 @@
 """Linear models of a claim's chance of denial and of its usual price.
 
-Every payer, type, provider and code gets a coefficient. A ridge penalty that does not grow with the
-data pulls those with few claims towards zero, and unseen ones count as zero. Training is a series
-of aggregations without shuffles and scoring is a projection, so neither is affected by skew.
+A claim is described by terms such as "payer_id=731" or "procedure=99213", each with a coefficient.
+A ridge penalty that does not grow with the data pulls those with few claims towards zero, and
+unseen ones count as zero. Training sums gradients over partitions and scoring is a projection, so
+claims are never shuffled and skew does not matter.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,57 +22,82 @@ from claimtide.session import cached
 
 # The most frequent terms get a coefficient, which bounds the size of a model.
 MAX_TERMS = 1 << 20
-_TRAINING = {"standardization": False, "maxIter": 40, "tol": 1e-4}
 # Ridge penalties, as the noise variance over the variance expected of a coefficient.
-_DENIAL_PENALTY, _PRICE_PENALTY = 6.0, 1.5
+_DENIAL_PENALTY, _PRICE_PENALTY = 8.0, 2.0
+# A claim's procedures divide this many terms among them, which works out evenly for up to three.
+_PROCEDURE_SHARES = 6
 _LEAST_PROBABILITY, _LEAST_AMOUNT = 1e-6, 0.01
 
 
 @dataclass(frozen=True)
-class DenialModel:
-    """Logistic regression on a claim's payer, provider, type, codes and amount.
+class TermWeights:
+    """An intercept, and stages that look up the coefficients of a row's terms.
 
-    `stages` give each feature's part of the log odds. Spark's fitted model is not kept, because its
-    training summary holds on to the session, which cannot always be sent to executors.
+    Spark's fitted model is not kept: its training summary holds on to the session, which cannot
+    always be sent to executors.
     """
 
     stages: PipelineModel
     intercept: float
 
     @classmethod
-    def fit(cls, claims: DataFrame) -> Self:
-        """Learn from the paid and denied ones among `claims`."""
-        decided = cls._features(claims.where(has_status("paid", "denied")))
-        label = has_status("denied").cast("double").alias("label")
-        with cached(decided.select("terms", "log_amount", label)) as examples:
-            stages = [
-                CountVectorizer(inputCol="terms", outputCol="term_vector", vocabSize=MAX_TERMS),
-                VectorAssembler(inputCols=["term_vector", "log_amount"], outputCol="features"),
-                LogisticRegression(regParam=_DENIAL_PENALTY / _count(examples), **_TRAINING),
-            ]
-            *encoders, fitted = Pipeline(stages=stages).fit(examples).stages
+    def fit(cls, examples: DataFrame, regression: Estimator, penalty: float) -> Self:
+        """Regress `label` on how often each of the `terms` occurs."""
+        with cached(examples):
+            count = examples.count()
+            if not count:
+                raise ValueError("There are no claims to train on")
+            counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+            vocabulary = counter.fit(examples)
+            regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
+            fitted = regression.fit(vocabulary.transform(examples))
         weigh = ElementwiseProduct(
             scalingVec=fitted.coefficients, inputCol="features", outputCol="parts"
         )
-        return cls(PipelineModel([*encoders, weigh]), fitted.intercept)
+        return cls(PipelineModel([vocabulary, weigh]), fitted.intercept)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `linear`, the intercept plus the coefficients of the row's `terms`."""
+        parts = F.unwrap_udt("parts")["values"]
+        linear = F.aggregate(parts, F.lit(self.intercept), lambda total, part: total + part)
+        return self.stages.transform(rows).withColumn("linear", linear)
+
+
+@dataclass(frozen=True)
+class DenialModel:
+    """Logistic regression on a claim's payer, provider, type, codes and amount."""
+
+    weights: TermWeights
+
+    @classmethod
+    def fit(cls, claims: DataFrame) -> Self:
+        """Learn from the paid and denied ones among `claims`."""
+        decided = cls._with_terms(claims.where(has_status("paid", "denied")))
+        examples = decided.select("terms", has_status("denied").cast("double").alias("label"))
+        return cls(TermWeights.fit(examples, LogisticRegression(), _DENIAL_PENALTY))
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add `denial_probability`, which lies strictly between 0 and 1."""
-        parts = F.unwrap_udt("parts")["values"]
-        log_odds = F.aggregate(parts, F.lit(self.intercept), lambda total, part: total + part)
-        probability = _clamp(1 / (1 + F.exp(-log_odds)), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-        scored = self.stages.transform(self._features(claims))
-        return scored.select(*claims.columns, probability.alias("denial_probability"))
+        probability = 1 / (1 + F.exp(-F.col("linear")))
+        return self.weights.apply(self._with_terms(claims)).select(
+            *claims.columns,
+            _clamp(probability, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY).alias(
+                "denial_probability"
+            ),
+        )
 
     @staticmethod
-    def _features(claims: DataFrame) -> DataFrame:
+    def _with_terms(claims: DataFrame) -> DataFrame:
+        # One term for each doubling that the amount reaches, so similar amounts share most terms.
+        doublings = F.sequence(F.lit(0), F.floor(F.log2(1 + F.col("claim_amount"))))
         terms = F.concat(
             _party_terms(),
             F.array(_count_term("diagnoses"), _count_term("procedures")),
             F.transform("diagnoses", lambda code: _term("diagnosis", code)),
             F.transform("procedures", lambda code: _term("procedure", code)),
+            F.transform(doublings, lambda step: _term("amount", step)),
         )
-        return _with_codes(claims).withColumns({"terms": terms, "log_amount": F.log("claim_amount")})
+        return _with_codes(claims).withColumn("terms", terms)
 
 
 @dataclass(frozen=True)
@@ -82,42 +108,25 @@ class PriceModel:
     prices do not.
     """
 
-    stages: PipelineModel
+    weights: TermWeights
 
     @classmethod
     def fit(cls, claims: DataFrame) -> Self:
         """Learn from `claims` of any status."""
-        label = F.log("claim_amount").alias("label")
-        with cached(cls._features(claims).select("terms", "procedures", label)) as examples:
-            penalty = _PRICE_PENALTY / _count(examples)
-            stages = [
-                CountVectorizer(inputCol="terms", outputCol="term_vector", vocabSize=MAX_TERMS),
-                CountVectorizer(inputCol="procedures", outputCol="billed", vocabSize=MAX_TERMS),
-                Normalizer(inputCol="billed", outputCol="procedure_mix", p=1.0),
-                VectorAssembler(inputCols=["term_vector", "procedure_mix"], outputCol="features"),
-                LinearRegression(regParam=penalty, solver="l-bfgs", **_TRAINING),
-            ]
-            return cls(Pipeline(stages=stages).fit(examples))
+        examples = cls._with_terms(claims).select("terms", F.log("claim_amount").alias("label"))
+        return cls(TermWeights.fit(examples, LinearRegression(solver="l-bfgs"), _PRICE_PENALTY))
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add `expected_amount`, which does not depend on the claim's own amount."""
-        amount = _clamp(F.exp("prediction"), _LEAST_AMOUNT, MAX_AMOUNT)
-        scored = self.stages.transform(self._features(claims))
-        return scored.select(*claims.columns, amount.alias("expected_amount"))
+        amount = _clamp(F.exp("linear"), _LEAST_AMOUNT, MAX_AMOUNT).alias("expected_amount")
+        return self.weights.apply(self._with_terms(claims)).select(*claims.columns, amount)
 
     @staticmethod
-    def _features(claims: DataFrame) -> DataFrame:
-        terms = F.array_append(_party_terms(), _count_term("procedures"))
-        # A claim without procedures gets the empty code, so the vocabulary is never empty.
-        procedures = F.when(F.size("procedures") > 0, F.col("procedures")).otherwise(F.lit([""]))
-        return _with_codes(claims).withColumns({"terms": terms, "procedures": procedures})
-
-
-def _count(examples: DataFrame) -> int:
-    count = examples.count()
-    if not count:
-        raise ValueError("There are no claims to train on")
-    return count
+    def _with_terms(claims: DataFrame) -> DataFrame:
+        share = F.ceil(F.try_divide(F.lit(_PROCEDURE_SHARES), F.size("procedures"))).cast("int")
+        shares = F.transform("procedures", lambda c: F.array_repeat(_term("procedure", c), share))
+        terms = F.concat(_party_terms(), F.array(_count_term("procedures")), F.flatten(shares))
+        return _with_codes(claims).withColumn("terms", terms)
 
 
 def _with_codes(claims: DataFrame) -> DataFrame:
@@ -128,15 +137,16 @@ def _with_codes(claims: DataFrame) -> DataFrame:
 
 
 def _party_terms() -> Column:
-    return F.array(*(_term(name, F.col(name)) for name in ("payer_id", "claim_type", "provider_npi")))
+    parties = ("payer_id", "claim_type", "provider_npi")
+    return F.array(*(_term(name, F.col(name)) for name in parties))
 
 
 def _count_term(codes: str) -> Column:
-    return _term(codes, F.least(F.size(codes), F.lit(6)).cast("string"))
+    return _term(codes, F.least(F.size(codes), F.lit(6)))
 
 
 def _term(kind: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(kind), value)
+    return F.concat_ws("=", F.lit(kind), value.cast("string"))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -38,7 +38,7 @@ def decode_json(rows: DataFrame, text: Column, schema: T.StructType) -> DataFram
     # Filters do not move below a generator, so callers can filter without parsing a second time.
     return (
         rows.select("*", F.explode(F.array(json.parse(text, as_sent))).alias("_sent"))
-        .select("*", F.inline(F.array(F.struct(*fields))))
+        .select("*", *fields)
         .withColumn(MISTYPED_FIELDS, F.concat(none, *mistyped))
         .drop("_sent")
     )

@@ -1,6 +1,8 @@
 """Graph algorithms as repeated joins and aggregations, checkpointed to shared storage."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.skew import find_hot_keys, lookup_join
@@ -38,23 +40,25 @@ def page_rank(
     The scores are proportional to the solution of mass = 1 + damping * inflow. Once a step moves
     no mass by more than e, each is within a factor 1 +- e of that solution, which ends the loop.
     """
+    number = _numbering(nodes)
+    edges = edges.withColumns({end: number(end) for end in ("source", "target")})
+    nodes = nodes.select("node", number("node").alias("source"))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup_join(edges, outgoing, ["source"], "inner").select(
+    hubs = find_hot_keys(edges, ["source"])
+    shares = lookup_join(edges, outgoing, ["source"], "inner", hubs).select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
     # An empty loop keeps a node without inflow in the result and carries its previous mass.
-    flows = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    hubs = find_hot_keys(flows, ["source"])
+    flows = materialize(shares.union(nodes.select("source", "source", F.lit(0.0))))
 
     def step(masses: DataFrame) -> DataFrame:
         sent = lookup_join(flows, masses.select("source", "mass"), ["source"], "inner", hubs)
-        received = sent.groupBy("target").agg(
+        return sent.groupBy(F.col("target").alias("source")).agg(
             (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
             F.max(F.when(F.col("source") == F.col("target"), F.col("mass"))).alias("before"),
         )
-        return received.withColumnRenamed("target", "source")
 
-    masses = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("mass"))
+    masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             masses = step(masses)
@@ -64,11 +68,19 @@ def page_rank(
             F.max(F.abs(move)), F.avg(move), F.sum("mass")
         ).first()
         if total is None or largest_move <= tolerance / (2 + tolerance):
-            return masses.select(F.col("source").alias("node"), (masses.mass / total).alias("score"))
+            return nodes.join(masses, "source").select("node", (masses.mass / total).alias("score"))
         # The total settles slowest of all, so set it to where the moves cancel out.
         masses = masses.withColumn("mass", F.col("mass") / (1 - mean_move))
 
 
+def _numbering(nodes: DataFrame) -> Callable[[str], Column]:
+    """A hash that is checked to tell all nodes apart. Numbers join far faster than text."""
+    seed, names = 0, nodes.select("node").distinct()
+    while not names.groupBy(F.xxhash64(F.lit(seed), "node")).count().where("count > 1").isEmpty():
+        seed += 1
+    return lambda column: F.xxhash64(F.lit(seed), column)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("neighbour", "node"))
 

@@ -11,6 +11,16 @@ from claimtide.functions.money import sum_dollars
 from claimtide.functions.sketches import QUANTILE_ACCURACY
 
 
+@dataclass(frozen=True)
+class AmountQuantile:
+    """The `claim_amount` at ascending rank ceil(probability * n), from a sketch of bounded size."""
+
+    probability: float
+
+
+Measures = dict[str, Column | AmountQuantile]
+
+
 @dataclass(frozen=True)
 class Summary:
     """A Gold table: its grain, layout and measures, and which of them tie back to Silver."""
@@ -18,7 +28,7 @@ class Summary:
     name: str
     keys: tuple[str, ...]
     partition_by: tuple[str, ...]
-    measures: Callable[[], dict[str, Column]]
+    measures: Callable[[], Measures]
     count_column: str
     amount_column: str
     denied_column: str | None = None
@@ -29,29 +39,37 @@ class Summary:
         return silver.dropna(subset=self.required) if self.required else silver
 
     def build(self, silver: DataFrame) -> DataFrame:
-        """The table's rows, marked with its name."""
-        measures = [measure.alias(name) for name, measure in self.measures().items()]
-        rows = self.claims_in(silver).groupBy(*self.keys).agg(*measures)
-        return rows.withColumn("_gold_table", F.lit(self.name))
-
-
-def _daily_measures() -> dict[str, Column]:
+        """The table's rows, marked with its name.
+
+        Quantiles are aggregated on their own. Next to a distinct count, Spark would build one
+        sketch per distinct value and merge them one by one, which is ruinous for a large group.
+        """
+        groups, measures = self.claims_in(silver).groupBy(*self.keys), self.measures()
+        quantiles = {n: m.probability for n, m in measures.items() if isinstance(m, AmountQuantile)}
+        rows = groups.agg(*(m.alias(name) for name, m in measures.items() if name not in quantiles))
+        if quantiles:
+            sketch = F.percentile_approx("claim_amount", [*quantiles.values()], QUANTILE_ACCURACY)
+            amounts = groups.agg(*(sketch[i].alias(name) for i, name in enumerate(quantiles)))
+            rows = rows.join(amounts, list(self.keys))
+        return rows.select(*self.keys, *measures, F.lit(self.name).alias("_gold_table"))
+
+
+def _daily_measures() -> Measures:
     claims, amount = F.count("*"), sum_dollars("claim_amount")
     denied = F.count_if(has_status("denied"))
-    quantiles = F.percentile_approx("claim_amount", [0.5, 0.95], QUANTILE_ACCURACY)
     return {
         "claim_count": claims,
         "unique_members": F.count_distinct("member_id"),
         "total_claim_amount": amount,
         "avg_claim_amount": amount / claims,
-        "median_claim_amount": quantiles[0],
-        "p95_claim_amount": quantiles[1],
+        "median_claim_amount": AmountQuantile(0.5),
+        "p95_claim_amount": AmountQuantile(0.95),
         "denied_count": denied,
         "denial_rate": denied / claims,
     }
 
 
-def _member_measures() -> dict[str, Column]:
+def _member_measures() -> Measures:
     claims, amount = F.count("*"), sum_dollars("claim_amount")
     of_type = {name: F.count_if(F.col("claim_type") == name) for name in CLAIM_TYPES}
     return {
@@ -66,7 +84,7 @@ def _member_measures() -> dict[str, Column]:
     }
 
 
-def _provider_measures() -> dict[str, Column]:
+def _provider_measures() -> Measures:
     claims, amount = F.count("*"), sum_dollars("claim_amount")
     denied, adjusted = F.count_if(has_status("denied")), F.count_if(has_status("adjusted"))
     return {
@@ -74,7 +92,7 @@ def _provider_measures() -> dict[str, Column]:
         "unique_patients": F.count_distinct("member_id"),
         "total_billed": amount,
         "avg_claim_amount": amount / claims,
-        "median_claim_amount": F.percentile_approx("claim_amount", 0.5, QUANTILE_ACCURACY),
+        "median_claim_amount": AmountQuantile(0.5),
         "denied_claims": denied,
         "adjusted_claims": adjusted,
         "denial_rate": denied / claims,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimtide.operators.rules import split_by_rules
+from claimtide.operators.rules import failure_reasons
 from claimtide.operators.skew import lookup_join
 
 
@@ -164,11 +164,8 @@ def evaluate(rows: DataFrame, suite: Sequence[Expectation], by: Sequence[str] =
     )
 
 
-def split_by_suite(rows: DataFrame, suite: Sequence[Expectation]) -> tuple[DataFrame, DataFrame]:
-    """The rows that meet every expectation, and the others with their `failed_rules`.
-
-    Rules are named "<rule>:<column>". No share of failures is tolerated here.
-    """
+def with_failed_rules(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
+    """Add `failed_rules`: each expectation that the row itself breaks, as "<rule>:<column>"."""
     marked, rules = rows, {}
     for position, expectation in enumerate(suite):
         name = f"{expectation.rule}:{expectation.column}"
@@ -183,9 +180,7 @@ def split_by_suite(rows: DataFrame, suite: Sequence[Expectation]) -> tuple[DataF
             )
             broken = F.col(flag).isNotNull()
         rules[name] = rules.get(name, F.lit(False)) | (expectation.evaluates() & broken)
-    passing, rejected = split_by_rules(marked, rules, "failed_rules")
-    columns = list(map(_named, rows.columns))
-    return passing.select(*columns), rejected.select(*columns, "failed_rules")
+    return marked.select(*map(_named, rows.columns), failure_reasons(rules).alias("failed_rules"))
 
 
 def _count_repeats(rows: DataFrame, position: int, unique: Unique, by: Sequence[str]) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.lake import Lake
-from claimtide.quality.expectations import Expectation, split_by_suite
+from claimtide.quality.expectations import Expectation, with_failed_rules
 from claimtide.quality.suites import EVENT_SUITE
-from claimtide.session import side_by_side
+from claimtide.session import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def set_aside(
     """Store the passing rows, and the rejected ones with their `failed_rules`; return both.
 
     They go to the Bronze path plus `_passed` and `_quarantine`, in a partition named by `run_id`.
-    Repeating a run under the same id replaces its earlier output.
+    Repeating a run under the same id replaces its output. No share of failures is tolerated.
     """
     this_run = F.col("run_id") == run_id
 
@@ -33,8 +33,11 @@ def set_aside(
         log.info("Wrote %d rows to %s", count, table.path)
         return table.read().where(this_run).drop("run_id")
 
-    passing, rejected = split_by_suite(rows, suite)
-    passed, quarantined = side_by_side(
-        lake.spark, lambda: deliver(passing, "_passed"), lambda: deliver(rejected, "_quarantine")
-    )
+    passes = F.size("failed_rules") == 0
+    with cached(with_failed_rules(rows, suite)) as checked:
+        passed, quarantined = side_by_side(
+            lake.spark,
+            lambda: deliver(checked.where(passes).drop("failed_rules"), "_passed"),
+            lambda: deliver(checked.where(~passes), "_quarantine"),
+        )
     return passed, quarantined

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -18,6 +18,15 @@ DEFAULTS = {
 }
 
 
+def start_session(name: str, settings: Mapping[str, Any]) -> SparkSession:
+    """A session for this package's jobs. `settings` come on top of those of `spark-submit`."""
+    # Recording a call site for every column expression doubles the time spent building plans.
+    chosen = {"spark.python.sql.dataFrameDebugging.enabled": False, **settings}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Adopt those of `DEFAULTS` that the session has not chosen. None of them alters a result."""
     for key, value in DEFAULTS.items():

@@ -37,12 +37,13 @@ class FolderFeed:
     schema: StructType
     events_per_file: int = 10_000
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def open(
         self, spark: SparkSession, events_per_batch: int | None, from_latest: bool = False
     ) -> DataFrame:
         """See `Feed.open`. A folder has no position of its own, so it always offers its backlog."""
-        reader = spark.readStream.format(self.format).schema(self.schema)
+        reader = spark.readStream.format(self.format).schema(self.schema).options(**self.options)
         if events_per_batch is not None:
             if events_per_batch < self.events_per_file:
                 raise ValueError("events_per_batch must be at least the feed's events_per_file")
