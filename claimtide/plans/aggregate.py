@@ -3,14 +3,14 @@
 Distinct counts and quantiles cannot be patched, so a partition is always recomputed from Silver.
 """
 
-import json
 import logging
 from collections.abc import Collection
 from datetime import datetime
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide.claims import SILVER_SCHEMA, TIME, schema_of
 from claimtide.functions.calendar import load_time
@@ -33,27 +33,32 @@ def run_aggregate(lake: Lake, incremental: bool = False, loaded_at: datetime | N
     version, built_from = silver.version(), journal.latest().get("silver_version")
     months = None
     if incremental and built_from is not None:
-        changed = {json.loads(label)["claim_month"] for label in silver.changed_since(built_from)}
-        log.info("%d month(s) of Gold need a refresh", len(changed))
-        if not changed:
+        months = {month for month, _ in silver.changed_since(built_from)}
+        log.info("%d month(s) of Gold need a refresh", len(months))
+        if not months:
             return
-        months = _in_months(changed)
     write_gold(lake.silver.read(), lake, months, loaded_at)
     journal.append(silver_version=version)
 
 
 def write_gold(
-    silver: DataFrame, lake: Lake, months: Column | None = None, loaded_at: datetime | None = None
+    silver: DataFrame,
+    lake: Lake,
+    months: Collection[str] | None = None,
+    loaded_at: datetime | None = None,
 ) -> None:
-    """Replace the three Gold tables, or the part of them that a condition on `claim_month` selects.
+    """Replace the three Gold tables, or only their `months`, spelled like "2024-07-01 00:00:00".
 
     Partitions that no claim belongs to any more are emptied.
     """
-    selected, stamp = silver if months is None else silver.where(months), load_time(loaded_at)
+    partitions, stamp = None, load_time(loaded_at)
+    if months is not None:
+        partitions = [(month,) for month in months]
+        silver = silver.where(lake.silver.within(partitions))
 
     def write(summary: Summary) -> None:
-        rows = summary.build(selected).withColumn("_gold_loaded_at", stamp)
-        gold_table(lake, summary).replace(rows, where=months)
+        rows = summary.build(silver).withColumn("_gold_loaded_at", stamp)
+        gold_table(lake, summary).replace(rows, partitions)
         log.info("Wrote %s", summary.name)
 
     side_by_side(lake.spark, *(partial(write, summary) for summary in SUMMARIES))
@@ -77,8 +82,7 @@ def refresh_partitions(
 
 def gold_table(lake: Lake, summary: Summary) -> Table:
     """Where and how a summary is stored."""
-    columns = summary.build(empty(lake.spark, SILVER_SCHEMA)).schema
-    schema = schema_of(*columns.toNullable(), _gold_loaded_at=TIME)
+    schema = schema_of(*_columns(lake.spark, summary), _gold_loaded_at=TIME)
     return lake.table(f"{lake.gold_path}/{summary.name}", schema, summary.partition_by)
 
 
@@ -102,5 +106,6 @@ def control_totals(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, map(totals, SUMMARIES))
 
 
-def _in_months(months: Collection[str]) -> Column:
-    return F.col("claim_month").isin(*(F.lit(f"{month}Z").cast(TIME) for month in months))
+@lru_cache(maxsize=len(SUMMARIES))
+def _columns(spark: SparkSession, summary: Summary) -> StructType:
+    return summary.build(empty(spark, SILVER_SCHEMA)).schema

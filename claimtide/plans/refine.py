@@ -5,8 +5,9 @@ that arrive in the same run, rather than letting an outdated one pass for the cl
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ class RefineReport:
     replaced: int = 0
     new_rejects: int = 0
 
+    def __add__(self, other: "RefineReport") -> "RefineReport":
+        return RefineReport(*map(add, astuple(self), astuple(other)))
+
 
 def run_refine(lake: Lake, incremental: bool = False) -> RefineReport:
     """Refine the lake's Bronze table: all of it, or only what was ingested since the last run."""
@@ -55,26 +59,30 @@ def refine_new_events(
     """Refine the events ingested since the last complete run, and before `before` if given.
 
     The bookmark is the last `_ingested_at` that was read, not the clock, so a batch that ingest is
-    still writing is picked up next time. A run notes its range before it starts, and a run that
-    stopped is repeated over that same range.
+    still writing is picked up next time. A run notes its range before it starts. If it stops, the
+    next run first repeats exactly that range, so a stop never changes which versions meet.
     """
     journal, ingested = lake.journal("refine"), F.col("_ingested_at")
-    progress = journal.latest()
-    done, planned = progress.get("done_micros"), progress.get("planned_micros")
-    if done is not None:
-        bookmark = F.timestamp_micros(F.lit(done))
-        events = events.where(ingested > bookmark)
-        if "ingest_date" in events.columns:
-            events = events.where(F.col("ingest_date") >= utc_date(bookmark))
+    progress, report = journal.latest(), RefineReport()
+    done = progress.get("done_micros")
+
+    def refine_through(last: int) -> RefineReport:
+        due = _ingested_after(events, done).where(ingested <= F.timestamp_micros(F.lit(last)))
+        outcome = refine(due, lake, loaded_at)
+        journal.append(done_micros=last)
+        return outcome
+
+    if "planned_micros" in progress:
+        report, done = refine_through(progress["planned_micros"]), progress["planned_micros"]
+    waiting = _ingested_after(events, done)
+    if before is not None:
+        waiting = waiting.where(ingested < instant(before))
+    (planned,) = waiting.agg(F.unix_micros(F.max(ingested))).first()
     if planned is None:
-        due = events if before is None else events.where(ingested < instant(before))
-        (planned,) = due.agg(F.unix_micros(F.max(ingested))).first()
-        if planned is None:
-            return RefineReport()
-        journal.append(done_micros=done, planned_micros=planned)
-    report = refine(events.where(ingested <= F.timestamp_micros(F.lit(planned))), lake, loaded_at)
-    journal.append(done_micros=planned)
-    return report
+        lake.silver.create()
+        return report
+    journal.append(done_micros=done, planned_micros=planned)
+    return report + refine_through(planned)
 
 
 def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,3 +101,12 @@ def store(valid: DataFrame, rejected: DataFrame, lake: Lake, order: VersionOrder
     report = RefineReport(merged.inserted, merged.replaced, new_rejects)
     log.log(logging.WARNING if new_rejects else logging.INFO, "Refined: %s", report)
     return report
+
+
+def _ingested_after(events: DataFrame, micros: int | None) -> DataFrame:
+    if micros is None:
+        return events
+    bookmark = F.timestamp_micros(F.lit(micros))
+    if "ingest_date" in events.columns:
+        events = events.where(F.col("ingest_date") >= utc_date(bookmark))
+    return events.where(F.col("_ingested_at") > bookmark)

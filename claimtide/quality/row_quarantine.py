@@ -22,16 +22,15 @@ def set_aside(
     They go to the Bronze path plus `_passed` and `_quarantine`, in a partition named by `run_id`.
     Repeating a run under the same id replaces its output. No share of failures is tolerated.
     """
-    this_run = F.col("run_id") == run_id
 
     def deliver(part: DataFrame, suffix: str) -> DataFrame:
         labelled = part.withColumn("run_id", F.lit(run_id))
         table = lake.table(lake.bronze_path.rstrip("/") + suffix, labelled.schema, ("run_id",))
         count = table.overwrite_one_partition(labelled)
         if not count:
-            table.replace(labelled.limit(0), where=this_run)
+            table.replace(labelled.limit(0), [(run_id,)])
         log.info("Wrote %d rows to %s", count, table.path)
-        return table.read().where(this_run).drop("run_id")
+        return table.read().where(F.col("run_id") == run_id).drop("run_id")
 
     passes = F.size("failed_rules") == 0
     with cached(with_failed_rules(rows, suite)) as checked:

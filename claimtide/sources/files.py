@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    _file_system(spark, path).mkdirs(_hadoop_path(spark, path))
+
+
 class Scratch:
     """A new folder below `parent`. It is the only kind of path that this package ever deletes."""
 

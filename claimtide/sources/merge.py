@@ -6,7 +6,6 @@ a journal; a run that finds an unfinished merge there completes it before doing
 """
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimtide.operators.versions import STORED, VersionOrder, with_stored
 from claimtide.sources.files import Journal, Scratch
-from claimtide.sources.tables import Table
+from claimtide.sources.tables import Partition, Table, as_partition
 
 log = logging.getLogger(__name__)
 
@@ -69,10 +68,10 @@ class KeyedTable:
         """A number that grows with every merge, for use with `changed_since`."""
         return self._journal.size()
 
-    def changed_since(self, version: int) -> set[str]:
-        """Labels of the partitions that merges have rewritten since `version`."""
+    def changed_since(self, version: int) -> set[Partition]:
+        """The partitions that merges have rewritten since `version`."""
         published = (e for e in self._journal.entries(version) if e["state"] == "published")
-        return {label for entry in published for label in entry["partitions"]}
+        return {tuple(partition) for entry in published for partition in entry["partitions"]}
 
     @property
     def _journal(self) -> Journal:
@@ -84,40 +83,40 @@ class KeyedTable:
 
     def _stage(
         self, incoming: DataFrame, order: VersionOrder, staging: str
-    ) -> tuple[MergeCounts, list[str]]:
+    ) -> tuple[MergeCounts, list[Partition]]:
         """Save the winning incoming rows, and the stored rows that stay in their partitions."""
         table, folder = self.table, f"{self._staging_root}/{staging}"
         stored, old = table.read(), F.col(STORED)
+        old_partition = F.struct(*(old[name].alias(name) for name in table.partition_by))
         winners = (
             with_stored(incoming, stored, self.key, [*order.columns, *table.partition_by])
             .where(order.beats(old))
-            .select(*table.schema.names, STORED)
+            .select(*table.schema.names, F.when(old.isNotNull(), old_partition).alias("_left"))
         )
         winners.write.parquet(f"{folder}/winners")
         winners = table.spark.read.schema(winners.schema).parquet(f"{folder}/winners")
 
-        left = F.struct(*(old[name].alias(name) for name in table.partition_by))
-        replaces, count = F.col("left").isNotNull(), F.col("count")
-        moves = (
-            winners.groupBy(*table.partition_by, F.when(old.isNotNull(), left).alias("left"))
+        replaces, count = F.col("_left").isNotNull(), F.col("count")
+        entered, left, inserted, replaced = (
+            winners.groupBy(*table.partition_by, "_left")
             .count()
             .agg(
-                F.collect_set(table.label()).alias("entered"),
-                F.collect_set(F.when(replaces, table.label(F.col("left")))).alias("left"),
-                F.sum(F.when(~replaces, count)).alias("inserted"),
-                F.sum(F.when(replaces, count)).alias("replaced"),
+                F.collect_set(as_partition(F.struct(*table.partition_by))),
+                F.collect_set(as_partition(F.col("_left"))),
+                F.sum(F.when(~replaces, count)),
+                F.sum(F.when(replaces, count)),
             )
             .first()
         )
-        partitions = sorted({*moves.entered, *moves.left})
+        partitions = sorted(set(map(tuple, entered + left)))
         if partitions:
-            outdated = winners.where(old.isNotNull()).select(self.key)
-            kept = stored.where(table.label().isin(partitions)).join(outdated, self.key, "left_anti")
+            outdated = winners.where(replaces).select(self.key)
+            kept = stored.where(table.within(partitions)).join(outdated, self.key, "left_anti")
             kept.write.parquet(f"{folder}/kept")
-        return MergeCounts(moves.inserted or 0, moves.replaced or 0), partitions
+        return MergeCounts(inserted or 0, replaced or 0), partitions
 
-    def _publish(self, staging: str, partitions: Iterable[str]) -> None:
+    def _publish(self, staging: str, partitions: list[Partition]) -> None:
         table, folder = self.table, f"{self._staging_root}/{staging}"
         rows = table.spark.read.schema(table.schema).parquet(f"{folder}/winners", f"{folder}/kept")
-        table.replace(rows, where=table.label().isin(*partitions))
+        table.replace(rows, partitions)
         self._journal.append(state="published", partitions=partitions)

@@ -4,6 +4,7 @@ import json
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -13,16 +14,23 @@ from pyspark.sql.types import StringType, StructType
 from claimtide.session import apply_defaults
 from claimtide.sources import files
 
-# How timestamps are spelled in partition folder names.
+# The values of the partition columns as folder names spell them, such as ("2024-07-01 00:00:00",
+# "DENTAL"). Fewer values than columns stand for all partitions that begin with them.
+Partition = tuple[str, ...]
+
 _FOLDER_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+# On local and mounted disks, Hadoop would otherwise add a checksum file to every data file.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet or ORC files. One job at a time may overwrite a given partition.
+    """A folder of Parquet or ORC files. One job at a time may append to it or replace a partition.
 
-    A partition is identified by its label, a JSON object of its column values. Folder names cannot
-    tell empty text from null, so a text partition column must not hold nulls.
+    Partition columns must not hold nulls, as folder names cannot tell null from empty text.
     """
 
     spark: SparkSession
@@ -32,16 +40,21 @@ class Table:
     format: str = "parquet"
 
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
+        """Whether the table has been created or written."""
         return files.exists(self.spark, self.path)
 
+    def create(self) -> None:
+        """Make sure that the table exists, so that readers can tell "no rows yet" from a bad path."""
+        files.make_folder(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows. Files that predate a column give null for it. Fails if there is no table.
 
         The declared schema also keeps a partition value such as "00731" from becoming a number.
         """
-        rows = self._reader().schema(self.schema).load(self.path)
-        return rows.select(*map(self._restored, self.schema.names))
+        texts = [n for n in self.partition_by if isinstance(self.schema[n].dataType, StringType)]
+        rows = self._reader().schema(self.schema).load(self.path).select(*self.schema.names)
+        return rows.fillna("", subset=texts) if texts else rows
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that has not been written yet has no rows."""
@@ -57,10 +70,11 @@ class Table:
             return self.read()
         return self.read().select(*(name for name in self.schema.names if name in stored))
 
-    def label(self, row: Column | None = None) -> Column:
-        """The label of the partition that a row, or the struct `row`, belongs in."""
-        values = [name if row is None else row[name].alias(name) for name in self.partition_by]
-        return F.to_json(F.struct(*values), {**_FOLDER_TIMES, "ignoreNullFields": "false"})
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row lies in one of some equally deep partitions. Scans skip all others."""
+        depth = max(map(len, partitions), default=1)
+        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return F.array_contains(listed, as_partition(F.struct(*self.partition_by[:depth])))
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
@@ -80,55 +94,58 @@ class Table:
             fresh = fresh.join(known, F.struct(*identity) == F.col("_known"), "left_anti")
         return self.append(fresh)
 
-    def overwrite_partitions(self, rows: DataFrame) -> set[str]:
-        """Replace the partitions that `rows` has, keep all others, and return the labels written."""
-        return set(self._write(self._clustered(rows), "overwrite", self._distinct_labels()))
+    def overwrite_partitions(self, rows: DataFrame) -> set[Partition]:
+        """Replace the partitions that `rows` has, keep all others, and return those written."""
+        written = F.transform(F.collect_set(F.struct(*self.partition_by)), as_partition)
+        return set(map(tuple, self._write(self._clustered(rows), "overwrite", written)))
 
     def overwrite_one_partition(self, rows: DataFrame) -> int:
         """Like `overwrite_partitions` for rows of a single partition, which need no shuffle.
 
         Returns their number. A stream that gives each batch its own partition can redo a batch.
         """
-        return self._write(rows, "overwrite", F.count("*"))
+        return self._write(rows.select(*self.schema.names), "overwrite", F.count("*"))
 
-    def replace(self, rows: DataFrame, where: Column | None = None) -> None:
-        """Make `rows` the whole content of the partitions that match `where`, by default all.
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Make `rows` the whole content of the table, or of some equally deep `partitions`.
 
-        Unlike `overwrite_partitions`, this also empties matching partitions that get no rows.
+        Unlike `overwrite_partitions`, this also empties those partitions that get no rows.
         """
-        before = set()
-        if self.exists():
-            stored = self.read() if where is None else self.read().where(where)
-            partitions = stored.select(*self.partition_by).distinct().select(self.label())
-            before = {label for (label,) in partitions.collect()}
-        self._empty_partitions(before - self.overwrite_partitions(rows))
+        depth = max(map(len, partitions or ()), default=1)
+        before = self._stored_partitions(partitions)
+        written = self.overwrite_partitions(rows)
+        in_use = {partition[:n] for partition in written for n in range(len(partition))}
+
+        def widest_unused(stale: Partition) -> Partition:
+            return next(stale[:n] for n in range(depth, len(stale) + 1) if stale[:n] not in in_use)
+
+        for partition in set(map(widest_unused, before - written)):
+            self._empty_partition(partition)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).options(**_FOLDER_TIMES)
 
-    def _restored(self, name: str) -> Column:
-        if name in self.partition_by and isinstance(self.schema[name].dataType, StringType):
-            return F.coalesce(name, F.lit("")).alias(name)
-        return F.col(name)
+    def _stored_partitions(self, among: Collection[Partition] | None) -> set[Partition]:
+        if not self.exists():
+            return set()
+        stored = self.read() if among is None else self.read().where(self.within(among))
+        distinct = stored.select(*self.partition_by).distinct()
+        return {tuple(values) for (values,) in distinct.select(as_partition(F.struct("*"))).collect()}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def _distinct_labels(self) -> Column:
-        return F.transform(F.collect_set(F.struct(*self.partition_by)), lambda p: self.label(p))
-
-    def _write(self, rows: DataFrame, mode: str, measure: Column):
+    def _write(self, rows: DataFrame, mode: str, measure: Column) -> Any:
         """Write `rows` and return an aggregate of them that is taken on the way."""
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to overwrite")
         apply_defaults(rows.sparkSession)
         observation = Observation()
         (
-            rows.select(*self.schema.names)
-            .observe(observation, measure.alias("measure"))
+            rows.observe(observation, measure.alias("measure"))
             .write.format(self.format)
-            .options(**_FOLDER_TIMES, partitionOverwriteMode="dynamic")
+            .options(**_FOLDER_TIMES, **_NO_SIDE_FILES, partitionOverwriteMode="dynamic")
             # Under the default id, an append would also commit what a killed run left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*self.partition_by)
@@ -136,22 +153,24 @@ class Table:
         )
         return observation.get["measure"]
 
-    def _empty_partitions(self, labels: Collection[str]) -> None:
-        if not labels:
-            return
-        target = self._reader().schema(self.schema).load(self.path)
-        nothing = empty(self.spark, self.schema).drop(*self.partition_by)
-        spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        for label in labels:
-            self.spark.sql(
-                f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-                args=json.loads(label),
-                target=target,
-                nothing=nothing,
-            )
+    def _empty_partition(self, partition: Partition) -> None:
+        values = dict(zip(self.partition_by, partition, strict=False))
+        spec = ", ".join(f"{name} = :{name}" if name in values else name for name in self.partition_by)
+        reader = self._reader().option("partitionOverwriteMode", "static")
+        target = reader.schema(self.schema).load(self.path)
+        self.spark.sql(
+            f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
+            args=values,
+            target=target,
+            nothing=empty(self.spark, target.schema).drop(*values),
+        )
+
+
+def as_partition(values: Column) -> Column:
+    """The `Partition`, as an array, for a struct of partition column values."""
+    return F.map_values(F.from_json(F.to_json(values, _FOLDER_TIMES), "map<string, string>"))
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.createDataFrame([], schema).limit(0)

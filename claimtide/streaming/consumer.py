@@ -1,13 +1,13 @@
 """Run a stream with stored progress, and restart it when it fails."""
 
 import logging
-import time
+
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimtide.lake import Lake
 from claimtide.session import apply_defaults
@@ -44,33 +44,41 @@ def consume(
     A batch that was not recorded as done comes again with the same number and rows, so
     `write_batch` must be safe to repeat. The last attempt's failure is raised.
     """
+    cause = None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id)
-        if settings.after_batch:
-            settings.after_batch(batch_id)
+        nonlocal cause
+        try:
+            write_batch(batch, batch_id)
+            if settings.after_batch:
+                settings.after_batch(batch_id)
+        except Exception as error:
+            # Spark logs what is raised here, and an error's text could quote a claim.
+            cause = error
+            raise RuntimeError(f"Batch {batch_id} raised {type(error).__name__}") from None
+
+    def attempt() -> None:
+        nonlocal cause
+        cause, interval = None, settings.trigger_interval
+        query = (
+            stream.writeStream.foreachBatch(process)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{lake.progress_path}/{job}/stream")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            raise error from cause
+        finally:
+            query.stop()
 
     apply_defaults(lake.spark)
-    interval = settings.trigger_interval
-    writer = (
-        stream.writeStream.foreachBatch(process)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.progress_path}/{job}/stream")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-    )
     for wait in settings.restart_waits:
         try:
-            return _run(writer)
+            return attempt()
         except StreamingQueryException as error:
-            # The error's text can quote message bodies, so only its class is logged.
-            log.warning("%s failed (%s); restarting in %s s", job, error.getCondition(), wait)
-            time.sleep(wait)
-    return _run(writer)
-
-
-def _run(writer: DataStreamWriter) -> None:
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            log.warning("%s failed (%s); restarting in %s s", job, type(cause or error).__name__, wait)
+            sleep(wait)
+    return attempt()

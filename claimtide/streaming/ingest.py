@@ -134,6 +134,8 @@ def _attach(feed: Feed, lake: Lake, from_latest: bool) -> str:
     """
     journal = lake.journal("ingest")
     if not journal.size():
+        lake.bronze.create()
+        lake.dead_letters.create()
         if from_latest:
             # A sink that never looks at its batch moves the position without reading any data.
             backlog = feed.open(lake.spark, None, from_latest)

@@ -55,10 +55,12 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> None:
     resends = [
         row | {"enqueued_at": _time(dice, row["enqueued_at"], 40)} for row in dice.sample(events, 30)
     ]
+    stored = [_claim(dice, f"C{n}") for n in range(0, 480, 2)]
+    stored += [_billed_again(dice, dice.choice(stored[:25]), f"T{n}") for n in range(60)]
     rules = (dict(zip(_RULE_SCHEMA.names, (n, *rule), strict=True)) for n, rule in enumerate(_RULES))
     tables = {
         "bronze_claims": (events + resends + dice.sample(events, 30), claims.BRONZE_SCHEMA),
-        "silver_claims": ([_claim(dice, f"C{n}") for n in range(0, 480, 2)], claims.SILVER_SCHEMA),
+        "silver_claims": (stored, claims.SILVER_SCHEMA),
         "claim_messages": ([_message(dice, n) for n in range(240)], claims.MESSAGE_SCHEMA),
         "member_coverage": ([_coverage(dice) for _ in range(150)], claims.COVERAGE_SCHEMA),
         "quality_rules": (rules, _RULE_SCHEMA),
@@ -125,6 +127,12 @@ def _claim(dice: random.Random, claim_id: str) -> dict:
     )
 
 
+def _billed_again(dice: random.Random, original: dict, claim_id: str) -> dict:
+    other = _claim(dice, claim_id)
+    differing = ("claim_id", "payer_id", "claim_amount", "received_at", "status")
+    return original | {name: other[name] for name in differing}
+
+
 def _message(dice: random.Random, number: int) -> dict:
     row = _event(dice, datetime(2025, 5, 1), 14)
     fields = {name: row[name] for name in claims.EVENT_FIELDS if dice.random() > 0.05}

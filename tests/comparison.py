@@ -24,11 +24,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same column names, types and rows; doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Check column names, types and rows, and return the number of rows."""
     expected = run_sql(statement, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(rows_of(result), _tuples(expected))
+    return expected.num_rows
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -1,8 +1,11 @@
 """Each query gives the same rows as its definition in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimtide.catalog import named_queries, sql_definitions
+from claimtide.operators.skew import HOT_KEY_ROWS
 from tests.comparison import assert_matches_sql
 
 QUERIES, DEFINITIONS = named_queries(), sql_definitions()
@@ -23,19 +26,35 @@ SPREAD_HOT_KEYS = (
     "status_transitions",
     "stream_overdue_claims",
 )
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_extract, name):
-    assert_matches_sql(QUERIES[name](spark, small_extract), DEFINITIONS[name], small_extract)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(spark, awkward_extract, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_extract), DEFINITIONS[name], awkward_extract)
-
-
-@pytest.mark.usefixtures("tiny_hot_keys")
-@pytest.mark.parametrize("name", SPREAD_HOT_KEYS)
-def test_with_hot_keys_spread_over_tasks(spark, awkward_extract, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_extract), DEFINITIONS[name], awkward_extract)
+CASES = [
+    *((name, "sample") for name in DEFINED),
+    *((name, "awkward") for name in DEFINED),
+    *((name, "hot") for name in SPREAD_HOT_KEYS),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_extract, awkward_extract):
+    """The selected cases, run a few at a time: on tables this small, one leaves most cores idle."""
+    spreading = spark.newSession()
+    spreading.conf.set(HOT_KEY_ROWS, 8)
+    setups = {
+        "sample": (spark, small_extract),
+        "awkward": (spark, awkward_extract),
+        "hot": (spreading, awkward_extract),
+    }
+
+    def compare(name: str, data: str) -> int:
+        session, extract = setups[data]
+        return assert_matches_sql(QUERIES[name](session, extract), DEFINITIONS[name], extract)
+
+    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_definition(comparisons, name, data):
+    compared_rows = comparisons[name, data].result()
+    assert compared_rows > 0
