@@ -17,6 +17,7 @@ SELECT
         ELSE 'not_enrolled'
     END AS eligibility,
     min(payer_id) FILTER (covers AND NOT own) AS other_payer_id,
-    if(eligibility = 'covered', NULL, min(lapsed) FILTER (own AND lapsed > 0))::INT AS days_since_end
+    if(eligibility = 'covered', NULL, min(lapsed) FILTER (own AND lapsed > 0))::INT
+        AS days_since_end
 FROM matches
 GROUP BY claim_id

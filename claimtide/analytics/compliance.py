@@ -1,4 +1,4 @@
-"""Payment integrity and privacy: double billing, inflated prices, audit samples, masked extracts."""
+"""Payment integrity and privacy: double billing, inflated prices, audit samples and masking."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def duplicate_billing(silver: DataFrame) -> DataFrame:
     count as `excess_amount`.
     """
     service = ["member_id", "provider_npi", "service_date_dt", "procedures"]
-    first = F.min(F.struct(F.col("received_at").isNull(), "received_at", "claim_id", "claim_amount"))
+    undated = F.col("received_at").isNull()
+    first = F.min(F.struct(undated, "received_at", "claim_id", "claim_amount"))
     total = sum_cents("claim_amount")
     return (
         silver.where(F.col("provider_npi").isNotNull() & ~has_status("voided", "denied"))
@@ -44,7 +45,12 @@ def duplicate_billing(silver: DataFrame) -> DataFrame:
         )
         .where((F.col("claim_count") > 1) & (F.size("procedures") > 0))
         .select(
-            "first_claim_id", *service, "claim_count", "payer_count", "total_amount", "excess_amount"
+            "first_claim_id",
+            *service,
+            "claim_count",
+            "payer_count",
+            "total_amount",
+            "excess_amount",
         )
     )
 
@@ -71,7 +77,7 @@ def price_outliers(silver: DataFrame, min_peers: int = 20, fence: float = 3.0) -
 
 
 def audit_sample(silver: DataFrame, per_stratum: int = 30, seed: str = "audit1") -> DataFrame:
-    """Paid claims drawn per payer and type in a way that auditors can repeat, with their weights."""
+    """Paid claims drawn per payer and type in a way that auditors can repeat, with weights."""
     strata = ["payer_id", "claim_type"]
     paid = silver.where(has_status("paid")).select("claim_id", *strata, "claim_amount")
     sample = stratified_sample(paid, strata, "claim_id", per_stratum, seed)

@@ -23,6 +23,6 @@ spans AS (
 )
 SELECT
     *,
-    (span_start - 1 - lag(span_end) OVER (PARTITION BY member_id, payer_id ORDER BY span_start))::INT
-        AS gap_days
+    (span_start - lag(span_end) OVER (PARTITION BY member_id, payer_id ORDER BY span_start))::INT
+        - 1 AS gap_days
 FROM spans

@@ -1,7 +1,7 @@
 WITH claims AS (
     SELECT
         *,
-        list_sort(list_distinct(list_transform(procedure_codes, lambda c: nullif(trim(c, ' '), ''))))
+        list_sort(list_distinct([nullif(trim(code, ' '), '') FOR code IN procedure_codes]))
             AS procedures
     FROM silver_claims
     WHERE provider_npi IS NOT NULL AND status NOT IN ('voided', 'denied')

@@ -19,7 +19,9 @@ _REACH_SUMMARY = schema_of(
 )
 
 
-def amount_quantiles(silver: DataFrame, probabilities: Sequence[float] = PROBABILITIES) -> DataFrame:
+def amount_quantiles(
+    silver: DataFrame, probabilities: Sequence[float] = PROBABILITIES
+) -> DataFrame:
     """Quantiles of the claim amount per claim type, and over all types as "ALL"."""
     amounts = F.percentile_approx("claim_amount", list(probabilities), QUANTILE_ACCURACY)
     return (

@@ -37,7 +37,7 @@ def payload_key_drift(messages: DataFrame) -> DataFrame:
 def load_latency(
     bronze: DataFrame, silver: DataFrame, target_seconds: float = DELIVERY_TARGET_SECONDS
 ) -> DataFrame:
-    """Per layer and enqueue day, the seconds that rows took to arrive and how many took too long."""
+    """Per layer and enqueue day, the seconds that rows took to arrive, and how many were late."""
 
     def latencies(rows: DataFrame, layer: str, loaded_at: str) -> DataFrame:
         return rows.select(

@@ -81,7 +81,8 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
             F.count_distinct("claim_id").alias("claim_count"),
             F.avg(hours_between("stay_began", "received_at")).alias("mean_hours"),
         )
-        .select("from_status", "to_status", count, "claim_count", share.alias("share"), "mean_hours")
+        .withColumn("share", share)
+        .select("from_status", "to_status", count, "claim_count", "share", "mean_hours")
     )
 
 

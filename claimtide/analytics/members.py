@@ -15,7 +15,9 @@ def high_cost_members(silver: DataFrame, top_share: float = 0.05) -> DataFrame:
     """The costliest `top_share` of each payer's members per year, and their part of its spend."""
     spend, rank = F.col("cents"), F.col("spend_rank")
     members = materialize(
-        silver.groupBy("payer_id", F.year("service_date_dt").alias("service_year"), "member_id").agg(
+        silver.withColumn("service_year", F.year("service_date_dt"))
+        .groupBy("payer_id", "service_year", "member_id")
+        .agg(
             F.count("*").alias("claim_count"),
             # The inner step removes noise from adding fractions, which could tip half a cent.
             F.round(F.round(sum_cents("claim_amount"), 6)).alias("cents"),

@@ -26,7 +26,8 @@ def change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         old = F.col(STORED)[name]
         new = F.when(_is_written(), F.col(name)).otherwise(old)
         before_and_after += [old.alias(f"old_{label}"), new.alias(f"new_{label}")]
-    return _actions(bronze, silver, *values.values()).select("claim_id", "action", *before_and_after)
+    actions = _actions(bronze, silver, *values.values())
+    return actions.select("claim_id", "action", *before_and_after)
 
 
 def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -35,28 +36,33 @@ def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     A claim's newest row is inserted, updated, stale or quarantined. Other rows received at the same
     time are duplicates, and the rest are superseded. Only amounts in the valid range are summed.
     """
-    place = [utc_date("_ingested_at").alias("ingest_date"), "payer_id"]
-    version = F.struct("claim_id", "received_at").alias("version")
-    amount = F.zeroifnull(cents(claims.valid_amount())).alias("cents")
-    kept = materialize(_actions(bronze, silver).select(version, *place, amount, "action"))
-
+    place = ["ingest_date", "payer_id"]
+    events = bronze.withColumns(
+        {
+            "ingest_date": utc_date("_ingested_at"),
+            "version": F.struct("claim_id", "received_at"),
+            "cents": F.zeroifnull(cents(claims.valid_amount())),
+        }
+    )
+    kept = materialize(
+        _actions(events, silver)
+        .replace(_OUTCOMES, subset=["action"])
+        .select("version", *place, "action", "cents")
+    )
+    duplicate = F.lit("duplicate").alias("outcome")
     # Joining on the version, with copies counted first, spreads out even the busiest claim.
-    others = (
-        bronze.groupBy(version, *place)
-        .agg(F.count("*").alias("rows"), F.sum(amount).alias("cents"))
-        .join(kept.select("version", F.lit("duplicate").alias("outcome")), "version", "left")
-        .select("ingest_date", "payer_id", "outcome", "rows", "cents")
+    all_rows = (
+        events.groupBy("version", *place)
+        .agg(F.count("*").alias("rows"), F.sum("cents").alias("cents"))
+        .join(kept.select("version", duplicate), "version", "left")
+        .select(*place, "outcome", "rows", "cents")
         .fillna({"outcome": "superseded"})
     )
-    # The kept rows were just counted as duplicates of themselves; move them to their outcome.
-    moves = F.array(
-        F.struct(F.col("action").alias("outcome"), F.lit(1).alias("rows"), "cents"),
-        F.struct(F.lit("duplicate").alias("outcome"), F.lit(-1).alias("rows"), (-kept.cents).alias("cents")),
-    )
-    moved = kept.select("ingest_date", "payer_id", F.inline(moves))
+    # The kept rows were just counted as duplicates of themselves; move them to their own outcome.
     return (
-        others.union(moved.replace(_OUTCOMES, subset=["outcome"]))
-        .groupBy("ingest_date", "payer_id", "outcome")
+        all_rows.union(kept.select(*place, duplicate, F.lit(-1), -F.col("cents")))
+        .union(kept.select(*place, "action", F.lit(1), "cents"))
+        .groupBy(*place, "outcome")
         .agg(F.sum("rows").alias("row_count"), to_dollars(F.sum("cents")).alias("total_amount"))
         .where(F.col("row_count") > 0)
     )
@@ -100,10 +106,8 @@ def restatement(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def hidden_valid_versions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Claims whose invalid newest event hides a valid one, and whether Silver misses that one."""
     order = claims.EVENT_ORDER.best_first()
-    # Few claims have an invalid event at all, so only their valid events are shuffled.
     rejected = first_per_group(bronze.where(~claims.is_valid()), ["claim_id"], order)
-    valid = bronze.where(claims.is_valid()).join(rejected, "claim_id", "left_semi")
-    best_valid = first_per_group(valid, ["claim_id"], order).select(
+    best_valid = first_per_group(bronze.where(claims.is_valid()), ["claim_id"], order).select(
         "claim_id", F.struct(*claims.EVENT_ORDER.columns).alias("valid")
     )
     hidden = (
@@ -129,15 +133,14 @@ def hidden_valid_versions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def rejection_report(bronze: DataFrame) -> DataFrame:
     """Per payer and reason: failing events, their claims, and how many a later event repaired."""
     reason = F.explode(failure_reasons(claims.validation_rules())).alias("reason")
-    failing = bronze.where(~claims.is_valid())
     failures = (
-        failing.select("payer_id", "claim_id", "enqueued_at", reason)
+        bronze.where(~claims.is_valid())
+        .select("payer_id", "claim_id", "enqueued_at", reason)
         .groupBy("payer_id", "reason", "claim_id")
         .agg(F.count("*").alias("rows"), F.max("enqueued_at").alias("last_failure"))
     )
     repairs = (
         bronze.where(claims.is_valid())
-        .join(failing.select("claim_id").distinct(), "claim_id", "left_semi")
         .groupBy("claim_id")
         .agg(F.max("enqueued_at").alias("last_valid"))
     )
@@ -160,7 +163,8 @@ def totals_as_of_month_ends(bronze: DataFrame) -> DataFrame:
     """
     events = bronze.withColumn("month", month_number("_ingested_at"))
     order = claims.EVENT_ORDER.best_first()
-    better = Window.partitionBy("claim_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranking = Window.partitionBy("claim_id").orderBy(*order)
+    better = ranking.rowsBetween(Window.unboundedPreceding, -1)
     periods = (
         first_per_group(events, ["claim_id", "month"], order)
         .withColumn("until", F.min("month").over(better))

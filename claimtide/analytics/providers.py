@@ -28,6 +28,7 @@ def peer_comparison(silver: DataFrame, min_claims: int = 30, max_z: float = 3.0)
         (F.sum("cents") / F.sum(claims)).alias("peer_cents"),
     )
     expected, variance = F.sum(claims * rate), F.sum(claims * rate * (1 - rate))
+    expected_cents = F.sum(claims * F.col("peer_cents"))
     is_outlier = (F.col("total_claims") >= min_claims) & (F.col("denial_z") > max_z)
     return (
         cells.where(F.col("provider_npi").isNotNull())
@@ -38,7 +39,7 @@ def peer_comparison(silver: DataFrame, min_claims: int = 30, max_z: float = 3.0)
             F.sum(denied).alias("denied_claims"),
             expected.alias("expected_denials"),
             F.round(F.try_divide(F.sum(denied) - expected, F.sqrt(variance)), 9).alias("denial_z"),
-            F.try_divide(F.sum("cents"), F.sum(claims * F.col("peer_cents"))).alias("billing_ratio"),
+            F.try_divide(F.sum("cents"), expected_cents).alias("billing_ratio"),
         )
         .withColumn("is_outlier", F.coalesce(is_outlier, F.lit(False)))
     )
@@ -53,7 +54,10 @@ def networks(silver: DataFrame, min_members: int = 3) -> DataFrame:
     medical = _with_provider(silver).where(F.col("claim_type") == "MEDICAL")
     links = materialize(
         handovers(medical)
-        .groupBy(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        .groupBy(
+            F.least("source", "target").alias("source"),
+            F.greatest("source", "target").alias("target"),
+        )
         .agg(F.count_distinct("member_id").alias("members"))
         .where(F.col("members") >= min_members)
     )

@@ -177,7 +177,9 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.audit_sample(silver(spark, data_dir))
 
 
-def masked_claims_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+def masked_claims_extract(
+    spark: SparkSession, data_dir: str, secret: str | None = None
+) -> DataFrame:
     """Silver published with tokens in place of member, provider and diagnosis values.
 
     The secret defaults to the session's `spark.claimtide.masking.secret`.

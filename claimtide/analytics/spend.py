@@ -64,6 +64,7 @@ def daily_trend(silver: DataFrame) -> DataFrame:
     """
     day = F.unix_date("service_date_dt")
     next_visit = F.lead(day).over(Window.partitionBy("payer_id", "member_id").orderBy(day))
+    still_last = [F.count_if(F.col("pause") > days_later) for days_later in range(WEEK_DAYS)]
     days = (
         silver.groupBy("payer_id", "member_id", "service_date_dt")
         .agg(
@@ -75,7 +76,7 @@ def daily_trend(silver: DataFrame) -> DataFrame:
         .groupBy("payer_id", "service_date_dt")
         .agg(
             *(F.sum(name).alias(name) for name in ("claims", "cents", "denied")),
-            F.array(*(F.count_if(F.col("pause") > n) for n in range(WEEK_DAYS))).alias("still_last"),
+            F.array(*still_last).alias("still_last"),
         )
     )
     timeline = Window.partitionBy("payer_id").orderBy(day)

@@ -80,7 +80,8 @@ def members(text: Column) -> Column:
             )
         )
 
-    return _evaluate_once(parse(marked, T.MapType(T.StringType(), T.StringType())), last_of_each_key)
+    pairs = parse(marked, T.MapType(T.StringType(), T.StringType()))
+    return _evaluate_once(pairs, last_of_each_key)
 
 
 def member_key(member: Column) -> Column:

@@ -97,7 +97,8 @@ class Lake:
     def quarantine(self) -> Table:
         """Cleansed claim versions that failed validation, with their reasons."""
         path = self.quarantine_path or _beside(self.silver_path, "_quarantine")
-        return self.table(path, schema_of(*self.silver.schema, _failure_reasons=TEXT_LIST))
+        schema = schema_of(*self.silver.schema, _raw_claim_type=TEXT, _failure_reasons=TEXT_LIST)
+        return self.table(path, schema)
 
     def report(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         """A table of quality results."""

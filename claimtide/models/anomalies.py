@@ -98,7 +98,7 @@ def _service_peers(claims: DataFrame, service: list[str]) -> DataFrame:
 
 
 def _price_surprise() -> Column:
-    """The claim itself is left out of its peers, or a rare service would vouch for its own price."""
+    """A claim is left out of its own peers, or a rare service would vouch for its own price."""
     own, weight = F.col("log_amount"), F.col("peers") - 1 + _PRIOR_CLAIMS
     mean = (F.col("amounts") - own + _PRIOR_CLAIMS * F.col("type_amount")) / weight
     square = (F.col("squares") - own**2 + _PRIOR_CLAIMS * F.col("type_square")) / weight

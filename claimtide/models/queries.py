@@ -27,7 +27,8 @@ def denial_risk_model(
     """Each later claim's chance of denial, beside its outcome if it has been decided."""
     earlier, later = _split(silver(spark, data_dir), cutoff)
     was_denied = F.when(has_status("paid", "denied"), has_status("denied")).alias("was_denied")
-    return DenialModel.fit(earlier).score(later).select("claim_id", "denial_probability", was_denied)
+    scored = DenialModel.fit(earlier).score(later)
+    return scored.select("claim_id", "denial_probability", was_denied)
 
 
 def expected_claim_amount(

@@ -22,7 +22,8 @@ def forecast_spend(
     `predicted_spend` rests on earlier claims only. `actual_spend` is what Silver holds for the
     forecast period, for judging the forecast in hindsight.
     """
-    offset, amount = month_number("claim_month") - month_number(instant(start)), F.col("claim_amount")
+    amount = F.col("claim_amount")
+    offset = month_number("claim_month") - month_number(instant(start))
     prior, recent = offset < 0, offset.between(-lookback_months, -1)
     members = materialize(
         silver.where(offset < months)
@@ -44,9 +45,7 @@ def forecast_spend(
 
     frequency, size = _credibility_estimates(members)
     predicted = frequency * size * (months / observed_months if observed_months else 0.0)
-    return members.select(
-        "member_id", "prior_claims", "prior_spend", "actual_spend", predicted.alias("predicted_spend")
-    )
+    return members.withColumn("predicted_spend", predicted).drop("claims", "spend", "spread")
 
 
 def _credibility_estimates(members: DataFrame) -> tuple[Column, Column]:
@@ -54,12 +53,13 @@ def _credibility_estimates(members: DataFrame) -> tuple[Column, Column]:
     claims, spend = F.col("claims"), F.col("spend")
     claimants, all_claims = F.count_if(claims > 0), F.sum(claims)
     size_within = F.try_divide(F.sum(claims * F.col("spread")), all_claims - claimants)
-    size_scatter = F.sum(F.try_divide(spend**2, claims)) - F.try_divide(F.sum(spend) ** 2, all_claims)
+    size = F.try_divide(F.sum(spend), all_claims)
+    size_scatter = F.sum(F.try_divide(spend**2, claims)) - all_claims * size**2
     moments = {
         "frequency": F.avg(claims),
         # Counts that vary by chance alone have a variance equal to their mean.
         "frequency_between": F.var_pop(claims) - F.avg(claims),
-        "size": F.try_divide(F.sum(spend), all_claims),
+        "size": size,
         "size_within": size_within,
         "size_between": F.try_divide(
             size_scatter - (claimants - 1) * size_within,
@@ -69,9 +69,10 @@ def _credibility_estimates(members: DataFrame) -> tuple[Column, Column]:
     pool = members.agg(
         *(F.greatest(moment, F.lit(0.0)).alias(name) for name, moment in moments.items())
     ).first()
+    own_size = F.try_divide(spend, claims)
     return (
         _blend(claims, F.lit(pool.frequency_between), pool.frequency, pool.frequency),
-        _blend(F.try_divide(spend, claims), claims * pool.size_between, pool.size, pool.size_within),
+        _blend(own_size, claims * pool.size_between, pool.size, pool.size_within),
     )
 
 

@@ -99,7 +99,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     relinked = lookup_join(links, _least_neighbours(links), ["node"], "inner")
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("least"), F.col("node")).otherwise(neighbour)
     return relinked.select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()
 
 

@@ -163,11 +163,10 @@ def _slice_number(rows: DataFrame, order: Sequence[Column | str], hot: HotKeys)
         .first()
     )
     cuts = F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
+
+    def advance(passed: Column, jump: Column) -> Column:
+        return F.when(F.get(cuts, passed + jump - 1) < place, passed + jump).otherwise(passed)
+
     # Binary search for the number of cuts that lie before the row.
     jumps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    cuts_before = F.aggregate(
-        jumps,
-        F.lit(0),
-        lambda found, jump: found + F.when(F.get(cuts, found + jump - 1) < place, jump).otherwise(0),
-    )
-    return F.when(hot.contains_row(), cuts_before).otherwise(0)
+    return F.when(hot.contains_row(), F.aggregate(jumps, F.lit(0), advance)).otherwise(0)

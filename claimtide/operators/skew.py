@@ -15,6 +15,8 @@ HOT_KEY_ROWS = "spark.claimtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # Rows sampled, on average, from as many rows as make a key hot.
 PROBES = 16
+MAX_BROADCAST_BYTES = 8 << 20
+_ROW_OVERHEAD_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -94,3 +96,15 @@ def lookup_join(
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least those `rows` whose `key` occurs in `wanted`, to lighten a later shuffle.
+
+    The wanted keys are measured first. If they are few, they are broadcast and all other rows are
+    dropped during the scan. Otherwise `rows` come back whole, as a shuffled filter saves nothing.
+    """
+    keys = wanted.select(key).where(F.col(key).isNotNull())
+    width = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
+    (size,) = keys.agg(F.zeroifnull(F.sum(width))).first()
+    return rows.join(F.broadcast(keys), key, "left_semi") if size <= MAX_BROADCAST_BYTES else rows

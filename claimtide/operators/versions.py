@@ -11,7 +11,7 @@ STORED = "_stored"
 
 @dataclass(frozen=True)
 class VersionOrder:
-    """The greatest `version` wins, null being oldest; then the least `tie_breakers`, nulls first."""
+    """The greatest `version` wins, then the least `tie_breakers`. Null is least in all of them."""
 
     version: str
     tie_breakers: tuple[str, ...] = ()

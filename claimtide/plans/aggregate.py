@@ -17,7 +17,7 @@ from claimtide.functions.calendar import load_time
 from claimtide.functions.money import sum_dollars
 from claimtide.lake import Lake
 from claimtide.plans.summaries import SUMMARIES, Summary
-from claimtide.session import side_by_side
+from claimtide.session import cached, side_by_side
 from claimtide.sources.tables import Table, empty
 
 log = logging.getLogger(__name__)
@@ -72,12 +72,13 @@ def refresh_partitions(
     This is finer than a refresh by month, but blind to claims that left a partition, so it suits
     loads that only add claims.
     """
-    layout = list(summary.partition_by)
-    # One row per partition, which is small enough for adaptive execution to broadcast.
-    gained = silver.where(new).select(*layout).distinct()
-    rows = summary.build(silver.join(gained, layout, "left_semi"))
-    stamped = rows.withColumn("_gold_loaded_at", load_time(loaded_at))
-    return len(gold_table(lake, summary).overwrite_partitions(stamped))
+    layout, month = list(summary.partition_by), F.unix_seconds("claim_month")
+    # Once it is cached, Spark knows how small the list of partitions is and can broadcast it.
+    with cached(silver.where(new).select(*layout).distinct()) as gained:
+        (months,) = gained.agg(F.collect_set(month)).first()
+        affected = silver.where(month.isin(months)).join(gained, layout, "left_semi")
+        rows = summary.build(affected).withColumn("_gold_loaded_at", load_time(loaded_at))
+        return len(gold_table(lake, summary).overwrite_partitions(rows))
 
 
 def gold_table(lake: Lake, summary: Summary) -> Table:

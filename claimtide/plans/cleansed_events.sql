@@ -5,7 +5,8 @@ SELECT
     payer_id,
     provider_npi,
     CASE
-        WHEN upper(trim(claim_type, ' ')) IN ('MEDICAL', 'PHARMACY', 'DENTAL', 'VISION', 'BEHAVIORAL')
+        WHEN upper(trim(claim_type, ' '))
+            IN ('MEDICAL', 'PHARMACY', 'DENTAL', 'VISION', 'BEHAVIORAL')
             THEN upper(trim(claim_type, ' '))
         ELSE 'OTHER'
     END AS claim_type,

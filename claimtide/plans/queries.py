@@ -40,7 +40,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_append(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:
-    """Quarantine after an early refine run, a full one and its repeat: each reject is there once."""
+    """Quarantine after an early refine run, a full one and its repeat: each reject once."""
     lake, events = Lake.fresh(spark), bronze(spark, data_dir)
     for seen in (events.where(F.col("_ingested_at") < instant(first_run_at)), events, events):
         refine(seen, lake)
@@ -62,7 +62,7 @@ def silver_incremental_runs(
     data_dir: str,
     earlier_runs_at: Sequence[datetime] = (datetime(2025, 2, 1), datetime(2025, 3, 15)),
 ) -> DataFrame:
-    """Silver after scheduled runs that each read only new events, with the run that wrote each row."""
+    """Silver after scheduled runs that read only new events, with the run that wrote each row."""
     lake, stamps = lake_with_silver(spark, data_dir), []
     for before in (*earlier_runs_at, None):
         stamps.append(datetime.now(UTC))
@@ -191,7 +191,7 @@ def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed claims that a refine run would reject, with their reasons."""
     _, rejected = screen(latest_per_key(spark, data_dir))
-    return rejected
+    return rejected.drop("_raw_claim_type")
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

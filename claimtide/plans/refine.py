@@ -86,13 +86,19 @@ def refine_new_events(
 
 
 def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleanse events, and split them into valid ones and rejects with `_failure_reasons`."""
-    return split_by_rules(claims.cleanse(events), claims.validation_rules(), "_failure_reasons")
+    """Cleanse events, and split them into valid ones and rejects with `_failure_reasons`.
+
+    Rejects also keep `_raw_claim_type`, so that nothing is lost of what was sent.
+    """
+    cleansed = claims.cleanse(events.withColumn("_raw_claim_type", F.col("claim_type")))
+    valid, rejected = split_by_rules(cleansed, claims.validation_rules(), "_failure_reasons")
+    return valid.drop("_raw_claim_type"), rejected
 
 
 def store(valid: DataFrame, rejected: DataFrame, lake: Lake, order: VersionOrder) -> RefineReport:
     """Merge one valid row per claim into Silver, and quarantine the rejects not yet there."""
-    version = [claims.CODE_LISTS.get(name, name) for name in (*claims.EVENT_FIELDS, "enqueued_at")]
+    as_sent = {**claims.CODE_LISTS, "claim_type": "_raw_claim_type"}
+    version = [as_sent.get(name, name) for name in (*claims.EVENT_FIELDS, "enqueued_at")]
     merged, new_rejects = side_by_side(
         lake.spark,
         lambda: lake.silver_by_claim.upsert(valid, order),

@@ -44,7 +44,7 @@ class Profile:
         return Lake.under(spark, **settings) if "root" in settings else Lake(spark, **settings)
 
     def message_feed(self) -> Feed:
-        """The `[feed]` section: the fields of `KafkaFeed` if it names a topic, else `FolderFeed`."""
+        """The `[feed]` section: the fields of `FolderFeed`, or with a topic of `KafkaFeed`."""
         settings = _expanded(self.feed)
         if "topic" in settings:
             return KafkaFeed(**settings)

@@ -9,7 +9,8 @@ SELECT
             if(payer_id IS NULL, 'not_null:payer_id', NULL),
             if(claim_amount NOT BETWEEN 0 AND 10000000, 'between:claim_amount', NULL),
             if(
-                claim_type NOT IN ('MEDICAL', 'PHARMACY', 'DENTAL', 'VISION', 'BEHAVIORAL', 'OTHER'),
+                claim_type
+                    NOT IN ('MEDICAL', 'PHARMACY', 'DENTAL', 'VISION', 'BEHAVIORAL', 'OTHER'),
                 'in_set:claim_type',
                 NULL
             ),

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -63,16 +64,17 @@ def gate(
     rows: DataFrame, layer: str, suite: Sequence[Expectation], threshold: float = DEFAULT_THRESHOLD
 ) -> Verdict:
     """Check any table, and raise `QualityError` if more than `threshold` of the rules fail."""
-    return judge(run_suite(rows, layer, suite), threshold).enforce()
+    (verdict,) = announce(summarize(run_suite(rows, layer, suite), threshold))
+    return verdict.enforce()
 
 
 def check_layer(
     lake: Lake, layer: str, threshold: float = DEFAULT_THRESHOLD, sample_rows: int | None = None
 ) -> Verdict:
-    """Check the lake's "bronze" or "silver" table, record each rule's result, return the verdict."""
+    """Check the lake's "bronze" or "silver" table and record the result of each rule."""
     rows = {"bronze": lake.bronze, "silver": lake.silver}[layer].read_as_stored()
     with cached(run_suite(rows, layer, SUITES[layer], sample_rows)) as results:
-        verdict = judge(results, threshold)
+        (verdict,) = announce(summarize(results, threshold))
         record_results(results, lake, verdict.run_time)
     return verdict
 
@@ -87,9 +89,10 @@ def run_suite(
     """
     sampled = [rule for rule in suite if sample_rows and not isinstance(rule, Unique)]
     whole = [rule for rule in suite if rule not in sampled]
-    results = evaluate(bounded_sample(rows, sample_rows), sampled) if sampled else None
-    if whole:
-        results = evaluate(rows, whole) if results is None else results.union(evaluate(rows, whole))
+    parts = [evaluate(rows, whole)] if whole or not sampled else []
+    if sampled:
+        parts.append(evaluate(bounded_sample(rows, sample_rows), sampled))
+    results = reduce(DataFrame.union, parts)
     return results.drop("position").withColumn("layer", F.lit(layer))
 
 
@@ -107,10 +110,10 @@ def summarize(results: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
     )
 
 
-def judge(results: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Verdict:
-    """Compute and log the verdict on one layer's `results`."""
+def announce(summary: DataFrame) -> list[Verdict]:
+    """Log the verdict on each layer of a `summarize` result, and return them."""
     run_time = datetime.now(UTC)
-    (summary,) = summarize(results, threshold).collect()
-    verdict = Verdict(run_time=run_time, **summary.asDict())
-    log.log(logging.INFO if verdict.passed else logging.ERROR, "Quality check: %s", verdict)
-    return verdict
+    verdicts = [Verdict(run_time=run_time, **row.asDict()) for row in summary.collect()]
+    for verdict in verdicts:
+        log.log(logging.INFO if verdict.passed else logging.ERROR, "Quality check: %s", verdict)
+    return verdicts

@@ -33,14 +33,13 @@ def compare(silver: DataFrame, gold: DataFrame, summary: Summary) -> DataFrame:
     Both sides are stacked and grouped by key, which takes one shuffle and no join.
     """
     expected = summary.claims_in(silver).select(*summary.keys, cents("claim_amount").alias("cents"))
-    stored = gold.select(
+    # A missing total is given a value that Silver cannot have, so that it counts as differing.
+    stored = gold.fillna(-1, [summary.count_column, summary.amount_column]).select(
         *summary.keys,
-        F.lit(True).alias("stored"),
         F.col(summary.count_column).alias("stored_claims"),
         cents(summary.amount_column).alias("stored_cents"),
     )
-    copies, claims = F.count("stored"), F.count_if(F.col("stored").isNull())
-    agrees = F.every(F.col("stored").isNull() | (F.col("stored_claims") + F.col("stored_cents")).isNotNull())
+    copies, claims, agrees = F.count("stored_claims"), F.count("cents"), F.lit(True)
     for extreme in (F.min, F.max):
         agrees &= extreme("stored_claims") == claims
         agrees &= F.abs(extreme("stored_cents") - F.sum("cents")) <= _TOLERANCE_CENTS

@@ -14,9 +14,16 @@ from claimtide.lake import Lake
 from claimtide.operators.sampling import bounded_sample
 from claimtide.quality import history
 from claimtide.quality.expectations import Between, Exists, Expectation, InSet, NotNull, Unique
-from claimtide.quality.gate import DEFAULT_SAMPLE_ROWS, DEFAULT_THRESHOLD, run_suite, summarize
+from claimtide.quality.gate import (
+    DEFAULT_SAMPLE_ROWS,
+    DEFAULT_THRESHOLD,
+    announce,
+    run_suite,
+    summarize,
+)
 from claimtide.quality.row_quarantine import set_aside
 from claimtide.quality.suites import SUITES, evaluate_configured
+from claimtide.session import materialize
 from claimtide.sources import extracts
 
 _EVENT_COLUMNS = (
@@ -32,13 +39,15 @@ _EVENT_COLUMNS = (
 
 
 def dq_gate(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The verdict on Bronze and on Silver. Unlike `gate.gate`, this does not raise."""
-    return summarize(_results(spark, data_dir, list(SUITES)), threshold)
+    """The logged verdicts on Bronze and on Silver. Unlike `gate.gate`, this does not raise."""
+    summary = materialize(summarize(_results(spark, data_dir, list(SUITES)), threshold))
+    announce(summary)
+    return summary
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rules each layer passes and fails, and on which columns, without a verdict."""
-    return dq_gate(spark, data_dir).drop("passed")
+    return summarize(_results(spark, data_dir, list(SUITES))).drop("passed")
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +98,10 @@ def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(*_EVENT_COLUMNS, "failed_rules")
 
 
-def dq_report(spark: SparkSession, data_dir: str, first_run_on: date = date(2025, 3, 1)) -> DataFrame:
-    """The stored daily Bronze results after a run for early days, one for the rest and its repeat."""
+def dq_report(
+    spark: SparkSession, data_dir: str, first_run_on: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Stored daily Bronze results after a run for early days, one for the rest and its repeat."""
     lake, bronze = Lake.fresh(spark), extracts.bronze(spark, data_dir)
     history.report_days(bronze, lake, before=first_run_on)
     for _ in range(2):
@@ -133,7 +144,7 @@ def _results(
 
 
 def _per_rule(results: DataFrame) -> DataFrame:
-    """Results for reading. A rule about the schema counts nothing, so its numbers are left blank."""
+    """Results for reading. A rule about the schema counts nothing, so its numbers are blank."""
     counts_rows = F.col("rule") != Exists.rule
     numbers = ("evaluated_count", "unexpected_count", "success_ratio", "mostly")
     shown = (F.when(counts_rows, F.col(name)).alias(name) for name in numbers)

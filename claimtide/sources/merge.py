@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.operators.skew import narrow_to
 from claimtide.operators.versions import STORED, VersionOrder, with_stored
 from claimtide.sources.files import Journal, Scratch
 from claimtide.sources.tables import Partition, Table, as_partition
@@ -36,7 +37,8 @@ class KeyedTable:
     def upsert(self, incoming: DataFrame, order: VersionOrder) -> MergeCounts:
         """Insert new keys and replace stored rows by strictly better ones.
 
-        `incoming` has one row per key. Only partitions that a row enters or leaves are rewritten.
+        `incoming` has one row per key and is read more than once. Only partitions that a row
+        enters or leaves are rewritten.
         """
         if not self.table.exists():
             return MergeCounts(inserted=self.table.append(incoming), replaced=0)
@@ -88,8 +90,9 @@ class KeyedTable:
         table, folder = self.table, f"{self._staging_root}/{staging}"
         stored, old = table.read(), F.col(STORED)
         old_partition = F.struct(*(old[name].alias(name) for name in table.partition_by))
+        rivals = narrow_to(stored, incoming, self.key)
         winners = (
-            with_stored(incoming, stored, self.key, [*order.columns, *table.partition_by])
+            with_stored(incoming, rivals, self.key, [*order.columns, *table.partition_by])
             .where(order.beats(old))
             .select(*table.schema.names, F.when(old.isNotNull(), old_partition).alias("_left"))
         )

@@ -44,7 +44,7 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def create(self) -> None:
-        """Make sure that the table exists, so that readers can tell "no rows yet" from a bad path."""
+        """Make sure that the table exists, so readers can tell "no rows yet" from a wrong path."""
         files.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -130,7 +130,7 @@ class Table:
             return set()
         stored = self.read() if among is None else self.read().where(self.within(among))
         distinct = stored.select(*self.partition_by).distinct()
-        return {tuple(values) for (values,) in distinct.select(as_partition(F.struct("*"))).collect()}
+        return {tuple(row[0]) for row in distinct.select(as_partition(F.struct("*"))).collect()}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
@@ -155,7 +155,7 @@ class Table:
 
     def _empty_partition(self, partition: Partition) -> None:
         values = dict(zip(self.partition_by, partition, strict=False))
-        spec = ", ".join(f"{name} = :{name}" if name in values else name for name in self.partition_by)
+        spec = ", ".join(f"{n} = :{n}" if n in values else n for n in self.partition_by)
         reader = self._reader().option("partitionOverwriteMode", "static")
         target = reader.schema(self.schema).load(self.path)
         self.spark.sql(

@@ -79,6 +79,7 @@ def consume(
         try:
             return attempt()
         except StreamingQueryException as error:
-            log.warning("%s failed (%s); restarting in %s s", job, type(cause or error).__name__, wait)
+            kind = type(cause or error).__name__
+            log.warning("%s failed (%s); restarting in %s s", job, kind, wait)
             sleep(wait)
     return attempt()

@@ -8,6 +8,7 @@ from claimtide.claims import COUNT, NUMBER, TEXT, TIME, schema_of
 from claimtide.functions.calendar import utc_month
 from claimtide.functions.money import cents, to_dollars
 from claimtide.lake import Lake
+from claimtide.operators.skew import narrow_to
 from claimtide.operators.versions import STORED, VersionOrder, first_per_group, with_stored
 from claimtide.plans.refine import screen, store
 from claimtide.session import cached
@@ -41,7 +42,9 @@ _MEASURES = schema_of(claim_count=COUNT, cents=NUMBER, denied_count=COUNT)
 _VERSION = schema_of(*_GROUP, *_MEASURES, received_at=TIME, enqueued_at=TIME, message_id=COUNT)
 
 
-def run_silver_upsert(events: Feed, lake: Lake, settings: StreamSettings = StreamSettings()) -> None:
+def run_silver_upsert(
+    events: Feed, lake: Lake, settings: StreamSettings = StreamSettings()
+) -> None:
     """Keep Silver current by merging Bronze events as they arrive, instead of on a schedule.
 
     Each event is validated on its own, so the result does not depend on batch boundaries.
@@ -50,8 +53,8 @@ def run_silver_upsert(events: Feed, lake: Lake, settings: StreamSettings = Strea
 
     def write_batch(batch: DataFrame, _: int) -> None:
         valid, rejected = screen(batch)
-        best = first_per_group(valid, ["claim_id"], _SILVER_ORDER.best_first())
-        store(best, rejected, lake, _SILVER_ORDER)
+        with cached(first_per_group(valid, ["claim_id"], _SILVER_ORDER.best_first())) as best:
+            store(best, rejected, lake, _SILVER_ORDER)
 
     stamped = stream.withColumn("_silver_loaded_at", F.current_timestamp())
     consume("silver_upsert", stamped, write_batch, lake, settings)
@@ -116,7 +119,7 @@ class LiveTotals:
     def _write_batch(self, versions: DataFrame, batch_id: int) -> None:
         batch = F.col("batch_id")
         with cached(first_per_group(versions, ["claim_id"], _MESSAGE_ORDER.best_first())) as best:
-            earlier = self._ledger.read().where(batch < batch_id).join(best, "claim_id", "left_semi")
+            earlier = narrow_to(self._ledger.read().where(batch < batch_id), best, "claim_id")
             current = first_per_group(earlier, ["claim_id"], [batch.desc()])
             paired = with_stored(best, current, "claim_id", _VERSION.names)
             self._ledger.write(paired.where(_MESSAGE_ORDER.beats(F.col(STORED))), batch_id)

@@ -12,7 +12,7 @@ from claimtide.functions import json
 from claimtide.functions.calendar import load_time
 from claimtide.lake import Lake
 from claimtide.operators.decode import decode_json
-from claimtide.operators.skew import lookup_join
+from claimtide.operators.skew import lookup_join, narrow_to
 from claimtide.operators.versions import first_per_group
 from claimtide.session import materialize
 from claimtide.streaming.ingest import (
@@ -44,9 +44,9 @@ def triage(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     letters = fates.where(F.col("cause").isNotNull())
     accepted = fates.where(F.col("cause").isNull()).select(claim, member, "enqueued_at")
+    events = accepted.unionByName(bronze.select(claim, member), allowMissingColumns=True)
     sightings = (
-        accepted.unionByName(bronze.select(claim, member), allowMissingColumns=True)
-        .join(letters.select(claim).distinct(), "claim_id", "left_semi")
+        narrow_to(events, letters, "claim_id")
         .groupBy(claim)
         .agg(
             F.max("enqueued_at").alias("last_accepted"),
@@ -116,7 +116,7 @@ def _with_lower_case_keys(members: Column) -> Column:
     """The object's JSON text with lower-cased keys, or null if two keys then coincide."""
     keys = F.transform(members, lambda member: F.lower(json.member_key(member)))
     pairs = F.zip_with(
-        keys, members, lambda key, member: F.concat_ws(":", json.quote(key), json.member_json(member))
+        keys, members, lambda key, m: F.concat_ws(":", json.quote(key), json.member_json(m))
     )
     text = F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), text)

@@ -13,6 +13,7 @@ from claimtide.claims import COUNT, IDENTITY_FIELDS, TEXT, TIME, has_status, sch
 from claimtide.lake import Lake
 from claimtide.operators.decode import decode_json
 from claimtide.operators.sequences import Sequences, running_min
+from claimtide.operators.skew import narrow_to
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.consumer import StreamSettings, consume
 from claimtide.streaming.ingest import lacks_identity
@@ -145,9 +146,8 @@ class OverdueMonitor:
         self._steps.write(steps.distinct(), batch_id)
         is_answer, is_new = F.col("is_answer"), F.col("is_new")
         known = self._steps.read().where(is_answer.isNotNull())
-        mentioned = known.where(F.col("batch_id") == batch_id).select("claim_id").distinct()
         history = (
-            known.join(mentioned, "claim_id", "left_semi")
+            narrow_to(known, known.where(F.col("batch_id") == batch_id), "claim_id")
             .groupBy(*self._step.names)
             .agg((F.min("batch_id") == batch_id).alias("is_new"))
         )

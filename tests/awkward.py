@@ -53,11 +53,14 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> None:
     dice = random.Random(seed)
     events = [_event(dice, datetime(2025, 1, 1), 119) for _ in range(360)]
     resends = [
-        row | {"enqueued_at": _time(dice, row["enqueued_at"], 40)} for row in dice.sample(events, 30)
+        row | {"enqueued_at": _time(dice, row["enqueued_at"], 40)}
+        for row in dice.sample(events, 30)
     ]
     stored = [_claim(dice, f"C{n}") for n in range(0, 480, 2)]
     stored += [_billed_again(dice, dice.choice(stored[:25]), f"T{n}") for n in range(60)]
-    rules = (dict(zip(_RULE_SCHEMA.names, (n, *rule), strict=True)) for n, rule in enumerate(_RULES))
+    rules = [
+        dict(zip(_RULE_SCHEMA.names, (n, *rule), strict=True)) for n, rule in enumerate(_RULES)
+    ]
     tables = {
         "bronze_claims": (events + resends + dice.sample(events, 30), claims.BRONZE_SCHEMA),
         "silver_claims": (stored, claims.SILVER_SCHEMA),

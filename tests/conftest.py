@@ -1,6 +1,7 @@
 """Fixtures. `TEST_DATA_DIR` names the folder that holds the sample extracts."""
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -13,6 +14,10 @@ from tests.awkward import write_awkward_extract
 
 pytest.register_assert_rewrite("tests.comparison")
 
+QUICK_START = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    QUICK_START += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,6 +26,10 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are thousands of tiny jobs, whose time goes into compiling and forking.
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START),
+            "spark.sql.artifact.isolation.enabled": False,
+            "spark.sql.codegen.cache.maxEntries": 2_000,
             "spark.sql.shuffle.partitions": 8,
             # Far from UTC, so that anything that depends on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

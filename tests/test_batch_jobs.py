@@ -33,7 +33,8 @@ def test_the_first_run_creates_silver_and_quarantine(spark, lake):
     assert rows_of(lake.silver.read(), "claim_id", "_silver_loaded_at") == [("good", at(18))]
     assert folders(lake.silver_path, 2) == {("claim_month", "claim_type")}
     assert lake.quarantine.path == lake.silver_path + "_quarantine"
-    assert lake.quarantine.read().columns == [*lake.silver.schema.names, "_failure_reasons"]
+    whole_row = [*lake.silver.schema.names, "_raw_claim_type", "_failure_reasons"]
+    assert lake.quarantine.read().columns == whole_row
 
 
 def test_only_written_rows_get_a_new_stamp_and_a_rerun_changes_nothing(spark, lake):
@@ -60,8 +61,15 @@ def test_an_invalid_amendment_hides_versions_of_its_run_but_not_a_stored_one(spa
     assert rows_of(lake.quarantine.read(), "claim_id") == [("new",), ("stored",)]
 
 
+def test_a_rejected_version_is_identified_by_what_was_sent_and_when_it_was_enqueued(spark, lake):
+    runs = [{}, {"_ingested_at": at(20), "_source": "again"}, {"claim_type": "medical"}]
+    reports = [refine(bronze(spark, event(status=None, **changes)), lake) for changes in runs]
+    assert [report.new_rejects for report in reports] == [1, 0, 1]
+
+
 def test_a_stopped_incremental_run_is_repeated_over_its_own_range(spark, lake, monkeypatch):
-    first, later = event(_ingested_at=at(1)), event(_ingested_at=at(2), received_at=at(14), status=None)
+    first = event(_ingested_at=at(1))
+    later = event(_ingested_at=at(2), received_at=at(14), status=None)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(Table, "_write", crash)
         refine_new_events(bronze(spark, first), lake)
@@ -116,7 +124,8 @@ def test_a_rebuild_leaves_no_stale_rows(spark, lake):
 
 
 def test_a_month_refresh_covers_emptied_months_and_survives_a_stop(spark, lake, monkeypatch):
-    refine(bronze(spark, event("moves", service_date=MARCH), event("rests", service_date=MAY)), lake)
+    events = bronze(spark, event("moves", service_date=MARCH), event("rests", service_date=MAY))
+    refine(events, lake)
     aggregate.run_aggregate(lake, incremental=True, loaded_at=at(13))
     untouched = set(Path(lake.gold_path).glob("*/claim_month=2024-05*/**/part-*"))
     refine(bronze(spark, event("moves", service_date=APRIL, received_at=at(14))), lake)
@@ -147,7 +156,8 @@ def test_all_jobs_can_be_rerun_after_a_stop_at_each_stage(spark, lake, tmp_path,
     tables = (lake.bronze, lake.dead_letters, lake.quarantine, layer_results(lake))
     assert [table.read().count() for table in tables] == [2, 1, 1, 7 + 11]
     assert rows_of(lake.silver.read(), "claim_id", "ward") == [("C1", "3B")]
-    assert rows_of(aggregate.control_totals(lake), "claim_count", "total_amount") == [(1, 100.0)] * 3
+    totals = aggregate.control_totals(lake)
+    assert rows_of(totals, "claim_count", "total_amount") == [(1, 100.0)] * 3
     gate_gold(lake)
 
 

@@ -58,7 +58,8 @@ def test_days_and_months_are_utc(spark):
 
 def test_month_numbers_count_calendar_months(spark):
     rows = table(spark, "moment timestamp", (datetime(2024, 12, 31, 23),))
-    assert rows_of(rows.select(month_start(month_number("moment") + 1))) == [(datetime(2025, 1, 1),)]
+    next_month = month_start(month_number("moment") + 1)
+    assert rows_of(rows.select(next_month)) == [(datetime(2025, 1, 1),)]
 
 
 def test_money_sums_exactly_in_any_order(spark):
@@ -143,4 +144,5 @@ def test_an_upsert_replaces_only_strictly_older_rows(spark):
         table(spark, columns, *stored), table(spark, columns, *incoming), "key", claims.MERGE_ORDER
     )
     assert merged.count() == 8
-    assert rows_of(merged.where("side IS NULL"), "key") == [("new",), ("newer",), ("stored undated",)]
+    written = merged.where("side IS NULL")
+    assert rows_of(written, "key") == [("new",), ("newer",), ("stored undated",)]

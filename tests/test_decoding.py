@@ -23,7 +23,8 @@ def decoded(spark, bodies: list, *columns: str) -> list[tuple]:
 
 
 def field_values(spark, field: str, texts: list[str]) -> list:
-    return [value for (value,) in decoded(spark, [f'{{{IDS},"{field}":{t}}}' for t in texts], field)]
+    bodies = [f'{{{IDS},"{field}":{text}}}' for text in texts]
+    return [value for (value,) in decoded(spark, bodies, field)]
 
 
 def python_ids(body: bytes) -> tuple[bool, bool]:
@@ -38,7 +39,8 @@ def python_ids(body: bytes) -> tuple[bool, bool]:
 
 def test_only_well_formed_objects_with_both_ids_are_accepted(spark):
     good = [f" {{{IDS}}}\r\n", '{"claim_id":"","member_id":""}', '{"claim_id":1,"member_id":[]}']
-    bad = [None, "", "null", "ping", f"{{{IDS}", f"{{{IDS},}}", f"[{{{IDS}}}]", f'{{"a":{{{IDS}}}}}']
+    bad = [None, "", "null", "ping", f"{{{IDS}", f"{{{IDS},}}"]
+    bad += [f"[{{{IDS}}}]", f'{{"a":{{{IDS}}}}}']
     bad += [f"{{{IDS}}}{tail}" for tail in (" x", "}", "]", "]}", "{}", ",{}", ",", "//")]
     bad += [f'{{{IDS},"a":{value}}}' for value in ("NaN", "01", "'x'", '"\t"', '"\\q"', "[tru]")]
     bad += [f'{{{IDS},"status":{{"a":tru}}}}', f"{{{IDS.upper()}}}", f'{{{IDS},"claim_id":null}}']
@@ -58,7 +60,8 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
             noise = dice.choices(b'{}[]",:\\ 0-.enul\n\x00', k=dice.randrange(3))
             damaged[spot : spot + dice.randrange(3)] = noise
         bodies.append(bytes(damaged))
-    found = [(c is not None, m is not None) for c, m in decoded(spark, bodies, "claim_id", "member_id")]
+    ids = decoded(spark, bodies, "claim_id", "member_id")
+    found = [(claim is not None, member is not None) for claim, member in ids]
     assert [body for body, ids in zip(bodies, found, strict=True) if ids != python_ids(body)] == []
 
 
@@ -74,7 +77,7 @@ def test_text_fields_keep_the_json_text_of_other_values(spark):
 
 
 def test_amounts_must_be_json_numbers(spark):
-    numbers = {"12": 12.0, "0.1": 0.1, "-1e2": -100.0, "1" + "0" * 40: 1e40, "1234567.89": 1234567.89}
+    numbers = {"12": 12.0, "0.1": 0.1, "-1e2": -100.0, "1234567.89": 1234567.89, str(10**40): 1e40}
     others = ['"12.5"', '"NaN"', "true", "[1]", '{"a":1,"a":2}', "null"]
     values = field_values(spark, "claim_amount", [*numbers, *others])
     assert values == [*numbers.values(), *[None] * len(others)]

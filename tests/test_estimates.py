@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -33,7 +34,8 @@ def test_member_reach(spark, extract):
         covered = [
             parties
             for (other, month), rows in claims.items()
-            if other == payer and 0 <= (last.year - month.year) * 12 + last.month - month.month < span
+            if other == payer
+            and 0 <= (last.year - month.year) * 12 + last.month - month.month < span
             for parties in rows
         ]
         distinct = (about(len(set(values) - {None})) for values in zip(*covered, strict=True))
@@ -45,11 +47,12 @@ def test_member_reach(spark, extract):
 
 def test_amount_quantiles(spark, extract):
     amounts = defaultdict(list)
-    for claim_type, amount in rows_of(extracts.silver(spark, extract), "claim_type", "claim_amount"):
+    claims = extracts.silver(spark, extract)
+    for claim_type, amount in rows_of(claims, "claim_type", "claim_amount"):
         amounts[claim_type].append(amount)
         amounts["ALL"].append(amount)
     estimates = rows_of(queries.approx_amount_quantiles(spark, extract))
-    assert [row[:2] for row in estimates] == [(t, p) for t in sorted(amounts) for p in PROBABILITIES]
+    assert [row[:2] for row in estimates] == list(product(sorted(amounts), PROBABILITIES))
     for claim_type, probability, count, amount in estimates:
         ranked = sorted(amounts[claim_type])
         first, last = bisect_left(ranked, amount) + 1, bisect_right(ranked, amount)
@@ -59,7 +62,8 @@ def test_amount_quantiles(spark, extract):
 
 def test_bronze_profile(spark, extract):
     fields = defaultdict(list)
-    for ingested, *values in rows_of(extracts.bronze(spark, extract), "_ingested_at", *EVENT_FIELDS):
+    events = extracts.bronze(spark, extract)
+    for ingested, *values in rows_of(events, "_ingested_at", *EVENT_FIELDS):
         month = ingested.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
         for name, value in zip(EVENT_FIELDS, values, strict=True):
             fields[month, name].append(value)

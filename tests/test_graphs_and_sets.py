@@ -36,10 +36,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 def test_page_rank_with_sinks_loops_islands_and_a_slow_cycle(spark):
     nodes = list("abcdefghij")
-    weights = Counter(map(tuple, ["ab", "ba", "ca", "cd", "cd", "ee", "ea", "fg", "gh", "hf", "if"]))
+    weights = Counter(map(tuple, "ab ba ca cd cd ee ea fg gh hf if".split()))
+    edges = [(*ends, weight) for ends, weight in weights.items()]
     scores = page_rank(
         table(spark, "node string", *((node,) for node in nodes)),
-        table(spark, "source string, target string, weight int", *((*e, n) for e, n in weights.items())),
+        table(spark, "source string, target string, weight int", *edges),
     )
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(nodes, weights), rel=1e-3)
 
@@ -53,7 +54,8 @@ def test_referral_rank(spark, awkward_extract):
     sent, received = (Counter(ends) for ends in zip(*moves.elements(), strict=True))
     exact = exact_page_rank(providers, moves)
     assert rows_of(provider_referral_rank(spark, awkward_extract)) == [
-        (name, received[name], sent[name], pytest.approx(exact[name], rel=1e-3)) for name in providers
+        (name, received[name], sent[name], pytest.approx(exact[name], rel=1e-3))
+        for name in providers
     ]
 
 

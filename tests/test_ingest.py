@@ -40,7 +40,8 @@ def test_every_message_lands_in_one_table_with_its_stamps(spark, lake, tmp_path)
 def test_batches_are_bounded(spark, lake, tmp_path):
     feed = feed_of(tmp_path, messages(spark, *[body()] * 10), events_per_file=2)
     run_ingest(feed, lake, replace(ONCE, events_per_batch=5))
-    assert rows_of(lake.bronze.read().groupBy("ingest_batch").count(), "count") == [(2,), (4,), (4,)]
+    batches = lake.bronze.read().groupBy("ingest_batch").count()
+    assert rows_of(batches, "count") == [(2,), (4,), (4,)]
     with pytest.raises(ValueError, match="events_per_file"):
         run_ingest(feed, lake, replace(ONCE, events_per_batch=1))
 
@@ -60,7 +61,9 @@ def test_a_batch_that_was_written_but_not_recorded_is_redone_exactly(spark, lake
     assert rows_of(stored_messages(lake).where("message_id < 2")) == written
 
 
-def test_a_failure_of_one_output_stops_both_and_is_retried(spark, lake, tmp_path, monkeypatch, caplog):
+def test_a_failure_of_one_output_stops_both_and_is_retried(
+    spark, lake, tmp_path, monkeypatch, caplog
+):
     write, failures, waits = Table.overwrite_one_partition, iter([True] * 4), []
 
     def failing_dead_letters(target: Table, rows):
@@ -109,7 +112,8 @@ def test_new_fields_are_null_in_older_rows_whose_files_stay(spark, lake, tmp_pat
     run_ingest(feed, wider, ONCE)
     assert rows_of(wider.bronze.read(), "message_id", "allowed_amount") == [(0, None), (1, 80.0)]
     assert old_file.exists()
-    assert "undeclared" not in spark.read.option("mergeSchema", True).parquet(lake.bronze_path).columns
+    as_written = spark.read.option("mergeSchema", True).parquet(lake.bronze_path)
+    assert "undeclared" not in as_written.columns
 
 
 def test_replay_moves_each_recoverable_letter_once_and_keeps_them_all(spark, lake, tmp_path):

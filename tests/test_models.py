@@ -17,7 +17,7 @@ from claimtide.sources import extracts
 from tests.builders import claim, silver
 from tests.comparison import assert_same_rows, rows_of
 
-UNSEEN = {"payer_id": "new", "provider_npi": "new", "diagnosis_codes": "new", "procedure_codes": "|"}
+UNSEEN = {"payer_id": "?", "provider_npi": "?", "diagnosis_codes": "?", "procedure_codes": "|"}
 BLANK = {"provider_npi": None, "diagnosis_codes": None, "procedure_codes": None}
 
 
@@ -52,8 +52,12 @@ def test_expected_amounts_beat_the_mean_of_the_claim_type(spark, medium_extract)
         (PriceModel, "expected_amount", {"claim_amount": 9_999.0}),
     ],
 )
-def test_scores_ignore_the_outcome_and_exist_for_any_claim(spark, small_extract, model, score, hidden):
-    claims = silver(spark, claim("a"), claim("b", **hidden), claim("c", **UNSEEN), claim("d", **BLANK))
+def test_scores_ignore_the_outcome_and_exist_for_any_claim(
+    spark, small_extract, model, score, hidden
+):
+    claims = silver(
+        spark, claim("a"), claim("b", **hidden), claim("c", **UNSEEN), claim("d", **BLANK)
+    )
     for training in (extracts.silver(spark, small_extract), silver(spark, claim(status="paid"))):
         scores = dict(rows_of(model.fit(training).score(claims), "claim_id", score))
         assert scores["a"] == scores["b"]
@@ -122,7 +126,8 @@ def test_planted_anomalies_are_queued_for_the_right_reason(spark):
         claim("provider", claim_type="DENTAL", member_id="M4"),
         *(claim(f"member {n}") for n in range(12)),
     ]
-    scores = score_anomalies(silver(spark, *ordinary, *planted, claim("blank", member_id="", **BLANK)))
+    blank = claim("blank", member_id="", **BLANK)
+    scores = score_anomalies(silver(spark, *ordinary, *planted, blank))
     rows = rows_of(scores, "claim_id", "anomaly_score", "queued", "main_reason")
     assert len(rows) == 4_016 and all(0 <= score < float("inf") for _, score, *_ in rows)
     assert {name: reason for name, _, queued, reason in rows if queued} == {

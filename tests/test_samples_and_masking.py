@@ -28,7 +28,8 @@ def test_quality_samples_are_bounded_fair_and_repeatable(spark, medium_extract):
     samples = dq_sample(spark, medium_extract)
     columns = samples.columns[1:]
     everything = rows_of(extracts.bronze(spark, medium_extract), *columns)
-    whole, quick = (rows_of(samples.where(f"target_rows = {n}"), *columns) for n in (500_000, 2_000))
+    whole = rows_of(samples.where("target_rows = 500000"), *columns)
+    quick = rows_of(samples.where("target_rows = 2000"), *columns)
     assert repr(whole) == repr(everything)
     assert abs(len(quick) - 2_000) <= 5 * math.sqrt(2_000)
     assert Counter(map(repr, quick)) <= Counter(map(repr, everything))
@@ -58,9 +59,10 @@ def test_tokens_are_keyed_digests_of_the_exact_value_and_field(spark):
         claim("C2", provider_npi=None, diagnosis_codes=None),
     )
     codes = [token("diagnosis_codes", code) for code in ("B", "", " b")]
+    codes.insert(2, None)
     columns = ("claim_id", "member_token", "provider_token", "diagnosis_tokens", "diagnosis_count")
     assert rows_of(mask_claims(claims, SECRET), *columns) == [
-        ("C1", token("member_id", "é1"), token("provider_npi", "é1"), [*codes[:2], None, codes[2]], 4),
+        ("C1", token("member_id", "é1"), token("provider_npi", "é1"), codes, 4),
         ("C2", token("member_id", "M1"), None, None, None),
     ]
 

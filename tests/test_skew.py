@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimtide.operators import sequences
 from claimtide.operators.quantiles import exact_quantiles
 from claimtide.operators.sequences import Sequences
-from claimtide.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup_join
+from claimtide.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup_join, narrow_to
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -38,10 +38,9 @@ def test_scans_equal_a_plain_loop(spark, set_option, hot_key_rows):
     dice = random.Random(hot_key_rows)
     keys = ["hot"] * 5 + [None] * 3 + ["", "a", "b"]
     rows = [
-        (dice.choice(keys), n // 7, f"{n % 7}", dice.choice([None, *range(-n, 9)]), dice.randrange(9))
+        (dice.choice(keys), n // 7, f"{n % 7}", dice.choice([None, dice.randrange(-n, 9)]), n % 9)
         for n in range(500)
     ]
-    rows = [(key, *order, None if n % 3 == 0 else value, n) for key, *order, value, n in rows]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0]):
         ordered = list(group)
@@ -87,7 +86,12 @@ def test_a_hot_key_is_joined_by_many_tasks_even_if_its_rows_are_identical(spark,
     joined = lookup_join(lopsided.select("key"), lookup, ["key"])
     assert largest_task_share(joined) < 0.4
     plain = lopsided.select("key").join(lookup, "key", "left")
-    assert rows_of(joined.groupBy("key", "hot").count()) == rows_of(plain.groupBy("key", "hot").count())
+    assert rows_of(joined) == rows_of(plain)
+
+
+def test_keys_are_broadcast_only_while_they_are_few(spark, lopsided):
+    assert narrow_to(lopsided, spark.range(10), "id").count() == 10
+    assert narrow_to(lopsided, spark.range(1_000_000), "id") is lopsided
 
 
 @pytest.mark.usefixtures("tiny_hot_keys")

@@ -48,7 +48,7 @@ def comparisons(request, spark, small_extract, awkward_extract):
         session, extract = setups[data]
         return assert_matches_sql(QUERIES[name](session, extract), DEFINITIONS[name], extract)
 
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    selected = (i.callspec.params for i in request.session.items if i.parent is request.node)
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
