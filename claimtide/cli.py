@@ -76,7 +76,7 @@ def _run_all(lake: Lake, profile: Profile, options: argparse.Namespace) -> None:
 
 def _report_days(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
     """Store Bronze's quality results per ingest day."""
-    report_days(lake.bronze.read(), lake, options.since, options.before)
+    report_days(lake.bronze_since(options.since), lake, options.since, options.before)
 
 
 def _replay(lake: Lake, *_: object) -> None:

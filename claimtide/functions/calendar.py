@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def instant(moment: datetime) -> Column:
@@ -46,7 +47,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed hours, with fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 3_600_000_000
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR
 
 
 def load_time(moment: datetime | None = None) -> Column:

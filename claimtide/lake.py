@@ -1,9 +1,10 @@
 """The stored tables through which the jobs hand claims to each other."""
 
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
 from claimtide import claims
@@ -61,6 +62,12 @@ class Lake:
         schema = schema_of(*claims.BRONZE_SCHEMA, *self.extra_fields, *_ARRIVAL)
         return self.table(self.bronze_path, schema, _BY_ARRIVAL)
 
+    def bronze_since(self, day: date | None) -> DataFrame:
+        """Bronze from an ingest day on, at a cost that does not grow with the days before it."""
+        if day is None:
+            return self.bronze.read()
+        return self.bronze.read_leading(lambda stored: date.fromisoformat(stored) >= day)
+
     @property
     def bronze_feed(self) -> FolderFeed:
         """Bronze as a stream. A batch that ingest redoes swaps its files, so events can repeat."""

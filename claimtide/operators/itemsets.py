@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.skew import lookup_join
+from claimtide.operators.skew import lookup_join, shuffle_partitions
 from claimtide.session import materialize
 
 BASKETS_PER_BLOCK = 65_536
+# Every block reports on every candidate, so very small blocks cost more than they spread.
+_LEAST_BLOCK = 2_048
 
 
 def frequent_itemsets(
@@ -32,7 +34,8 @@ def frequent_itemsets(
     `contents` has distinct rows (`basket`, `item`) for `basket_count` baskets, with text items,
     and is read several times. The result has the ascending `items` and their number of `baskets`.
     """
-    blocks = max(1, math.ceil(basket_count / baskets_per_block))
+    keep_tasks_busy = min(shuffle_partitions(contents.sparkSession), basket_count // _LEAST_BLOCK)
+    blocks = max(1, keep_tasks_busy, math.ceil(basket_count / baskets_per_block))
     is_frequent = F.col("baskets") >= min_baskets
     singles = materialize(
         contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)

@@ -32,7 +32,7 @@ def run_aggregate(lake: Lake, incremental: bool = False, loaded_at: datetime | N
     journal, silver = lake.journal("aggregate"), lake.silver_by_claim
     version, built_from = silver.version(), journal.latest().get("silver_version")
     months = None
-    if incremental and built_from is not None:
+    if incremental and built_from is not None and built_from <= version:
         months = {month for month, _ in silver.changed_since(built_from)}
         log.info("%d month(s) of Gold need a refresh", len(months))
         if not months:
@@ -73,7 +73,6 @@ def refresh_partitions(
     loads that only add claims.
     """
     layout, month = list(summary.partition_by), F.unix_seconds("claim_month")
-    # Once it is cached, Spark knows how small the list of partitions is and can broadcast it.
     with cached(silver.where(new).select(*layout).distinct()) as gained:
         (months,) = gained.agg(F.collect_set(month)).first()
         affected = silver.where(month.isin(months)).join(gained, layout, "left_semi")

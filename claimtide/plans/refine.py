@@ -6,14 +6,14 @@ that arrive in the same run, rather than letting an outdated one pass for the cl
 
 import logging
 from dataclasses import astuple, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import claims
-from claimtide.functions.calendar import instant, load_time, utc_date
+from claimtide.functions.calendar import instant, load_time
 from claimtide.lake import Lake
 from claimtide.operators.rules import split_by_rules
 from claimtide.operators.versions import VersionOrder
@@ -36,8 +36,11 @@ class RefineReport:
 
 def run_refine(lake: Lake, incremental: bool = False) -> RefineReport:
     """Refine the lake's Bronze table: all of it, or only what was ingested since the last run."""
-    events = lake.bronze.read()
-    return refine_new_events(events, lake) if incremental else refine(events, lake)
+    if not incremental:
+        return refine(lake.bronze.read(), lake)
+    done = lake.journal("refine").latest().get("done_micros")
+    day = None if done is None else datetime.fromtimestamp(done // 1_000_000, UTC).date()
+    return refine_new_events(lake.bronze_since(day), lake)
 
 
 def refine(events: DataFrame, lake: Lake, loaded_at: datetime | None = None) -> RefineReport:
@@ -112,7 +115,4 @@ def store(valid: DataFrame, rejected: DataFrame, lake: Lake, order: VersionOrder
 def _ingested_after(events: DataFrame, micros: int | None) -> DataFrame:
     if micros is None:
         return events
-    bookmark = F.timestamp_micros(F.lit(micros))
-    if "ingest_date" in events.columns:
-        events = events.where(F.col("ingest_date") >= utc_date(bookmark))
-    return events.where(F.col("_ingested_at") > bookmark)
+    return events.where(F.col("_ingested_at") > F.timestamp_micros(F.lit(micros)))

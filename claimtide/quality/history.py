@@ -54,15 +54,12 @@ def report_days(
 
     Checking a day again adds nothing, unless the day has gained rows in the meantime.
     """
-    if "ingest_date" not in bronze.columns:
-        bronze = bronze.withColumn("ingest_date", utc_date("_ingested_at"))
-    # The bound on the day prunes partitions, and the one on the time skips row groups.
-    day, ingested = F.col("ingest_date"), F.col("_ingested_at")
     if since:
-        bronze = bronze.where((day >= since) & (ingested >= utc_midnight(F.lit(since))))
+        bronze = bronze.where(F.col("_ingested_at") >= utc_midnight(F.lit(since)))
     if before:
-        bronze = bronze.where((day < before) & (ingested < utc_midnight(F.lit(before))))
-    results = evaluate(bronze, suite, by=["ingest_date"]).withColumn("layer", F.lit("bronze"))
+        bronze = bronze.where(F.col("_ingested_at") < utc_midnight(F.lit(before)))
+    days = bronze.withColumn("ingest_date", utc_date("_ingested_at"))
+    results = evaluate(days, suite, by=["ingest_date"]).withColumn("layer", F.lit("bronze"))
     return _record(results, daily_results(lake), run_time)
 
 

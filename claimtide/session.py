@@ -63,9 +63,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed.
+
+    They are computed at once, so that actions that then run side by side do not each compute them,
+    and so that Spark plans those actions with their true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    entries = _file_system(spark, path).listStatus(_hadoop_path(spark, path))
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     _file_system(spark, path).mkdirs(_hadoop_path(spark, path))

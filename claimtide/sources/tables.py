@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -52,9 +52,24 @@ class Table:
 
         The declared schema also keeps a partition value such as "00731" from becoming a number.
         """
-        texts = [n for n in self.partition_by if isinstance(self.schema[n].dataType, StringType)]
-        rows = self._reader().schema(self.schema).load(self.path).select(*self.schema.names)
-        return rows.fillna("", subset=texts) if texts else rows
+        return self._load(self._reader(), [self.path])
+
+    def leading_values(self) -> list[str]:
+        """The stored values of the first partition column, as its folder names spell them."""
+        prefix = f"{self.partition_by[0]}="
+        names = files.names_in(self.spark, self.path) if self.exists() else []
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read_leading(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows under the `wanted` ones of the `leading_values`.
+
+        A filter on `read` would skip the same data, but only after listing every file there is.
+        """
+        column = self.partition_by[0]
+        folders = [f"{self.path}/{column}={v}" for v in self.leading_values() if wanted(v)]
+        if not folders:
+            return empty(self.spark, self.schema)
+        return self._load(self._reader().option("basePath", self.path), folders)
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that has not been written yet has no rows."""
@@ -125,6 +140,11 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).options(**_FOLDER_TIMES)
 
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        texts = [n for n in self.partition_by if isinstance(self.schema[n].dataType, StringType)]
+        rows = reader.schema(self.schema).load(paths).select(*self.schema.names)
+        return rows.fillna("", subset=texts) if texts else rows
+
     def _stored_partitions(self, among: Collection[Partition] | None) -> set[Partition]:
         if not self.exists():
             return set()

@@ -15,7 +15,7 @@ from claimtide.session import cached
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.consumer import StreamSettings, consume
 from claimtide.streaming.ingest import route
-from claimtide.streaming.state import BatchLog, LiveTable, first_sightings
+from claimtide.streaming.state import BatchLog, Ledger, LiveTable, first_sightings
 
 # Unlike a scheduled merge, a stream must not favour whichever version came first. Stored rows and
 # events are therefore ranked by one order that leaves no ties.
@@ -75,7 +75,7 @@ class DistinctEvents:
 
     def read(self) -> DataFrame:
         """The events passed on so far."""
-        return self._log.read().drop("batch_id")
+        return self._log.read()
 
 
 class LiveTotals:
@@ -88,7 +88,7 @@ class LiveTotals:
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
         entry = schema_of(*_VERSION, claim_id=TEXT, **{STORED: _VERSION})
-        self._ledger = BatchLog(lake, f"{lake.progress_path}/live_totals/ledger", entry)
+        self._ledger = Ledger(lake, f"{lake.progress_path}/live_totals/ledger", entry, _current)
         totals = schema_of(*_GROUP, *_MEASURES)
         self._totals = LiveTable(lake, f"{lake.gold_path}/live_totals", totals)
 
@@ -117,15 +117,17 @@ class LiveTotals:
         )
 
     def _write_batch(self, versions: DataFrame, batch_id: int) -> None:
-        batch = F.col("batch_id")
-        with cached(first_per_group(versions, ["claim_id"], _MESSAGE_ORDER.best_first())) as best:
-            earlier = narrow_to(self._ledger.read().where(batch < batch_id), best, "claim_id")
-            current = first_per_group(earlier, ["claim_id"], [batch.desc()])
-            paired = with_stored(best, current, "claim_id", _VERSION.names)
+        with cached(_current(versions)) as best:
+            earlier = narrow_to(self._ledger.before(batch_id), best, "claim_id")
+            paired = with_stored(best, _current(earlier), "claim_id", _VERSION.names)
             self._ledger.write(paired.where(_MESSAGE_ORDER.beats(F.col(STORED))), batch_id)
 
-        entries = self._ledger.read().where(batch == batch_id)
+        entries = self._ledger.batch(batch_id)
         added = entries.select(*_GROUP.names, *_MEASURES.names)
         displaced = entries.where(F.col(STORED).isNotNull()).select(f"{STORED}.*")
         taken_back = displaced.select(*_GROUP.names, *(-F.col(name) for name in _MEASURES.names))
         self._totals.add(added.union(taken_back), _GROUP.names, batch_id)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, ["claim_id"], _MESSAGE_ORDER.best_first())

@@ -3,13 +3,12 @@
 Claim events can be months late and still count, so none of these streams has a watermark.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from claimtide.claims import COUNT, IDENTITY_FIELDS, TEXT, TIME, has_status, schema_of
+from claimtide.functions.calendar import MICROS_PER_HOUR
 from claimtide.lake import Lake
 from claimtide.operators.decode import decode_json
 from claimtide.operators.sequences import Sequences, running_min
@@ -17,10 +16,9 @@ from claimtide.operators.skew import narrow_to
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.consumer import StreamSettings, consume
 from claimtide.streaming.ingest import lacks_identity
-from claimtide.streaming.state import BatchLog, LiveTable, first_sightings
-
-log = logging.getLogger(__name__)
+from claimtide.streaming.state import Ledger, LiveTable, first_sightings
 
+_ANSWERS = ("paid", "denied", "voided")
 _WINDOW = schema_of(window_start=TIME, window_end=TIME)
 
 
@@ -111,17 +109,15 @@ class OverdueMonitor:
     def __init__(self, lake: Lake, due_hours: int = 720) -> None:
         self._lake, self._due_hours = lake, due_hours
         folder = f"{lake.progress_path}/overdue_claims"
-        self._step = schema_of(claim_id=TEXT, received_at=TIME, is_answer=BooleanType())
-        self._steps = BatchLog(lake, f"{folder}/steps", self._step)
+        step = schema_of(claim_id=TEXT, received_at=TIME, is_answer=BooleanType())
+        self._steps = Ledger(lake, f"{folder}/steps", step, lambda steps: steps.distinct())
         wait = schema_of(claim_id=TEXT, submitted_at=TIME, answered_at=TIME)
-        self._waits = BatchLog(lake, f"{folder}/waits", wait)
+        self._waits = Ledger(lake, f"{folder}/waits", wait, _shortest)
 
     def run(self, events: Feed, settings: StreamSettings = StreamSettings()) -> None:
         """Match the submissions and answers of a Bronze feed."""
         # Events that are neither submission nor answer still move the stream's clock.
-        is_answer = F.when(has_status("paid", "denied", "voided"), True).when(
-            has_status("submitted"), False
-        )
+        is_answer = F.when(has_status("submitted", *_ANSWERS), has_status(*_ANSWERS))
         stream = events.open(self._lake.spark, settings.events_per_batch)
         steps = stream.where(F.col("received_at").isNotNull()).select(
             "claim_id", "received_at", is_answer.alias("is_answer")
@@ -131,25 +127,25 @@ class OverdueMonitor:
     def read(self) -> DataFrame:
         """The submissions that fell due unanswered before the latest `received_at` seen so far."""
         now = self._steps.read().select(F.max("received_at")).scalar()
-        due, answered = F.col("due_at"), F.col("answered_at")
-        allowed = F.lit(self._due_hours * 3_600_000_000)
+        due = F.timestamp_micros(F.unix_micros("submitted_at") + self._due_hours * MICROS_PER_HOUR)
+        answered = F.col("answered_at")
         return (
-            self._waits.read()
-            .withColumn("due_at", F.timestamp_micros(F.unix_micros("submitted_at") + allowed))
-            .where(due < now)
-            .groupBy("claim_id", "submitted_at", "due_at")
-            .agg(F.min(answered).alias("answered_at"))
+            _shortest(self._waits.read().where(due < now))
             .where(answered.isNull() | (answered > due))
+            .select("claim_id", "submitted_at", due.alias("due_at"), answered)
         )
 
     def _write_batch(self, steps: DataFrame, batch_id: int) -> None:
         self._steps.write(steps.distinct(), batch_id)
+        arrived = self._steps.batch(batch_id)
+        known = narrow_to(self._steps.before(batch_id), arrived, "claim_id")
         is_answer, is_new = F.col("is_answer"), F.col("is_new")
-        known = self._steps.read().where(is_answer.isNotNull())
         history = (
-            narrow_to(known, known.where(F.col("batch_id") == batch_id), "claim_id")
-            .groupBy(*self._step.names)
-            .agg((F.min("batch_id") == batch_id).alias("is_new"))
+            arrived.withColumn("is_new", F.lit(True))
+            .union(known.withColumn("is_new", F.lit(False)))
+            .where(is_answer.isNotNull())
+            .groupBy(*steps.columns)
+            .agg(F.every(is_new).alias("is_new"))
         )
         # Going back in time, the least answer passed so far is the next one after a submission.
         latest_first = [-F.unix_micros("received_at"), ~is_answer]
@@ -164,5 +160,9 @@ class OverdueMonitor:
         self._waits.write(waits, batch_id)
 
 
+def _shortest(waits: DataFrame) -> DataFrame:
+    return waits.groupBy("claim_id", "submitted_at").agg(F.min("answered_at").alias("answered_at"))
+
+
 def _window_bounds() -> dict[str, Column]:
     return {"window_start": F.col("window.start"), "window_end": F.col("window.end")}

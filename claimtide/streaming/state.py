@@ -1,14 +1,17 @@
 """What streaming jobs remember between batches, in forms that survive a redone batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide.claims import COUNT, schema_of
 from claimtide.lake import Lake
 
+# Part of the stored layout: it cannot be changed for a stream that has already run.
+BATCHES_PER_EPOCH = 200
+
 
 def first_sightings(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each distinct `identity` once, in the batch in which it first occurs. Needs update mode.
@@ -27,19 +30,61 @@ def first_sightings(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 class BatchLog:
-    """Rows that a stream adds, in one partition per `batch_id`."""
+    """Rows that a stream adds, in one partition per `batch_id`, grouped into epochs."""
 
     def __init__(self, lake: Lake, path: str, schema: StructType) -> None:
-        self._table = lake.table(path, schema_of(*schema, batch_id=COUNT), ("batch_id",))
+        self._columns = schema.names
+        stored = schema_of(*schema, epoch=COUNT, batch_id=COUNT)
+        self._table = lake.table(path, stored, ("epoch", "batch_id"))
 
-    def write(self, rows: DataFrame, batch_id: int) -> int:
-        """Store a batch's rows in place of an earlier attempt's, and return their number."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast(COUNT))
-        return self._table.overwrite_one_partition(numbered)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of an earlier attempt's."""
+        self._store(rows, batch_id // BATCHES_PER_EPOCH, batch_id)
 
     def read(self) -> DataFrame:
-        """The rows of all batches, with their `batch_id`."""
-        return self._table.read_or_empty()
+        """The rows of all batches."""
+        return self._table.read_or_empty().select(*self._columns)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._select(batch_id // BATCHES_PER_EPOCH, F.col("batch_id") == batch_id)
+
+    def _store(self, rows: DataFrame, epoch: int, batch_id: int) -> None:
+        placed = rows.withColumns({"epoch": F.lit(epoch), "batch_id": F.lit(batch_id)})
+        self._table.overwrite_one_partition(placed)
+
+    def _select(self, epoch: int, batches: Column) -> DataFrame:
+        rows = self._table.read_leading(lambda stored: int(stored) == epoch)
+        return rows.where(batches).select(*self._columns)
+
+
+class Ledger(BatchLog):
+    """A log in which every batch looks things up, so its files must not pile up without end.
+
+    Each epoch opens with what `condense` keeps of the one before, and older epochs are never read
+    again. Whoever reads a ledger must not mind rows that are repeated or outdated.
+    """
+
+    def __init__(
+        self, lake: Lake, path: str, schema: StructType, condense: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(lake, path, schema)
+        self._condense = condense
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        epoch, place = divmod(batch_id, BATCHES_PER_EPOCH)
+        if epoch and not place:
+            self._store(self._condense(self.before(batch_id)), epoch, batch_id - 1)
+        super().write(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        # The newest epoch may still be waiting for its opening rows.
+        recent = sorted(self._table.leading_values(), key=int)[-2:]
+        return self._table.read_leading(lambda epoch: epoch in recent).select(*self._columns)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the batches before this one have left."""
+        return self._select((batch_id - 1) // BATCHES_PER_EPOCH, F.col("batch_id") < batch_id)
 
 
 class LiveTable:

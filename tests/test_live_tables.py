@@ -1,5 +1,6 @@
 """Stateful streams give the same result whatever the batches, their order, and crashes."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from claimtide.catalog import sql_definitions
 from claimtide.sources import extracts
 from claimtide.sources.feeds import FolderFeed
+from claimtide.streaming import state
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
 from claimtide.streaming.monitors import DenialMonitor, IntakeMonitor, OverdueMonitor
 from tests.builders import ONCE, at, body, bronze, crash, event, feed_of, messages
@@ -26,8 +28,9 @@ from tests.comparison import assert_matches_sql, rows_of
     ],
 )
 def test_shuffled_batches_with_a_crash_and_a_lull(
-    spark, lake, tmp_path, awkward_extract, stream, source, definition
+    spark, lake, tmp_path, monkeypatch, awkward_extract, stream, source, definition
 ):
+    monkeypatch.setattr(state, "BATCHES_PER_EPOCH", 2)
     rows = source(spark, awkward_extract)
     first, second, third = rows.randomSplit([1.0, 1.0, 1.0], seed=0)
     feed = FolderFeed(str(tmp_path / "feed"), rows.schema, events_per_file=1_000)
@@ -53,6 +56,17 @@ def test_totals_take_back_an_amended_claim_after_every_batch(spark, lake, tmp_pa
     assert rows_of(totals.read().drop("claim_month")) == [("P2", 1, 0.1, 0)]
 
 
+def test_old_epochs_of_a_ledger_are_no_longer_needed(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_EPOCH", 2)
+    ledger = state.Ledger(lake, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        ledger.write(spark.range(batch_id, batch_id + 2), batch_id)
+    shutil.rmtree(tmp_path / "epoch=0")
+    assert rows_of(ledger.batch(4)) == [(4,), (5,)]
+    assert rows_of(ledger.before(5)) == [(0,), (1,), (2,), (3,), (4,), (4,), (5,)]
+    assert rows_of(ledger.read().distinct()) == [(n,) for n in range(6)]
+
+
 def test_a_redone_merge_batch_changes_neither_table(spark, lake, tmp_path):
     feed = feed_of(tmp_path, bronze(spark, event(), event(received_at=at(14), status=None)))
     with pytest.raises(StreamingQueryException):

@@ -50,6 +50,14 @@ def test_a_missing_table_is_an_error_unless_asked_otherwise(stored):
         stored.read()
 
 
+def test_reading_some_folders_does_not_list_the_others(stored, rows):
+    assert stored.read_leading(lambda month: True).count() == 0
+    stored.append(rows(("a", 1, JAN, ""), ("b", 1, FEB, "")))
+    february = stored.read_leading(lambda month: month >= "2024-02")
+    assert rows_of(february) == [("b", 1, FEB, "")]
+    assert len(february.inputFiles()) == 1
+
+
 def test_overwriting_leaves_the_files_of_other_partitions_alone(stored, rows):
     stored.overwrite_partitions(rows(("a", 1, JAN, "x"), ("b", 1, FEB, "x")))
     january = data_files(stored, "2024-01*")
