@@ -8,12 +8,12 @@ as they are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.functions.calendar import utc_midnight
+from claimtide.functions.calendar import month_number, utc_midnight
 from claimtide.functions.money import sum_cents, to_dollars
 from claimtide.operators.skew import lookup_join
 
 _POLICY = ["member_id", "payer_id"]
-# Stands in for the last day of open coverage, later than the day number of any date.
+# Stands in for the end of open coverage, beyond the day or month number of any date.
 _FOREVER = 1 << 40
 
 
@@ -84,48 +84,69 @@ def claim_eligibility(silver: DataFrame, coverage: DataFrame) -> DataFrame:
 
 
 def member_month_cost(silver: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Spend per enrolled member for each payer and month, counting members without claims.
+    """Spend per enrolled member for each payer and month in Silver, with or without claims.
 
-    A member is enrolled in a month if any of its days is covered. Only months that occur in
-    Silver are reported, which also bounds open-ended coverage.
+    A member is enrolled in a month if any of its days is covered. Enrolment stays in the form of
+    periods throughout: a row per member and month would multiply with every stray service date.
     """
-    member_month = [*_POLICY, "claim_month"]
-    months = silver.select(F.collect_set("claim_month")).scalar()
-    first = utc_midnight(F.trunc("start_date", "month"))
-    last = utc_midnight("end_date")
-    enrolled = (
-        _usable(coverage)
-        .select(*_POLICY, first.alias("first"), last.alias("last"), months.alias("months"))
-        .withColumn("claim_month", F.explode("months"))
-        .where(F.col("claim_month").between(F.col("first"), F.coalesce("last", "claim_month")))
-        .select(*member_month, F.lit(True).alias("enrolled"))
+    periods = _enrolment_periods(coverage)
+    claimed = silver.groupBy(*_POLICY, "claim_month").agg(
+        F.count("*").alias("claims"), sum_cents("claim_amount").alias("cents")
     )
-    is_enrolled, claims = F.col("enrolled"), F.col("claims")
+    in_period = [claimed[name] == periods[name] for name in _POLICY]
+    in_period.append(month_number("claim_month").between(periods.first_month, periods.last_month))
+    matched = claimed.join(periods, in_period, "left").select(claimed["*"], "first_month")
+    enrolled = F.col("first_month").isNotNull()
 
     def sum_where(condition: Column, value: str) -> Column:
-        return F.sum(F.when(condition, F.col(value)).otherwise(0))
+        return F.zeroifnull(F.sum(F.when(condition, F.col(value))))
 
     return (
-        silver.select(*member_month, "claim_amount")
-        .unionByName(enrolled, allowMissingColumns=True)
-        .groupBy(*member_month)
-        .agg(
-            (F.count(is_enrolled) > 0).alias("enrolled"),
-            F.count("claim_amount").alias("claims"),
-            sum_cents("claim_amount").alias("cents"),
-        )
+        matched.unionByName(_headcounts(periods, silver), allowMissingColumns=True)
         .groupBy("payer_id", "claim_month")
         .agg(
-            F.count_if(is_enrolled).alias("enrolled_members"),
-            sum_where(is_enrolled, "claims").alias("claim_count"),
-            F.count_if(is_enrolled & (claims > 0)).alias("claiming_members"),
-            to_dollars(sum_where(is_enrolled, "cents")).alias("total_spend"),
-            to_dollars(sum_where(~is_enrolled, "cents")).alias("unenrolled_spend"),
+            F.zeroifnull(F.sum("headcount")).alias("enrolled_members"),
+            sum_where(enrolled, "claims").alias("claim_count"),
+            F.count_if(enrolled).alias("claiming_members"),
+            to_dollars(sum_where(enrolled, "cents")).alias("total_spend"),
+            to_dollars(sum_where(~enrolled, "cents")).alias("unenrolled_spend"),
         )
         .withColumn("cost_per_member", F.try_divide("total_spend", "enrolled_members"))
     )
 
 
+def _enrolment_periods(coverage: DataFrame) -> DataFrame:
+    """Disjoint ranges of month numbers in which a member is enrolled with a payer."""
+    first, last = (month_number(utc_midnight(day)) for day in ("start_date", "end_date"))
+    timeline = Window.partitionBy(*_POLICY).orderBy("first_month")
+    counted_until = F.max("last_month").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _usable(coverage)
+        .groupBy(*_POLICY, first.alias("first_month"))
+        .agg(F.max(F.coalesce(last, F.lit(_FOREVER))).alias("last_month"))
+        .withColumn("first_month", F.greatest("first_month", counted_until + 1))
+        .where(F.col("first_month") <= F.col("last_month"))
+    )
+
+
+def _headcounts(periods: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each payer's enrolled members in the months of Silver, as joiners less leavers so far."""
+    ends = F.stack(F.lit(2), "first_month", F.lit(1), F.col("last_month") + 1, F.lit(-1))
+    timeline = Window.partitionBy("payer_id").orderBy("since")
+    return (
+        periods.select("payer_id", ends.alias("since", "change"))
+        .groupBy("payer_id", "since")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("headcount", F.sum("change").over(timeline))
+        .withColumn("through", F.lead("since").over(timeline) - 1)
+        .where(F.col("headcount") > 0)
+        .withColumn("months", silver.select(F.collect_set("claim_month")).scalar())
+        .withColumn("claim_month", F.explode("months"))
+        .where(month_number("claim_month").between(F.col("since"), F.col("through")))
+        .select("payer_id", "claim_month", "headcount")
+    )
+
+
 def _usable(coverage: DataFrame) -> DataFrame:
     end = F.col("end_date")
     complete = coverage.dropna(subset=["payer_id", "start_date"])

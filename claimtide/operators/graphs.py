@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.skew import find_hot_keys, lookup_join
+from claimtide.operators.skew import HotKeys, find_hot_keys, lookup_join
 from claimtide.session import materialize
 
 _STEPS_PER_CHECKPOINT = 6
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        hubs = find_hot_keys(_both_ways(links), ["node"])
+        links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links.withColumnRenamed("neighbour", "component")
 
 
@@ -89,16 +90,16 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = _least_neighbours(_both_ways(links)).withColumnRenamed("node", "neighbour")
-    relinked = lookup_join(links, least, ["neighbour"], "inner")
-    return relinked.select("node", F.col("least").alias("neighbour")).distinct()
+    upward = links.select(F.col("neighbour").alias("node"), F.col("node").alias("greater"))
+    relinked = lookup_join(upward, _least_neighbours(_both_ways(links)), ["node"], "inner", hubs)
+    return relinked.select("greater", "least").toDF("node", "neighbour").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    relinked = lookup_join(links, _least_neighbours(links), ["node"], "inner")
+    relinked = lookup_join(links, _least_neighbours(links), ["node"], "inner", hubs)
     neighbour = F.col("neighbour")
     moved = F.when(neighbour == F.col("least"), F.col("node")).otherwise(neighbour)
     return relinked.select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()

@@ -8,13 +8,13 @@ a journal; a run that finds an unfinished merge there completes it before doing
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimtide.operators.skew import narrow_to
 from claimtide.operators.versions import STORED, VersionOrder, with_stored
 from claimtide.sources.files import Journal, Scratch
-from claimtide.sources.tables import Partition, Table, as_partition
+from claimtide.sources.tables import Partition, Table, collect_partitions
 
 log = logging.getLogger(__name__)
 
@@ -89,34 +89,28 @@ class KeyedTable:
         """Save the winning incoming rows, and the stored rows that stay in their partitions."""
         table, folder = self.table, f"{self._staging_root}/{staging}"
         stored, old = table.read(), F.col(STORED)
-        old_partition = F.struct(*(old[name].alias(name) for name in table.partition_by))
         rivals = narrow_to(stored, incoming, self.key)
-        winners = (
-            with_stored(incoming, rivals, self.key, [*order.columns, *table.partition_by])
-            .where(order.beats(old))
-            .select(*table.schema.names, F.when(old.isNotNull(), old_partition).alias("_left"))
-        )
-        winners.write.parquet(f"{folder}/winners")
-        winners = table.spark.read.schema(winners.schema).parquet(f"{folder}/winners")
-
-        replaces, count = F.col("_left").isNotNull(), F.col("count")
-        entered, left, inserted, replaced = (
-            winners.groupBy(*table.partition_by, "_left")
-            .count()
-            .agg(
-                F.collect_set(as_partition(F.struct(*table.partition_by))),
-                F.collect_set(as_partition(F.col("_left"))),
-                F.sum(F.when(~replaces, count)),
-                F.sum(F.when(replaces, count)),
-            )
-            .first()
-        )
-        partitions = sorted(set(map(tuple, entered + left)))
+        winners = with_stored(incoming, rivals, self.key, [*order.columns, *table.partition_by])
+        winners = winners.where(order.beats(old)).select(*table.schema.names, STORED)
+
+        old_place = F.struct(*(old[name].alias(name) for name in table.partition_by))
+        observation = Observation()
+        winners.observe(
+            observation,
+            collect_partitions(F.struct(*table.partition_by)).alias("entered"),
+            collect_partitions(F.when(old.isNotNull(), old_place)).alias("left"),
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count(old).alias("replaced"),
+        ).write.parquet(f"{folder}/winners")
+        moves = observation.get
+
+        partitions = sorted(set(map(tuple, [*moves["entered"], *moves["left"]])))
         if partitions:
-            outdated = winners.where(replaces).select(self.key)
-            kept = stored.where(table.within(partitions)).join(outdated, self.key, "left_anti")
-            kept.write.parquet(f"{folder}/kept")
-        return MergeCounts(inserted or 0, replaced or 0), partitions
+            staged = table.spark.read.schema(winners.schema).parquet(f"{folder}/winners")
+            outdated = staged.where(old.isNotNull()).select(self.key)
+            touched = stored.where(table.within(partitions))
+            touched.join(outdated, self.key, "left_anti").write.parquet(f"{folder}/kept")
+        return MergeCounts(moves["inserted"], moves["replaced"]), partitions
 
     def _publish(self, staging: str, partitions: list[Partition]) -> None:
         table, folder = self.table, f"{self._staging_root}/{staging}"

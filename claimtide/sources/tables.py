@@ -89,7 +89,7 @@ class Table:
         """Whether a row lies in one of some equally deep partitions. Scans skip all others."""
         depth = max(map(len, partitions), default=1)
         listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-        return F.array_contains(listed, as_partition(F.struct(*self.partition_by[:depth])))
+        return F.array_contains(listed, _as_partition(F.struct(*self.partition_by[:depth])))
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
@@ -111,7 +111,7 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> set[Partition]:
         """Replace the partitions that `rows` has, keep all others, and return those written."""
-        written = F.transform(F.collect_set(F.struct(*self.partition_by)), as_partition)
+        written = collect_partitions(F.struct(*self.partition_by))
         return set(map(tuple, self._write(self._clustered(rows), "overwrite", written)))
 
     def overwrite_one_partition(self, rows: DataFrame) -> int:
@@ -150,7 +150,7 @@ class Table:
             return set()
         stored = self.read() if among is None else self.read().where(self.within(among))
         distinct = stored.select(*self.partition_by).distinct()
-        return {tuple(row[0]) for row in distinct.select(as_partition(F.struct("*"))).collect()}
+        return {tuple(row[0]) for row in distinct.select(_as_partition(F.struct("*"))).collect()}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
@@ -186,11 +186,15 @@ class Table:
         )
 
 
-def as_partition(values: Column) -> Column:
-    """The `Partition`, as an array, for a struct of partition column values."""
-    return F.map_values(F.from_json(F.to_json(values, _FOLDER_TIMES), "map<string, string>"))
+def collect_partitions(values: Column) -> Column:
+    """Aggregate structs of partition column values into the distinct `Partition`s, as arrays."""
+    return F.transform(F.collect_set(values), _as_partition)
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _as_partition(values: Column) -> Column:
+    return F.map_values(F.from_json(F.to_json(values, _FOLDER_TIMES), "map<string, string>"))
