@@ -55,7 +55,9 @@ def duplicate_billing(silver: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(silver: DataFrame, min_peers: int = 20, fence: float = 3.0) -> DataFrame:
+def procedure_price_outliers(
+    silver: DataFrame, min_peers: int = 20, fence: float = 3.0
+) -> DataFrame:
     """Single-procedure claims beside that procedure's exact quartiles.
 
     Only on those claims is the amount a procedure's price. An outlier has at least `min_peers`

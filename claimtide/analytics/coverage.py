@@ -17,7 +17,7 @@ _POLICY = ["member_id", "payer_id"]
 _FOREVER = 1 << 40
 
 
-def spans(coverage: DataFrame) -> DataFrame:
+def coverage_spans(coverage: DataFrame) -> DataFrame:
     """The longest periods of unbroken coverage per member and payer, and the gaps before them.
 
     Records are first reduced to one per start day, so the calendar bounds each window and the
@@ -54,7 +54,7 @@ def claim_eligibility(silver: DataFrame, coverage: DataFrame) -> DataFrame:
     long before it the coverage with the claim's own payer had lapsed.
     """
     histories = (
-        spans(coverage)
+        coverage_spans(coverage)
         .groupBy("member_id")
         .agg(F.collect_list(F.struct("payer_id", "span_start", "span_end")).alias("spans"))
     )

@@ -19,7 +19,7 @@ _REACH_SUMMARY = schema_of(
 )
 
 
-def amount_quantiles(
+def approx_amount_quantiles(
     silver: DataFrame, probabilities: Sequence[float] = PROBABILITIES
 ) -> DataFrame:
     """Quantiles of the claim amount per claim type, and over all types as "ALL"."""

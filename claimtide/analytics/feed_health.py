@@ -62,7 +62,7 @@ def load_latency(
     )
 
 
-def profile(bronze: DataFrame) -> DataFrame:
+def approx_bronze_profile(bronze: DataFrame) -> DataFrame:
     """Per ingest month and claim field: nulls, blanks, padded values and estimated distinct values.
 
     All fields are measured side by side in one pass; only the results are turned into rows.
@@ -90,8 +90,8 @@ def profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(
-    rows: DataFrame, columns: Sequence[str] = ID_COLUMNS, min_share: float = 0.0025
+def approx_heavy_keys(
+    bronze: DataFrame, columns: Sequence[str] = ID_COLUMNS, min_share: float = 0.0025
 ) -> DataFrame:
     """The values of each column that are on about `min_share` of all rows or more.
 
@@ -111,7 +111,7 @@ def heavy_keys(
         for name in columns
     ]
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
+        bronze.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
         .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull())

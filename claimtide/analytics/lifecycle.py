@@ -20,7 +20,7 @@ TRACKED_FIELDS = ("member_id", "payer_id", "claim_amount", "service_date", "stat
 AMENDABLE_FIELDS = tuple(f for f in claims.EVENT_FIELDS if f not in ("claim_id", "received_at"))
 
 
-def version_history(bronze: DataFrame) -> DataFrame:
+def claim_version_history(bronze: DataFrame) -> DataFrame:
     """Each state of a claim's tracked fields, with the period in which it held."""
     state = F.struct(*TRACKED_FIELDS)
     return (

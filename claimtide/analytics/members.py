@@ -42,7 +42,7 @@ def high_cost_members(silver: DataFrame, top_share: float = 0.05) -> DataFrame:
     )
 
 
-def running_spend(silver: DataFrame) -> DataFrame:
+def member_running_spend(silver: DataFrame) -> DataFrame:
     """As of each claim that stands, the member's claims and spend with that payer in that year."""
     account, day = ["member_id", "payer_id", "service_year"], F.col("service_date_dt")
     standing = silver.where(~has_status("denied", "voided")).withColumn("service_year", F.year(day))

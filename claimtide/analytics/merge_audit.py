@@ -18,7 +18,7 @@ _OUTCOMES = {
 }
 
 
-def change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def silver_change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per incoming claim, the `action` of a refine run and Silver's values before and after it."""
     values = {"status": "status", "amount": "claim_amount", "month": "claim_month"}
     before_and_after = []
@@ -30,7 +30,7 @@ def change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return actions.select("claim_id", "action", *before_and_after)
 
 
-def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def layer_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Account for every Bronze row by its `outcome`, per ingest day and payer.
 
     A claim's newest row is inserted, updated, stale or quarantined. Other rows received at the same
@@ -68,7 +68,7 @@ def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def restatement(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def gold_restatement(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """How late claims and amendments change each payer's monthly claims and spend."""
     group = ["payer_id", "claim_month"]
     old = F.col(STORED)
@@ -155,7 +155,7 @@ def rejection_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def totals_as_of_month_ends(bronze: DataFrame) -> DataFrame:
+def claims_as_of(bronze: DataFrame) -> DataFrame:
     """Each payer's totals as a full refine would have given them at the end of each ingest month.
 
     A claim's best event of a month counts from then until the month of a better one. Totals are

@@ -11,7 +11,9 @@ from claimtide.operators.skew import lookup_join
 from claimtide.session import materialize
 
 
-def peer_comparison(silver: DataFrame, min_claims: int = 30, max_z: float = 3.0) -> DataFrame:
+def provider_peer_comparison(
+    silver: DataFrame, min_claims: int = 30, max_z: float = 3.0
+) -> DataFrame:
     """Each provider's denials and billing against what its mix of payers and types predicts.
 
     An outlier has at least `min_claims` and denials more than `max_z` standard deviations too high.
@@ -45,7 +47,7 @@ def peer_comparison(silver: DataFrame, min_claims: int = 30, max_z: float = 3.0)
     )
 
 
-def networks(silver: DataFrame, min_members: int = 3) -> DataFrame:
+def provider_networks(silver: DataFrame, min_members: int = 3) -> DataFrame:
     """The groups of medical providers that are linked, directly or through others.
 
     Two are linked if `min_members` members passed between them, in either direction. A network is
@@ -83,7 +85,7 @@ def networks(silver: DataFrame, min_members: int = 3) -> DataFrame:
     )
 
 
-def referral_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
+def provider_referral_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each provider's handovers, and its PageRank in the flow of patients."""
     claims = _with_provider(silver)
     flows = materialize(

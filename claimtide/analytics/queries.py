@@ -24,17 +24,17 @@ MASKING_SECRET = "spark.claimtide.masking.secret"
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refine run does to each incoming claim, with its values before and after."""
-    return merge_audit.change_feed(bronze(spark, data_dir), silver(spark, data_dir))
+    return merge_audit.silver_change_feed(bronze(spark, data_dir), silver(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every Bronze row, to show that none is dropped silently."""
-    return merge_audit.reconciliation(bronze(spark, data_dir), silver(spark, data_dir))
+    return merge_audit.layer_reconciliation(bronze(spark, data_dir), silver(spark, data_dir))
 
 
 def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a merge changes monthly figures that were already reported."""
-    return merge_audit.restatement(bronze(spark, data_dir), silver(spark, data_dir))
+    return merge_audit.gold_restatement(bronze(spark, data_dir), silver(spark, data_dir))
 
 
 def hidden_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's totals as they stood at every month end."""
-    return merge_audit.totals_as_of_month_ends(bronze(spark, data_dir))
+    return merge_audit.claims_as_of(bronze(spark, data_dir))
 
 
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state of a claim with the period in which it held."""
-    return lifecycle.version_history(bronze(spark, data_dir))
+    return lifecycle.claim_version_history(bronze(spark, data_dir))
 
 
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals with exact distinct counts for every combination of payer, type and month."""
-    return spend.rollup(silver(spark, data_dir))
+    return spend.claims_rollup(silver(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each service month's claims and spend arrive over the following months."""
-    return spend.lag_triangle(silver(spark, data_dir))
+    return spend.claim_lag_triangle(silver(spark, data_dir))
 
 
 def unreported_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend incurred but not yet reported, by chain-ladder development."""
-    return spend.unreported_estimate(silver(spark, data_dir))
+    return spend.unreported_claims_estimate(silver(spark, data_dir))
 
 
 def high_cost_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def high_cost_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's year-to-date claims and spend as of every claim."""
-    return members.running_spend(silver(spark, data_dir))
+    return members.member_running_spend(silver(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligibility records merged into periods of unbroken coverage."""
-    return coverage.spans(extracts.coverage(spark, data_dir))
+    return coverage.coverage_spans(extracts.coverage(spark, data_dir))
 
 
 def claim_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +149,17 @@ def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's denials and billing against what its mix of business predicts."""
-    return providers.peer_comparison(silver(spark, data_dir))
+    return providers.provider_peer_comparison(silver(spark, data_dir))
 
 
 def provider_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of providers that patients link by passing between them."""
-    return providers.networks(silver(spark, data_dir))
+    return providers.provider_networks(silver(spark, data_dir))
 
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each provider is in the flow of patients."""
-    return providers.referral_rank(silver(spark, data_dir))
+    return providers.provider_referral_rank(silver(spark, data_dir))
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedure_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims billed far above the usual amount for their procedure."""
-    return compliance.price_outliers(silver(spark, data_dir))
+    return compliance.procedure_price_outliers(silver(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,17 +201,17 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly profile of every claim field, to spot drift and choose quality thresholds."""
-    return feed_health.profile(bronze(spark, data_dir))
+    return feed_health.approx_bronze_profile(bronze(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim, member and provider ids that flood the feed."""
-    return feed_health.heavy_keys(bronze(spark, data_dir))
+    return feed_health.approx_heavy_keys(bronze(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of claim amounts out to the far tail, per type and overall."""
-    return estimates.amount_quantiles(silver(spark, data_dir))
+    return estimates.approx_amount_quantiles(silver(spark, data_dir))
 
 
 def approx_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:

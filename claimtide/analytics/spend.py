@@ -19,7 +19,7 @@ WEEK_DAYS, BASELINE_DAYS = 7, 28
 DEVELOPMENT_MONTHS = 12
 
 
-def rollup(silver: DataFrame) -> DataFrame:
+def claims_rollup(silver: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for every combination of payer, type and month.
 
     `rollup_level` adds 4, 2 and 1 for payer, type and month where they are left out. Each measure
@@ -100,7 +100,7 @@ def daily_trend(silver: DataFrame) -> DataFrame:
     )
 
 
-def lag_triangle(silver: DataFrame) -> DataFrame:
+def claim_lag_triangle(silver: DataFrame) -> DataFrame:
     """How each payer's claims of a service month were reported over the months that followed."""
     month = Window.partitionBy("payer_id", "claim_month")
     so_far = F.sum("cents").over(month.orderBy("lag_months"))
@@ -115,7 +115,7 @@ def lag_triangle(silver: DataFrame) -> DataFrame:
     )
 
 
-def unreported_estimate(silver: DataFrame) -> DataFrame:
+def unreported_claims_estimate(silver: DataFrame) -> DataFrame:
     """Each payer's ultimate spend per service month, by the chain-ladder method.
 
     Months that are old enough show by which factor spend grows from one lag to the next. A younger

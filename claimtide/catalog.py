@@ -7,26 +7,39 @@ file, `{{other}}` stands for the result of `other.sql`.
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimtide.lake import Lake
+
 PACKAGES = ("streaming", "plans", "quality", "analytics", "models")
+_LAKE_TABLES = {"bronze", "silver", "coverage"}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of a session and an extract folder that the `queries` modules offer."""
-    modules = [import_module(f"{__package__}.{package}.queries") for package in PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+    return {f.__name__: f for package in PACKAGES for f in _public_functions(package, "queries")}
+
+
+def named_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The DataFrame functions behind those named queries that need nothing but a lake's tables."""
+    functions = (
+        function
+        for package in ("analytics", "models")
+        for file in sorted(Path(__file__).with_name(package).glob("[a-z]*.py"))
+        for function in _public_functions(package, file.stem)
+    )
+    names = named_queries()
+    return {f.__name__: f for f in functions if f.__name__ in names and _needs(f) <= _LAKE_TABLES}
+
+
+def run_report(name: str, lake: Lake) -> DataFrame:
+    """A named report on the tables of a lake, with its default settings."""
+    report = named_reports()[name]
+    return report(**{table: getattr(lake, table).read() for table in _needs(report)})
 
 
 def sql_definitions(*more_folders: Path) -> dict[str, str]:
@@ -38,3 +51,16 @@ def sql_definitions(*more_folders: Path) -> dict[str, str]:
         return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", texts[name])
 
     return {name: expand(name) for name in texts}
+
+
+def _public_functions(package: str, module_name: str) -> Iterator[Callable]:
+    module = import_module(f"{__package__}.{package}.{module_name}")
+    for name, member in vars(module).items():
+        defined_here = inspect.isfunction(member) and member.__module__ == module.__name__
+        if defined_here and not name.startswith("_"):
+            yield member
+
+
+def _needs(function: Callable) -> set[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name for parameter in parameters if parameter.default is parameter.empty}

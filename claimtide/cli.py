@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from claimtide.catalog import named_queries
+from claimtide.catalog import named_queries, named_reports, run_report
 from claimtide.lake import Lake
 from claimtide.plans.aggregate import run_aggregate
 from claimtide.plans.end_to_end import run_all
@@ -74,7 +74,7 @@ def _run_all(lake: Lake, profile: Profile, options: argparse.Namespace) -> None:
     run_all(feed, lake, settings, profile.failure_threshold(), options.incremental, options.halt)
 
 
-def _report_days(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
+def _check_days(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
     """Store Bronze's quality results per ingest day."""
     report_days(lake.bronze_since(options.since), lake, options.since, options.before)
 
@@ -95,6 +95,11 @@ def _follow(lake: Lake, profile: Profile, options: argparse.Namespace) -> None:
         run_silver_upsert(lake.bronze_feed, lake, settings)
 
 
+def _report(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
+    """Run a named report on the lake."""
+    run_report(options.name, lake).write.parquet(options.output)
+
+
 def _pacing(profile: Profile, options: argparse.Namespace) -> IngestSettings:
     settings = profile.ingest_settings()
     return replace(settings, trigger_interval=None) if options.once else settings
@@ -128,9 +133,9 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest, refine = job("ingest", _ingest), job("refine", _refine)
     aggregate, check = job("aggregate", _aggregate), job("check", _check)
-    everything, days = job("run-all", _run_all), job("report-days", _report_days)
+    everything, days = job("run-all", _run_all), job("check-days", _check_days)
     job("replay", _replay)
-    follow = job("follow", _follow)
+    follow, report = job("follow", _follow), job("report", _report)
 
     for command in (ingest, follow):
         command.add_argument("--once", action="store_true", help="stop when nothing is waiting")
@@ -142,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--since", type=date.fromisoformat, help="first day")
     days.add_argument("--before", type=date.fromisoformat, help="day after the last")
     follow.add_argument("table", choices=["silver", *_MESSAGE_STREAMS, *_EVENT_STREAMS])
+    report.add_argument("name", choices=named_reports(), metavar="name", help="%(choices)s")
+    report.add_argument("output", help="new folder for the result, as Parquet")
 
     commands.add_parser("list", help="List the named queries.").set_defaults(run=_list_queries)
     query = commands.add_parser("query", help="Run a named query on a folder of tables.")

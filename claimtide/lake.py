@@ -26,7 +26,8 @@ class Lake:
 
     Dead letters default to the Bronze path plus `_dlq`, quarantine to the Silver path plus
     `_quarantine`, and quality reports to the Gold path plus `_quality`. `extra_fields` are event
-    fields beyond the standard eleven; they can be added at any time, and are null in older rows.
+    fields beyond the standard eleven. One can be added at any time and is null in older rows; one
+    that is no longer listed is lost from the Silver partitions that merges rewrite.
     """
 
     spark: SparkSession
@@ -37,6 +38,7 @@ class Lake:
     dead_letter_path: str | None = None
     quarantine_path: str | None = None
     report_path: str | None = None
+    coverage_path: str | None = None
     extra_fields: StructType = field(default_factory=StructType)
     format: str = "parquet"
 
@@ -107,6 +109,13 @@ class Lake:
         schema = schema_of(*self.silver.schema, _raw_claim_type=TEXT, _failure_reasons=TEXT_LIST)
         return self.table(path, schema)
 
+    @property
+    def coverage(self) -> Table:
+        """Eligibility records, which come from elsewhere and are only read."""
+        if self.coverage_path is None:
+            raise ValueError("Reports on coverage need the lake's coverage_path")
+        return self.table(self.coverage_path, claims.COVERAGE_SCHEMA)
+
     def report(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         """A table of quality results."""
         folder = self.report_path or _beside(self.gold_path, "_quality")

@@ -19,7 +19,7 @@ _LEAST_VARIANCE = 0.01
 _REASONS = ("amount", "codes", "provider", "member")
 
 
-def score_anomalies(silver: DataFrame, queue_above: float = 8.0) -> DataFrame:
+def claim_anomaly_scores(silver: DataFrame, queue_above: float = 8.0) -> DataFrame:
     """Each claim's `anomaly_score`, its `main_reason`, and whether it is `queued`.
 
     The parts of the score are:

@@ -4,6 +4,8 @@ A claim is described by terms such as "payer_id=731" or "procedure=99213", each
 A ridge penalty that does not grow with the data pulls those with few claims towards zero, and
 unseen ones count as zero. Training sums gradients over partitions and scoring is a projection, so
 claims are never shuffled and skew does not matter.
+
+To score later with the same model, save its `stages` and load them as any other `PipelineModel`.
 """
 
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from typing import Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,62 +31,25 @@ _PROCEDURE_SHARES = 6
 _LEAST_PROBABILITY, _LEAST_AMOUNT = 1e-6, 0.01
 
 
-@dataclass(frozen=True)
-class TermWeights:
-    """An intercept, and stages that look up the coefficients of a row's terms.
-
-    Spark's fitted model is not kept: its training summary holds on to the session, which cannot
-    always be sent to executors.
-    """
-
-    stages: PipelineModel
-    intercept: float
-
-    @classmethod
-    def fit(cls, examples: DataFrame, regression: Estimator, penalty: float) -> Self:
-        """Regress `label` on how often each of the `terms` occurs."""
-        with cached(examples):
-            count = examples.count()
-            if not count:
-                raise ValueError("There are no claims to train on")
-            counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-            vocabulary = counter.fit(examples)
-            regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
-            fitted = regression.fit(vocabulary.transform(examples))
-        weigh = ElementwiseProduct(
-            scalingVec=fitted.coefficients, inputCol="features", outputCol="parts"
-        )
-        return cls(PipelineModel([vocabulary, weigh]), fitted.intercept)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `linear`, the intercept plus the coefficients of the row's `terms`."""
-        parts = F.unwrap_udt("parts")["values"]
-        linear = F.aggregate(parts, F.lit(self.intercept), lambda total, part: total + part)
-        return self.stages.transform(rows).withColumn("linear", linear)
-
-
 @dataclass(frozen=True)
 class DenialModel:
     """Logistic regression on a claim's payer, provider, type, codes and amount."""
 
-    weights: TermWeights
+    stages: PipelineModel
 
     @classmethod
     def fit(cls, claims: DataFrame) -> Self:
         """Learn from the paid and denied ones among `claims`."""
         decided = cls._with_terms(claims.where(has_status("paid", "denied")))
         examples = decided.select("terms", has_status("denied").cast("double").alias("label"))
-        return cls(TermWeights.fit(examples, LogisticRegression(), _DENIAL_PENALTY))
+        return cls(_fit_terms(examples, LogisticRegression(), _DENIAL_PENALTY))
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add `denial_probability`, which lies strictly between 0 and 1."""
-        probability = 1 / (1 + F.exp(-F.col("linear")))
-        return self.weights.apply(self._with_terms(claims)).select(
-            *claims.columns,
-            _clamp(probability, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY).alias(
-                "denial_probability"
-            ),
-        )
+        logistic = 1 / (1 + F.exp(-_linear_predictor()))
+        probability = _clamp(logistic, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+        weighed = self.stages.transform(self._with_terms(claims))
+        return weighed.select(*claims.columns, probability.alias("denial_probability"))
 
     @staticmethod
     def _with_terms(claims: DataFrame) -> DataFrame:
@@ -108,18 +73,19 @@ class PriceModel:
     prices do not.
     """
 
-    weights: TermWeights
+    stages: PipelineModel
 
     @classmethod
     def fit(cls, claims: DataFrame) -> Self:
         """Learn from `claims` of any status."""
         examples = cls._with_terms(claims).select("terms", F.log("claim_amount").alias("label"))
-        return cls(TermWeights.fit(examples, LinearRegression(solver="l-bfgs"), _PRICE_PENALTY))
+        return cls(_fit_terms(examples, LinearRegression(solver="l-bfgs"), _PRICE_PENALTY))
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add `expected_amount`, which does not depend on the claim's own amount."""
-        amount = _clamp(F.exp("linear"), _LEAST_AMOUNT, MAX_AMOUNT).alias("expected_amount")
-        return self.weights.apply(self._with_terms(claims)).select(*claims.columns, amount)
+        amount = _clamp(F.exp(_linear_predictor()), _LEAST_AMOUNT, MAX_AMOUNT)
+        weighed = self.stages.transform(self._with_terms(claims))
+        return weighed.select(*claims.columns, amount.alias("expected_amount"))
 
     @staticmethod
     def _with_terms(claims: DataFrame) -> DataFrame:
@@ -129,6 +95,32 @@ class PriceModel:
         return _with_codes(claims).withColumn("terms", terms)
 
 
+def _fit_terms(examples: DataFrame, regression: Estimator, penalty: float) -> PipelineModel:
+    """Regress `label` on how often each of the `terms` occurs.
+
+    The result adds an `intercept` and the `parts` of a row's terms. Spark's fitted model is not
+    kept: its training summary holds on to the session, which cannot always be sent to executors.
+    """
+    with cached(examples):
+        count = examples.count()
+        if not count:
+            raise ValueError("There are no claims to train on")
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+        vocabulary = counter.fit(examples)
+        regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
+        fitted = regression.fit(vocabulary.transform(examples))
+    parts = ElementwiseProduct(
+        scalingVec=fitted.coefficients, inputCol="features", outputCol="parts"
+    )
+    intercept = f"SELECT *, double('{fitted.intercept!r}') AS intercept FROM __THIS__"
+    return PipelineModel([vocabulary, parts, SQLTransformer(statement=intercept)])
+
+
+def _linear_predictor() -> Column:
+    parts = F.unwrap_udt("parts")["values"]
+    return F.aggregate(parts, F.col("intercept"), lambda total, part: total + part)
+
+
 def _with_codes(claims: DataFrame) -> DataFrame:
     lists = {"diagnoses": "diagnosis_codes", "procedures": "procedure_codes"}
     return claims.withColumns(

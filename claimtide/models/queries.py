@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from claimtide.claims import has_status
 from claimtide.functions.calendar import instant
-from claimtide.models.anomalies import score_anomalies
+from claimtide.models import anomalies, segments
 from claimtide.models.claim_models import DenialModel, PriceModel
-from claimtide.models.segments import segment_providers
 from claimtide.models.spend_forecast import forecast_spend
 from claimtide.sources.extracts import silver
 
@@ -57,12 +56,12 @@ def member_spend_forecast(
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers in five peer groups by volume, price level, denials and adjustments."""
-    return segment_providers(silver(spark, data_dir))
+    return segments.provider_segments(silver(spark, data_dir))
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each claim's amount, codes, provider and member history are."""
-    return score_anomalies(silver(spark, data_dir))
+    return anomalies.claim_anomaly_scores(silver(spark, data_dir))
 
 
 def _split(claims: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

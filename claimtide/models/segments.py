@@ -13,7 +13,7 @@ from claimtide.session import materialize
 _LEAST_SPREAD = 1e-12
 
 
-def segment_providers(silver: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def provider_segments(silver: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each provider's measures and its `segment`, numbered from the lowest volume up.
 
     Volume and mean amount enter as logarithms, and all four measures are standardised, so that

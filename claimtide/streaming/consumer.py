@@ -1,7 +1,6 @@
 """Run a stream with stored progress, and restart it when it fails."""
 
 import logging
-
 from collections.abc import Callable
 from dataclasses import dataclass
 from time import sleep

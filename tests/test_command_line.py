@@ -32,12 +32,14 @@ def test_the_jobs_run_one_after_another_from_a_profile(spark, lake, tmp_path, mo
         "check silver --sample-rows 10": 0,
         "check gold": 1,
         "run-all --incremental": 0,
-        "report-days --since 2025-01-01": 0,
+        "check-days --since 2025-01-01": 0,
+        f"report silver_change_feed {tmp_path}/changes": 0,
         "follow distinct-events --once": 0,
     }
     assert {line: main([*line.split(), "--profile", profile]) for line in statuses} == statuses
     assert rows_of(control_totals(lake), "claim_count") == [(2,)] * 3
     assert rows_of(DistinctEvents(lake).read(), "claim_id") == [("C1",), ("C2",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes"), "action") == [("ignore",)] * 2
     assert not daily_report(lake).isEmpty()
 
 

@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimtide.functions.calendar import instant
 from claimtide.models import queries
-from claimtide.models.anomalies import score_anomalies
+from claimtide.models.anomalies import claim_anomaly_scores
 from claimtide.models.claim_models import DenialModel, PriceModel
-from claimtide.models.segments import segment_providers
+from claimtide.models.segments import provider_segments
 from claimtide.models.spend_forecast import forecast_spend
 from claimtide.sources import extracts
 from tests.builders import claim, silver
@@ -66,6 +67,14 @@ def test_scores_ignore_the_outcome_and_exist_for_any_claim(
         model.fit(silver(spark))
 
 
+def test_a_saved_model_scores_the_same(spark, small_extract, tmp_path):
+    claims = extracts.silver(spark, small_extract)
+    model = PriceModel.fit(claims)
+    model.stages.save(str(tmp_path / "model"))
+    loaded = PriceModel(PipelineModel.load(str(tmp_path / "model")))
+    assert rows_of(loaded.score(claims)) == rows_of(model.score(claims))
+
+
 def test_the_spend_forecast_ranks_members_and_gets_the_total_about_right(spark, medium_extract):
     members = queries.member_spend_forecast(spark, medium_extract).toPandas()
     assert members.member_id.is_unique and (members.predicted_spend >= 0).all()
@@ -103,9 +112,9 @@ def test_segments_are_compact(spark, medium_extract):
 
 def test_equal_providers_share_a_segment(spark):
     alike = [claim(f"C{n}", provider_npi=f"N{n}", claim_amount=0.1) for n in range(7)]
-    assert rows_of(segment_providers(silver(spark, *alike)), "segment") == [(0,)] * 7
+    assert rows_of(provider_segments(silver(spark, *alike)), "segment") == [(0,)] * 7
     with_another = silver(spark, *alike, claim("C9", provider_npi="N9"), claim(provider_npi=None))
-    assert rows_of(segment_providers(with_another), "segment") == [(0,)] * 7 + [(1,)]
+    assert rows_of(provider_segments(with_another), "segment") == [(0,)] * 7 + [(1,)]
 
 
 @pytest.mark.usefixtures("tiny_hot_keys")
@@ -127,7 +136,7 @@ def test_planted_anomalies_are_queued_for_the_right_reason(spark):
         *(claim(f"member {n}") for n in range(12)),
     ]
     blank = claim("blank", member_id="", **BLANK)
-    scores = score_anomalies(silver(spark, *ordinary, *planted, blank))
+    scores = claim_anomaly_scores(silver(spark, *ordinary, *planted, blank))
     rows = rows_of(scores, "claim_id", "anomaly_score", "queued", "main_reason")
     assert len(rows) == 4_016 and all(0 <= score < float("inf") for _, score, *_ in rows)
     assert {name: reason for name, _, queued, reason in rows if queued} == {
