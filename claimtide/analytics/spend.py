@@ -42,7 +42,10 @@ def claims_rollup(silver: DataFrame) -> DataFrame:
         finest = silver.select(*DIMENSIONS, column).distinct()
         return finest.cube(*DIMENSIONS).agg(level, F.count_distinct(column).alias(column))
 
-    parts = (totals, distinct("member_id"), distinct("provider_npi"))
+    # Spark's cube of no rows lacks the grand total, so an empty one is always added.
+    zeros = (F.count("*").alias(name) for name in ("claims", "member_id", "provider_npi"))
+    nothing = silver.limit(0).agg(F.lit(2 ** len(DIMENSIONS) - 1).alias("rollup_level"), *zeros)
+    parts = (totals, distinct("member_id"), distinct("provider_npi"), nothing)
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         .groupBy("rollup_level", *DIMENSIONS)
@@ -51,7 +54,7 @@ def claims_rollup(silver: DataFrame) -> DataFrame:
             F.sum("member_id").alias("unique_members"),
             F.sum("provider_npi").alias("unique_providers"),
             to_dollars(F.sum("cents")).alias("total_claim_amount"),
-            (F.sum("denied") / F.sum("claims")).alias("denial_rate"),
+            F.try_divide(F.sum("denied"), F.sum("claims")).alias("denial_rate"),
         )
     )
 

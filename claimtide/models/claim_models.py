@@ -8,12 +8,19 @@ claims are never shuffled and skew does not matter.
 To score later with the same model, save its `stages` and load them as any other `PipelineModel`.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    SQLTransformer,
+)
+from pyspark.ml.linalg import Vector, Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +29,8 @@ from claimtide.claims import MAX_AMOUNT, has_status
 from claimtide.functions.text import canonical_codes
 from claimtide.session import cached
 
+log = logging.getLogger(__name__)
+
 # The most frequent terms get a coefficient, which bounds the size of a model.
 MAX_TERMS = 1 << 20
 # Ridge penalties, as the noise variance over the variance expected of a coefficient.
@@ -101,19 +110,23 @@ def _fit_terms(examples: DataFrame, regression: Estimator, penalty: float) -> Pi
     The result adds an `intercept` and the `parts` of a row's terms. Spark's fitted model is not
     kept: its training summary holds on to the session, which cannot always be sent to executors.
     """
+    columns = {"inputCol": "terms", "outputCol": "features"}
     with cached(examples):
         count = examples.count()
         if not count:
-            raise ValueError("There are no claims to train on")
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        vocabulary = counter.fit(examples)
+            log.warning("There are no claims to train on, so all claims will get the same score")
+            no_terms = CountVectorizerModel.from_vocabulary([""], **columns)
+            return _stages(no_terms, Vectors.dense([0.0]), 0.0)
+        vocabulary = CountVectorizer(vocabSize=MAX_TERMS, **columns).fit(examples)
         regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
         fitted = regression.fit(vocabulary.transform(examples))
-    parts = ElementwiseProduct(
-        scalingVec=fitted.coefficients, inputCol="features", outputCol="parts"
-    )
-    intercept = f"SELECT *, double('{fitted.intercept!r}') AS intercept FROM __THIS__"
-    return PipelineModel([vocabulary, parts, SQLTransformer(statement=intercept)])
+    return _stages(vocabulary, fitted.coefficients, fitted.intercept)
+
+
+def _stages(vocabulary: CountVectorizerModel, weights: Vector, intercept: float) -> PipelineModel:
+    parts = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="parts")
+    with_intercept = f"SELECT *, double('{intercept!r}') AS intercept FROM __THIS__"
+    return PipelineModel([vocabulary, parts, SQLTransformer(statement=with_intercept)])
 
 
 def _linear_predictor() -> Column:

@@ -54,17 +54,17 @@ def test_expected_amounts_beat_the_mean_of_the_claim_type(spark, medium_extract)
     ],
 )
 def test_scores_ignore_the_outcome_and_exist_for_any_claim(
-    spark, small_extract, model, score, hidden
+    spark, small_extract, caplog, model, score, hidden
 ):
     claims = silver(
         spark, claim("a"), claim("b", **hidden), claim("c", **UNSEEN), claim("d", **BLANK)
     )
-    for training in (extracts.silver(spark, small_extract), silver(spark, claim(status="paid"))):
+    one_claim = silver(spark, claim(status="paid"))
+    for training in (extracts.silver(spark, small_extract), one_claim, silver(spark)):
         scores = dict(rows_of(model.fit(training).score(claims), "claim_id", score))
         assert scores["a"] == scores["b"]
         assert all(0 < value < (1 if model is DenialModel else 1e7) for value in scores.values())
-    with pytest.raises(ValueError, match="no claims"):
-        model.fit(silver(spark))
+    assert caplog.text.count("no claims to train on") == 1
 
 
 def test_a_saved_model_scores_the_same(spark, small_extract, tmp_path):
