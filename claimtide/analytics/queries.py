@@ -17,7 +17,7 @@ from claimtide.analytics import (
 from claimtide.lake import Lake
 from claimtide.session import work_folder
 from claimtide.sources import extracts
-from claimtide.sources.extracts import bronze, silver
+from claimtide.sources.extracts import bronze, on_all_cores, silver
 
 MASKING_SECRET = "spark.claimtide.masking.secret"
 
@@ -191,7 +191,7 @@ def masked_claims_extract(
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys and value types senders use, how often and since when."""
-    return feed_health.payload_key_drift(extracts.messages(spark, data_dir))
+    return feed_health.payload_key_drift(on_all_cores(extracts.messages(spark, data_dir)))
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from claimtide.functions.calendar import instant
 from claimtide.models import anomalies, segments
 from claimtide.models.claim_models import DenialModel, PriceModel
 from claimtide.models.spend_forecast import forecast_spend
-from claimtide.sources.extracts import silver
+from claimtide.sources.extracts import on_all_cores, silver
 
 TRAIN_BEFORE = datetime(2024, 10, 1)
 FORECAST_FROM = datetime(2024, 7, 1)
@@ -24,7 +24,7 @@ def denial_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Each later claim's chance of denial, beside its outcome if it has been decided."""
-    earlier, later = _split(silver(spark, data_dir), cutoff)
+    earlier, later = _split(on_all_cores(silver(spark, data_dir)), cutoff)
     was_denied = F.when(has_status("paid", "denied"), has_status("denied")).alias("was_denied")
     scored = DenialModel.fit(earlier).score(later)
     return scored.select("claim_id", "denial_probability", was_denied)
@@ -34,7 +34,7 @@ def expected_claim_amount(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Each later claim's usual price, beside its amount and its type's geometric mean."""
-    earlier, later = _split(silver(spark, data_dir), cutoff)
+    earlier, later = _split(on_all_cores(silver(spark, data_dir)), cutoff)
     baseline = F.exp(F.avg(F.log("claim_amount"))).alias("baseline_amount")
     # One entry for each of the six claim types.
     baselines = earlier.groupBy("claim_type").agg(baseline)

@@ -141,7 +141,7 @@ def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: lake.bronze.overwrite_partitions(bronze(spark, data_dir).withColumns(arrival)),
         lambda: lake.silver.overwrite_partitions(silver(spark, data_dir)),
     )
-    run_all(message_feed(data_dir), lake, IngestSettings(events_per_batch=None))
+    run_all(message_feed(spark, data_dir), lake, IngestSettings(events_per_batch=None))
     daily = aggregate.gold_table(lake, DAILY).read()
     return daily.select(
         *DAILY.keys, "claim_count", "unique_members", "total_claim_amount", "denied_count"

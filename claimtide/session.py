@@ -1,7 +1,9 @@
 """Session settings, and shared storage for intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,28 +12,37 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULTS = {
-    # A small result that spans many table partitions is written by all cores, not by one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
 
 
 def start_session(name: str, settings: Mapping[str, Any]) -> SparkSession:
     """A session for this package's jobs. `settings` come on top of those of `spark-submit`."""
-    # Recording a call site for every column expression doubles the time spent building plans.
+    # Recording a call site for every column expression slows down the building of plans.
     chosen = {"spark.python.sql.dataFrameDebugging.enabled": False, **settings}
-    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    apply_defaults(spark)
-    return spark
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Adopt those of `DEFAULTS` that the session has not chosen. None of them alters a result."""
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use those tuning `settings` that the session has not chosen, for the length of a block.
+
+    Blocks may overlap in several threads; the last one to end puts a setting back.
+    """
+    with _borrowers_lock:
+        keys = [k for k in settings if _borrowers[spark, k] or spark.conf.get(k, None) is None]
+        for key in keys:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for key in keys:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

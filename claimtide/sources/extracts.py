@@ -4,13 +4,14 @@ The `queries` module of each package runs its jobs and reports on an extract, wh
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtide import claims
 from claimtide.lake import Lake
-from claimtide.session import apply_defaults, work_folder
+from claimtide.session import work_folder
 from claimtide.sources.feeds import FolderFeed
 
 _FILES_PER_REPLAY = 24
@@ -19,7 +20,6 @@ _MAX_EVENTS_PER_FILE = 500_000
 
 def as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns its files have."""
-    apply_defaults(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -50,9 +50,16 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def message_feed(data_dir: str) -> FolderFeed:
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A table prepared for costly work per row, such as parsing. Large tables stay as they are."""
+    tasks = _tasks_for(scan)
+    return scan.repartition(tasks) if tasks else scan
+
+
+def message_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
     """The raw messages as a stream, read in place."""
-    return _in_place(data_dir, "claim_messages", claims.MESSAGE_SCHEMA)
+    feed = _in_place(data_dir, "claim_messages", claims.MESSAGE_SCHEMA)
+    return replace(feed, tasks=_tasks_for(messages(spark, data_dir)))
 
 
 def bronze_feed(data_dir: str) -> FolderFeed:
@@ -68,10 +75,15 @@ def feed_for(events: DataFrame) -> FolderFeed:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    apply_defaults(spark)
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def _tasks_for(scan: DataFrame) -> int | None:
+    """The number of cores, for a scan that is worth a shuffle yet may be a single row group."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if 1 < scan.rdd.getNumPartitions() <= cores else None
+
+
 def _in_place(data_dir: str, table: str, schema: StructType) -> FolderFeed:
     # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
     return FolderFeed(f"{data_dir}/{{{table}.parquet}}", schema)

@@ -30,7 +30,7 @@ class FolderFeed:
     """Files that appear under `path`, each with at most `events_per_file` events.
 
     Spark admits whole files to a batch, so that promise is what turns a limit on events into one
-    on files.
+    on files. Where files are too few to keep the cores busy, `tasks` deals each batch out anew.
     """
 
     path: str
@@ -38,6 +38,7 @@ class FolderFeed:
     events_per_file: int = 10_000
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    tasks: int | None = None
 
     def open(
         self, spark: SparkSession, events_per_batch: int | None, from_latest: bool = False
@@ -48,7 +49,8 @@ class FolderFeed:
             if events_per_batch < self.events_per_file:
                 raise ValueError("events_per_batch must be at least the feed's events_per_file")
             reader = reader.option("maxFilesPerTrigger", events_per_batch // self.events_per_file)
-        return reader.load(self.path)
+        stream = reader.load(self.path)
+        return stream.repartition(self.tasks) if self.tasks else stream
 
     def publish(self, events: DataFrame) -> None:
         """Add events to the feed, for example to backfill a consumer from a stored table."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from claimtide.session import apply_defaults
+from claimtide.session import preferring
 from claimtide.sources import files
 
 # The values of the partition columns as folder names spell them, such as ("2024-07-01 00:00:00",
@@ -24,6 +24,10 @@ _NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Even a small result is written by many tasks if it spans many partitions.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Unlike INT96, this encoding has statistics, so filters on time skip row groups.
+_TIME_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
-        return self._write(self._clustered(rows), "append", F.count("*"))
+        return self._write_clustered(rows, "append", F.count("*"))
 
     def append_new(
         self, rows: DataFrame, identity: Sequence[str], among: Column | None = None
@@ -112,30 +116,31 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame) -> set[Partition]:
         """Replace the partitions that `rows` has, keep all others, and return those written."""
         written = collect_partitions(F.struct(*self.partition_by))
-        return set(map(tuple, self._write(self._clustered(rows), "overwrite", written)))
+        return set(map(tuple, self._write_clustered(rows, "overwrite", written)))
 
     def overwrite_one_partition(self, rows: DataFrame) -> int:
         """Like `overwrite_partitions` for rows of a single partition, which need no shuffle.
 
         Returns their number. A stream that gives each batch its own partition can redo a batch.
         """
-        return self._write(rows.select(*self.schema.names), "overwrite", F.count("*"))
+        return self._write(rows, "overwrite", F.count("*"))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Make `rows` the whole content of the table, or of some equally deep `partitions`.
 
         Unlike `overwrite_partitions`, this also empties those partitions that get no rows.
         """
-        depth = max(map(len, partitions or ()), default=1)
-        before = self._stored_partitions(partitions)
+        existed = self.exists()
         written = self.overwrite_partitions(rows)
-        in_use = {partition[:n] for partition in written for n in range(len(partition))}
-
-        def widest_unused(stale: Partition) -> Partition:
-            return next(stale[:n] for n in range(depth, len(stale) + 1) if stale[:n] not in in_use)
-
-        for partition in set(map(widest_unused, before - written)):
-            self._empty_partition(partition)
+        unsettled = {()} if partitions is None else set(map(tuple, partitions)) - written
+        if not existed or not unsettled:
+            return
+        stored = self._stored_partitions(None if partitions is None else {p[:1] for p in unsettled})
+        stale = {p for p in stored - written if unsettled.intersection(_prefixes(p))}
+        in_use = {(), *(prefix for partition in stored - stale for prefix in _prefixes(partition))}
+        # The widest folder that has nothing else in it goes in one step.
+        for widest in {next(f for f in _prefixes(p) if f not in in_use) for p in stale}:
+            self._empty_partition(widest)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).options(**_FOLDER_TIMES)
@@ -152,25 +157,29 @@ class Table:
         distinct = stored.select(*self.partition_by).distinct()
         return {tuple(row[0]) for row in distinct.select(_as_partition(F.struct("*"))).collect()}
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _write_clustered(self, rows: DataFrame, mode: str, measure: Column) -> Any:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        together = self.partition_by or ("_whole_table",)
+        clustered = rows.withColumn("_whole_table", F.lit(0)).hint("rebalance", *together)
+        with preferring(rows.sparkSession, _MANY_WRITERS if self.partition_by else {}):
+            return self._write(clustered, mode, measure)
 
     def _write(self, rows: DataFrame, mode: str, measure: Column) -> Any:
         """Write `rows` and return an aggregate of them that is taken on the way."""
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to overwrite")
-        apply_defaults(rows.sparkSession)
         observation = Observation()
-        (
-            rows.observe(observation, measure.alias("measure"))
+        writer = (
+            rows.select(*self.schema.names)
+            .observe(observation, measure.alias("measure"))
             .write.format(self.format)
             .options(**_FOLDER_TIMES, **_NO_SIDE_FILES, partitionOverwriteMode="dynamic")
             # Under the default id, an append would also commit what a killed run left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*self.partition_by)
-            .save(self.path, mode=mode)
         )
+        with preferring(rows.sparkSession, _TIME_ENCODING):
+            writer.save(self.path, mode=mode)
         return observation.get["measure"]
 
     def _empty_partition(self, partition: Partition) -> None:
@@ -198,3 +207,8 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _as_partition(values: Column) -> Column:
     return F.map_values(F.from_json(F.to_json(values, _FOLDER_TIMES), "map<string, string>"))
+
+
+def _prefixes(partition: Partition) -> list[Partition]:
+    """The partition's enclosing folders from the whole table down, and the partition itself."""
+    return [partition[:depth] for depth in range(len(partition) + 1)]

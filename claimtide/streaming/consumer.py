@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from claimtide.lake import Lake
-from claimtide.session import apply_defaults
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +72,6 @@ def consume(
         finally:
             query.stop()
 
-    apply_defaults(lake.spark)
     for wait in settings.restart_waits:
         try:
             return attempt()

@@ -65,7 +65,7 @@ def stream_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each dead letter failed, whether its claim arrived later, and its likely member."""
-    return triage(extracts.messages(spark, data_dir), extracts.bronze(spark, data_dir))
+    return triage(_messages(spark, data_dir), extracts.bronze(spark, data_dir))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_intake_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and dead-letter rate per hour."""
     monitor = IntakeMonitor(Lake.fresh(spark))
-    monitor.run(extracts.message_feed(data_dir), BACKFILL)
+    monitor.run(extracts.message_feed(spark, data_dir), BACKFILL)
     return monitor.read()
 
 
@@ -135,20 +135,20 @@ def stream_overdue_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's typed claim fields; all null where its body is no JSON object."""
-    messages = extracts.messages(spark, data_dir)
+    messages = _messages(spark, data_dir)
     decoded = decode_json(messages, F.col("body").cast("string"), EVENT_SCHEMA)
     return decoded.select("message_id", *EVENT_FIELDS, "enqueued_at")
 
 
 def bronze_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that ingest would accept, computed without writing anything."""
-    accepted = route(extracts.messages(spark, data_dir)).where(is_accepted())
+    accepted = route(_messages(spark, data_dir)).where(is_accepted())
     return accepted.select(*EVENT_FIELDS, "enqueued_at", F.lit(SOURCE).alias("_source"))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that ingest would reject, computed without writing anything."""
-    rejected = route(extracts.messages(spark, data_dir)).where(~is_accepted())
+    rejected = route(_messages(spark, data_dir)).where(~is_accepted())
     return rejected.select("raw_body", "enqueued_at", "_failure_reason")
 
 
@@ -156,14 +156,18 @@ def audit_columns(
     spark: SparkSession, data_dir: str, ingested_at: datetime = datetime(2025, 5, 15)
 ) -> DataFrame:
     """The stamps that accepted messages would get if they were ingested at a given time."""
-    accepted = route(extracts.messages(spark, data_dir)).where(is_accepted())
+    accepted = route(_messages(spark, data_dir)).where(is_accepted())
     stamped = stamp_arrival(accepted, instant(ingested_at), SOURCE)
     return stamped.select("message_id", "enqueued_at", "_ingested_at", "ingest_date", "_source")
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.on_all_cores(extracts.messages(spark, data_dir))
+
+
 def _ingested(spark: SparkSession, data_dir: str, strict: bool = False) -> Lake:
     lake = Lake.fresh(spark)
-    run_ingest(extracts.message_feed(data_dir), lake, replace(BACKFILL, strict=strict))
+    run_ingest(extracts.message_feed(spark, data_dir), lake, replace(BACKFILL, strict=strict))
     return lake
 
 

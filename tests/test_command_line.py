@@ -9,7 +9,7 @@ from claimtide.cli import main
 from claimtide.plans.aggregate import control_totals
 from claimtide.profiles import Profile
 from claimtide.quality.history import daily_report
-from claimtide.session import DEFAULTS, apply_defaults, shared_folder, work_folder
+from claimtide.session import preferring, shared_folder, work_folder
 from claimtide.streaming.current_claims import DistinctEvents
 from tests.builders import body, messages
 from tests.comparison import rows_of
@@ -65,11 +65,14 @@ def test_queries_can_be_listed_and_run(spark, small_extract, tmp_path, capsys):
     assert rows_of(verdicts, "layer") == [("bronze",), ("silver",)]
 
 
-def test_defaults_do_not_override_the_sessions_own_choice(spark, set_option):
-    key = "spark.sql.parquet.outputTimestampType"
-    set_option(key, "INT96")
-    apply_defaults(spark)
-    assert spark.conf.get(key) == "INT96" != DEFAULTS[key]
+def test_tuning_is_temporary_and_yields_to_the_sessions_own_choice(spark, set_option):
+    tuning = {"example.chosen": "preferred", "example.free": "preferred"}
+    set_option("example.chosen", "own")
+    with preferring(spark, tuning):
+        with preferring(spark, tuning):
+            pass
+        assert [spark.conf.get(key) for key in tuning] == ["own", "preferred"]
+    assert [spark.conf.get(key, None) for key in tuning] == ["own", None]
 
 
 def test_work_goes_to_the_folder_that_the_session_names():

@@ -46,6 +46,13 @@ def test_batches_are_bounded(spark, lake, tmp_path):
         run_ingest(feed, lake, replace(ONCE, events_per_batch=1))
 
 
+def test_a_single_file_can_be_decoded_by_several_tasks(spark, lake, tmp_path):
+    feed = replace(feed_of(tmp_path, messages(spark, *[body()] * 9)), tasks=3)
+    run_ingest(feed, lake, ONCE)
+    assert sinks(lake) == [(number, "bronze") for number in range(9)]
+    assert len(lake.bronze.read().inputFiles()) == 3
+
+
 def test_a_batch_that_was_written_but_not_recorded_is_redone_exactly(spark, lake, tmp_path):
     feed = feed_of(tmp_path, messages(spark, body(), "noise"))
     with pytest.raises(StreamingQueryException):

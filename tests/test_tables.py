@@ -79,6 +79,19 @@ def test_replacing_empties_only_the_named_partitions(stored, rows, set_option, s
     assert stored.read().count() == stored.read_as_stored().count() == 0
 
 
+@pytest.mark.parametrize("partition_by", [(), ("kind",)])
+def test_a_partition_gets_one_file_unless_it_is_large(spark, tmp_path, set_option, partition_by):
+    content = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "'x' AS kind")
+
+    def files_written(target_size: str) -> int:
+        set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", target_size)
+        Table(spark, str(tmp_path / target_size), content.schema, partition_by).append(content)
+        return len(list((tmp_path / target_size).rglob("part-*")))
+
+    assert files_written("64m") == 1
+    assert files_written("200k") >= 4
+
+
 def test_an_unpartitioned_table_is_never_overwritten(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="no partitions"):
         Table(spark, str(tmp_path), rows().schema).overwrite_one_partition(rows())
