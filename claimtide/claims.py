@@ -55,6 +55,9 @@ IDENTITY_FIELDS = ("claim_id", "member_id")
 REQUIRED_FIELDS = ("claim_id", "member_id", "payer_id", "claim_amount", "service_date", "status")
 MAX_AMOUNT = 10_000_000
 
+# Events recovered from dead letters have the `_source` "replay:<repair>".
+REPLAY = "replay"
+
 # Among a claim's events the last received counts, then the first enqueued. The raw values settle
 # any remaining tie, so the choice never depends on row order.
 EVENT_ORDER = VersionOrder(

@@ -5,11 +5,11 @@ that arrive in the same run, rather than letting an outdated one pass for the cl
 """
 
 import logging
-from dataclasses import astuple, dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, astuple, dataclass
+from datetime import UTC, date, datetime, timedelta
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import claims
@@ -34,13 +34,49 @@ class RefineReport:
         return RefineReport(*map(add, astuple(self), astuple(other)))
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """The last `_ingested_at` that was read from each of Bronze's two writers, in microseconds.
+
+    Each writer's rows appear in the order of their stamps, but one writer can overtake the other.
+    """
+
+    stream: int | None = None
+    replay: int | None = None
+
+    def is_ahead(self) -> Column:
+        """Whether an event comes after the bookmark."""
+
+        def after(micros: int | None) -> Column:
+            if micros is None:
+                return F.lit(True)
+            return F.col("_ingested_at") > F.timestamp_micros(F.lit(micros))
+
+        return (~_is_replayed() & after(self.stream)) | (_is_replayed() & after(self.replay))
+
+    def past(self, events: DataFrame) -> "Bookmark":
+        """The bookmark once `events` have been read too."""
+
+        def last(of_writer: Column, so_far: int | None) -> Column:
+            latest = F.max(F.when(of_writer, F.unix_micros("_ingested_at")))
+            return F.coalesce(latest, F.lit(so_far))
+
+        lasts = last(~_is_replayed(), self.stream), last(_is_replayed(), self.replay)
+        return Bookmark(*events.where(self.is_ahead()).agg(*lasts).first())
+
+    def first_open_day(self) -> date | None:
+        """The first ingest day that can have unread rows, allowing a day for a replay to finish."""
+        if self.stream is None:
+            return None
+        return datetime.fromtimestamp(self.stream // 1_000_000, UTC).date() - timedelta(days=1)
+
+
 def run_refine(lake: Lake, incremental: bool = False) -> RefineReport:
     """Refine the lake's Bronze table: all of it, or only what was ingested since the last run."""
     if not incremental:
         return refine(lake.bronze.read(), lake)
-    done = lake.journal("refine").latest().get("done_micros")
-    day = None if done is None else datetime.fromtimestamp(done // 1_000_000, UTC).date()
-    return refine_new_events(lake.bronze_since(day), lake)
+    done = Bookmark(**lake.journal("refine").latest().get("done", {}))
+    return refine_new_events(lake.bronze_since(done.first_open_day()), lake)
 
 
 def refine(events: DataFrame, lake: Lake, loaded_at: datetime | None = None) -> RefineReport:
@@ -65,27 +101,25 @@ def refine_new_events(
     still writing is picked up next time. A run notes its range before it starts. If it stops, the
     next run first repeats exactly that range, so a stop never changes which versions meet.
     """
-    journal, ingested = lake.journal("refine"), F.col("_ingested_at")
-    progress, report = journal.latest(), RefineReport()
-    done = progress.get("done_micros")
-
-    def refine_through(last: int) -> RefineReport:
-        due = _ingested_after(events, done).where(ingested <= F.timestamp_micros(F.lit(last)))
-        outcome = refine(due, lake, loaded_at)
-        journal.append(done_micros=last)
+    journal, report = lake.journal("refine"), RefineReport()
+    progress = journal.latest()
+    done = Bookmark(**progress.get("done", {}))
+
+    def refine_range(start: Bookmark, end: Bookmark) -> RefineReport:
+        outcome = refine(events.where(start.is_ahead() & ~end.is_ahead()), lake, loaded_at)
+        journal.append(done=asdict(end))
         return outcome
 
-    if "planned_micros" in progress:
-        report, done = refine_through(progress["planned_micros"]), progress["planned_micros"]
-    waiting = _ingested_after(events, done)
-    if before is not None:
-        waiting = waiting.where(ingested < instant(before))
-    (planned,) = waiting.agg(F.unix_micros(F.max(ingested))).first()
-    if planned is None:
+    if "planned" in progress:
+        unfinished = Bookmark(**progress["planned"])
+        report, done = refine_range(done, unfinished), unfinished
+    due = events if before is None else events.where(F.col("_ingested_at") < instant(before))
+    planned = done.past(due)
+    if planned == done:
         lake.silver.create()
         return report
-    journal.append(done_micros=done, planned_micros=planned)
-    return report + refine_through(planned)
+    journal.append(done=asdict(done), planned=asdict(planned))
+    return report + refine_range(done, planned)
 
 
 def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +146,5 @@ def store(valid: DataFrame, rejected: DataFrame, lake: Lake, order: VersionOrder
     return report
 
 
-def _ingested_after(events: DataFrame, micros: int | None) -> DataFrame:
-    if micros is None:
-        return events
-    return events.where(F.col("_ingested_at") > F.timestamp_micros(F.lit(micros)))
+def _is_replayed() -> Column:
+    return F.col("_source").startswith(f"{claims.REPLAY}:")

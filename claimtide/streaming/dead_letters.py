@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide import claims
+from claimtide.claims import REPLAY
 from claimtide.functions import json
 from claimtide.functions.calendar import load_time
 from claimtide.lake import Lake
@@ -25,7 +26,6 @@ from claimtide.streaming.ingest import (
 
 log = logging.getLogger(__name__)
 
-REPLAY = "replay"
 # Positions start again when a topic is recreated, so the time is part of a message's identity.
 _MESSAGE = ["message_id", "enqueued_at"]
 

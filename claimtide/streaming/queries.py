@@ -10,14 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.claims import EVENT_FIELDS, EVENT_SCHEMA
+from claimtide.claims import EVENT_FIELDS, EVENT_SCHEMA, REPLAY
 from claimtide.functions.calendar import instant
 from claimtide.lake import Lake
 from claimtide.operators.decode import MISTYPED_FIELDS, decode_json
 from claimtide.sources import extracts
 from claimtide.sources.feeds import FolderFeed
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
-from claimtide.streaming.dead_letters import REPLAY, run_replay, triage
+from claimtide.streaming.dead_letters import run_replay, triage
 from claimtide.streaming.ingest import (
     SOURCE,
     IngestSettings,

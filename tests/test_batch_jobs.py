@@ -79,6 +79,14 @@ def test_a_stopped_incremental_run_is_repeated_over_its_own_range(spark, lake, m
     assert rows_of(lake.silver.read(), "status") == [("submitted",)]
 
 
+@pytest.mark.parametrize(("quick", "slow"), [("replay:array", "feed"), ("feed", "replay:array")])
+def test_one_writer_of_bronze_does_not_make_refine_skip_the_other(spark, lake, quick, slow):
+    visible_first = event("C1", _ingested_at=at(2), _source=quick)
+    stamped_first = event("C2", _ingested_at=at(1), _source=slow)
+    refine_new_events(bronze(spark, visible_first), lake)
+    assert refine_new_events(bronze(spark, visible_first, stamped_first), lake).inserted == 1
+
+
 def test_gold_measures(spark):
     statuses = ["denied", "DENIED", "adjusted", "voided"]
     claims = silver(
