@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowers_lock = threading.Lock()
 
@@ -72,6 +74,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a compressed table whose columns can be read one by one.
+
+    The shuffles that made it are released at once, so that they do not add up over a long job.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    with preferring(spark, _SHUFFLE_CLEANUP):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed.
