@@ -5,7 +5,7 @@ parts of broken text, and reads "2025" as a timestamp. Claims must not be guesse
 expressions accept well-formed JSON only and convert a value only if it has the right JSON type.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+# What Spark makes of a fraction, of minus zero, and of arrays and objects that may hold such.
+_RESPELLED = r'(?m)^(?:-?\d+\.\d+(?:E-?\d+)?$|0$|"?-?Infinity|[\[{])'
+_ISO_BASIC = r"\A(\d{4})(\d\d)(\d\d)(?=T|\z)"
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d"
 _ISO_MINUTE = _ISO_DATE + r"[T ]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
@@ -31,7 +35,7 @@ def parse(text: Column, data_type: T.DataType) -> Column:
     def value(framed: Column) -> Column:
         # A parse error can also be a value that does not fit its type; only then look again.
         intact = framed["unreadable"].isNull() | is_well_formed(text)
-        return F.when(_is_single(framed) & intact, F.get(framed["values"], 0))
+        return F.when(_is_single(text, framed) & intact, F.get(framed["values"], 0))
 
     return _evaluate_once(_parse_framed(text, data_type), value)
 
@@ -40,10 +44,25 @@ def is_well_formed(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any type."""
     return _evaluate_once(
         _parse_framed(text, T.StringType()),
-        lambda framed: _is_single(framed) & framed["unreadable"].isNull(),
+        lambda framed: _is_single(text, framed) & framed["unreadable"].isNull(),
     )
 
 
+def exact_texts(text: Column, parsed: Column, names: Sequence[str]) -> Column:
+    """Some text fields of an object that was `parsed` from `text`, with numbers spelled as sent.
+
+    Spark reads 250.00 into a text field as 250.0, which is another code. The result is null where
+    no field can have been changed like that, which spares nearly all objects a second reading.
+    """
+
+    def as_sent(marked: Column) -> Column:
+        return F.struct(*(_text_of(marked[f"s{name}"]).alias(name) for name in names))
+
+    schema = T.StructType([T.StructField(f"s{name}", T.StringType()) for name in names])
+    suspect = F.concat_ws("\n", *(parsed[name] for name in names)).rlike(_RESPELLED)
+    return F.when(suspect, _evaluate_once(F.from_json(_marked(text), schema), as_sent))
+
+
 def convert(value: Column, data_type: T.DataType) -> Column:
     """A variant as `data_type`, or null if its JSON type is wrong, as for a quoted number."""
     kind = F.schema_of_variant(value)
@@ -68,8 +87,6 @@ def members(text: Column) -> Column:
     A repeated key appears once, with its last value. Read the elements with `member_key`,
     `member_type` and `member_json`.
     """
-    # Read as text, 12 and "12" look alike, so every string is first marked with a leading "s".
-    marked = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_CONTENT}"', '"s$1"')
 
     def last_of_each_key(pairs: Column) -> Column:
         keys, entries = F.map_keys(pairs), F.map_entries(pairs)
@@ -80,7 +97,7 @@ def members(text: Column) -> Column:
             )
         )
 
-    pairs = parse(marked, T.MapType(T.StringType(), T.StringType()))
+    pairs = parse(_marked(text), T.MapType(T.StringType(), T.StringType()))
     return _evaluate_once(pairs, last_of_each_key)
 
 
@@ -107,7 +124,7 @@ def member_json(member: Column) -> Column:
     return (
         F.when(member.value.isNull(), "null")
         .when(member.value.startswith("s"), quote(F.substr(member.value, F.lit(2))))
-        .otherwise(F.regexp_replace(member.value, f'"s{_STRING_CONTENT}"', '"$1"'))
+        .otherwise(_text_of(member.value))
     )
 
 
@@ -116,6 +133,23 @@ def quote(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def _marked(text: Column) -> Column:
+    """JSON with each string marked by a leading "s", and each number as a string with an "n".
+
+    Read as text, 12 and "12" would otherwise look alike, and 1.50 would lose its zero.
+    """
+    strings = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_CONTENT}"', '"s$1"')
+    next_number = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(strings, next_number, '$1"n$3"')
+
+
+def _text_of(marked: Column) -> Column:
+    """A value read from `_marked` JSON: a string's content, or any other value's JSON text."""
+    numbers = F.regexp_replace(marked, f'"n([^"]++)"|("s{_STRING_CONTENT}")', "$1$2")
+    nested = F.regexp_replace(numbers, f'"s{_STRING_CONTENT}"', '"$1"')
+    return F.when(marked.rlike(r"\A[sn]"), F.substr(marked, F.lit(2))).otherwise(nested)
+
+
 def _parse_framed(text: Column, data_type: T.DataType) -> Column:
     """Parse `text` inside a frame whose end is only reached if nothing trails the value."""
     frame = (
@@ -128,14 +162,31 @@ def _parse_framed(text: Column, data_type: T.DataType) -> Column:
     return F.from_json(framed, frame, _STRICT)
 
 
-def _is_single(framed: Column) -> Column:
-    return F.coalesce(framed["closed"] & (F.size(framed["values"]) == 1), F.lit(False))
+def _is_single(text: Column, framed: Column) -> Column:
+    """Text with a bracket could close the array itself, so it must fit into an object as well.
+
+    Only a single value fits both: anything more needs a key in the one, and none in the other.
+    """
+    in_object = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    second = F.from_json(in_object, "value string, closed boolean, unreadable string", _STRICT)
+    fits_object = _evaluate_once(second, lambda read: read["closed"] & read["unreadable"].isNull())
+    fits_array = framed["closed"] & (F.size(framed["values"]) == 1)
+    return F.coalesce(fits_array & (~text.contains("]") | fits_object), F.lit(False))
 
 
 def _timestamp(value: Column) -> Column:
     """An ISO-8601 time or date, in UTC unless it names a zone, or whole epoch seconds."""
     text, seconds = value.cast("string"), convert(value, T.LongType())
-    zoned = (
+    dashed = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3")
+    extended = F.regexp_replace(dashed, r"(?<=T\d\d|T\d{4})(?=\d\d)", ":")
+    is_basic = text.rlike(_ISO_BASIC) & (F.schema_of_variant(value) == "STRING")
+    zoned = F.coalesce(_with_zone(text), F.when(is_basic, _with_zone(extended)))
+    from_epoch = F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
+    return F.coalesce(zoned.try_cast(T.TimestampType()), from_epoch)
+
+
+def _with_zone(text: Column) -> Column:
+    return (
         F.when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}{_ISO_ZONE}\z"), text)
         .when(text.rlike(rf"{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}\z"), F.concat(text, F.lit("Z")))
@@ -143,8 +194,6 @@ def _timestamp(value: Column) -> Column:
         # Spark reads a zone only after seconds.
         .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_ZONE}\z"), F.overlay(text, F.lit(":00"), 17, 0))
     )
-    from_epoch = F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
-    return F.coalesce(zoned.try_cast(T.TimestampType()), from_epoch)
 
 
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

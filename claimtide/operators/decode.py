@@ -20,11 +20,12 @@ def decode_json(rows: DataFrame, text: Column, schema: T.StructType) -> DataFram
     as_sent = T.StructType(
         [T.StructField(f.name, T.VariantType() if f in typed else f.dataType) for f in schema]
     )
-    sent = F.col("_sent")
+    sent, exact = F.col("_sent"), F.col("_exact")
+    texts = [field.name for field in schema if field not in typed]
     fields = [
         json.convert(sent[f.name], f.dataType).alias(f.name)
         if f in typed
-        else sent[f.name].alias(f.name)
+        else F.coalesce(exact[f.name], sent[f.name]).alias(f.name)
         for f in schema
     ]
     none = F.array().cast("array<string>")
@@ -38,7 +39,8 @@ def decode_json(rows: DataFrame, text: Column, schema: T.StructType) -> DataFram
     # Filters do not move below a generator, so callers can filter without parsing a second time.
     return (
         rows.select("*", F.explode(F.array(json.parse(text, as_sent))).alias("_sent"))
+        .select("*", F.explode(F.array(json.exact_texts(text, sent, texts))).alias("_exact"))
         .select("*", *fields)
         .withColumn(MISTYPED_FIELDS, F.concat(none, *mistyped))
-        .drop("_sent")
+        .drop("_sent", "_exact")
     )

@@ -16,6 +16,8 @@ from tests.builders import bronze, messages
 from tests.comparison import rows_of
 
 IDS = '"claim_id":"C1","member_id":"M1"'
+# Bodies that would be well-formed inside some array or object that they close themselves.
+ESCAPES = [f'{{{IDS}}}],"x":[1', f'{{{IDS}}}],"closed":true}} junk', f'1],"values":[{{{IDS}}}']
 
 
 def decoded(spark, bodies: list, *columns: str) -> list[tuple]:
@@ -65,6 +67,26 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
     assert [body for body, ids in zip(bodies, found, strict=True) if ids != python_ids(body)] == []
 
 
+def test_no_body_can_pass_by_closing_what_surrounds_it(spark):
+    dice, parts = random.Random(2), [*'[]{},,:1', '"values":', '"value":', '"closed":true', '"x"']
+    parts += [f"{{{IDS}}}", '],"closed":true}', '],"values":[', '],"x":[', ',"closed":true}']
+    bodies = ESCAPES + [
+        "".join(dice.choices(parts, k=dice.randrange(3)) + [f"{{{IDS}}}"] + dice.choices(parts, k=n))
+        for n in [0, 1, 2, 3] * 600
+    ]
+    found = [claim is not None for (claim,) in decoded(spark, bodies, "claim_id")]
+    assert found == [python_ids(body.encode())[0] for body in bodies]
+
+
+def test_numbers_in_text_fields_stay_as_they_were_sent(spark):
+    texts = ["250.00", "1e3", "9000000001.0", "12345678901234567890.5", "-0", "1E+999", "0.10"]
+    texts += ['[1.50,"n2.0","s\\"n1\\"",{"1":-2e0},null]']
+    assert field_values(spark, "diagnosis_codes", texts) == texts
+    assert field_values(spark, "status", ['"250.00"', '"[n"', '"0"']) == ["250.00", "[n", "0"]
+    letters = route(messages(spark, '{"a":{"claim_id":1.10,"member_id":"M1"}}'))
+    assert rows_of(recover(letters), "claim_id") == [("1.10",)]
+
+
 def test_a_repeated_key_counts_with_its_last_value(spark):
     body = f'{{"claim_id":"first","claim_amount":5,{IDS},"claim_amount":"oops"}}'
     assert decoded(spark, [body], "claim_id", "claim_amount") == [("C1", None)]
@@ -92,6 +114,10 @@ def test_times_are_iso_or_epoch_seconds(spark):
         '"2025-01-31T23:30+01"': datetime(2025, 1, 31, 22, 30),
         '"2025-01-31T23:30"': datetime(2025, 1, 31, 23, 30),
         '"2024-02-29"': datetime(2024, 2, 29),
+        '"20250501T100000Z"': datetime(2025, 5, 1, 10),
+        '"20250501T1000-0130"': datetime(2025, 5, 1, 11, 30),
+        '"20250501"': datetime(2025, 5, 1),
+        "20250501": datetime(1970, 8, 23, 9, 8, 21),
         "86400": datetime(1970, 1, 2),
         "-1": datetime(1969, 12, 31, 23, 59, 59),
     }
@@ -145,6 +171,7 @@ def test_triage_gives_the_first_cause_that_applies(spark):
         "": "empty",
         " ": "malformed",
         "{} {}": "malformed",
+        **dict.fromkeys(ESCAPES, "malformed"),
         b'"\xff"': "malformed",
         "null": "not_object",
         '"{}"': "not_object",
