@@ -24,8 +24,8 @@ def claim_anomaly_scores(silver: DataFrame, queue_above: float = 8.0) -> DataFra
 
     The parts of the score are:
 
-    - `amount_score`: billed above other claims for the same procedures;
-    - `codes_score`: far more codes than usual, or a diagnosis that is rare for the procedure;
+    - `amount_score`: billed above other claims for each of its procedures;
+    - `codes_score`: far more codes than usual, or any diagnosis that is rare for any procedure;
     - `provider_score`: a type of claim that the provider hardly ever bills;
     - `member_score`: far more claims on one day than the member usually has.
     """
@@ -37,29 +37,26 @@ def claim_anomaly_scores(silver: DataFrame, queue_above: float = 8.0) -> DataFra
             "provider_npi",
             "claim_type",
             "service_date_dt",
-            F.coalesce(F.get("diagnoses", 0), F.lit("")).alias("diagnosis"),
-            F.coalesce(F.get("procedures", 0), F.lit("")).alias("procedure"),
+            _or_blank("diagnoses"),
+            _or_blank("procedures"),
             _size("procedures").alias("procedure_count"),
             F.log1p(_size("diagnoses") + _size("procedures")).alias("log_codes"),
             F.log("claim_amount").alias("log_amount"),
         )
     )
-    service = ["claim_type", "procedure", "procedure_count"]
     visit = ["member_id", "service_date_dt"]
     lookups = (
-        (service, _service_peers(claims, service)),
-        (["procedure", "diagnosis"], _rarity(claims, "procedure", "diagnosis")),
         (["provider_npi", "claim_type"], _rarity(claims, "provider_npi", "claim_type")),
         (visit, _bursts(claims, visit)),
     )
     compared = claims
     for keys, lookup in lookups:
         compared = lookup_join(compared, lookup, keys, hot=find_hot_keys(claims, keys))
+    compared = compared.join(_code_scores(claims), "claim_id")
 
     parts = {
-        "amount_score": _price_surprise(),
-        "codes_score": F.col("rare_diagnosis")
-        + _surprise_above(F.col("log_codes"), F.col("usual_codes"), F.col("codes_variance")),
+        "amount_score": F.col("amount_score"),
+        "codes_score": F.col("rare_diagnosis") + F.col("many_codes"),
         "provider_score": F.zeroifnull("rare_claim_type"),
         "member_score": F.col("burst"),
     }
@@ -76,25 +73,45 @@ def claim_anomaly_scores(silver: DataFrame, queue_above: float = 8.0) -> DataFra
     )
 
 
+def _code_scores(claims: DataFrame) -> DataFrame:
+    """What each claim's codes say about it, whatever their order."""
+    service, pair = ["claim_type", "procedure", "procedure_count"], ["procedure", "diagnosis"]
+    services = claims.withColumn("procedure", F.explode("procedures"))
+    pairs = services.select("claim_id", "procedure", F.explode("diagnoses").alias("diagnosis"))
+    many = _surprise_above(F.col("log_codes"), F.col("usual_codes"), F.col("codes_variance"))
+    priced = lookup_join(services, _service_peers(claims, services, service), service)
+    rare = lookup_join(pairs, _rarity(pairs, *pair), pair)
+    rarest = rare.groupBy("claim_id").agg(F.max("rare_diagnosis").alias("rare_diagnosis"))
+    return (
+        priced.groupBy("claim_id")
+        .agg(F.min(_price_surprise()).alias("amount_score"), F.max(many).alias("many_codes"))
+        .join(rarest, "claim_id")
+    )
+
+
+def _or_blank(codes: str) -> Column:
+    return F.when(_size(codes) > 0, F.col(codes)).otherwise(F.lit([""])).alias(codes)
+
+
 def _size(codes: str) -> Column:
     return F.zeroifnull(F.array_size(codes))
 
 
-def _service_peers(claims: DataFrame, service: list[str]) -> DataFrame:
+def _service_peers(claims: DataFrame, services: DataFrame, service: list[str]) -> DataFrame:
     """Sums of each service's log amounts, beside the means of its whole claim type."""
-    amount, codes = F.col("log_amount"), F.col("log_codes")
-    sums = {"amounts": amount, "squares": amount**2, "codes": codes, "code_squares": codes**2}
-    services = claims.groupBy(*service).agg(
-        F.count("*").alias("peers"), *(F.sum(value).alias(name) for name, value in sums.items())
+    amount = F.col("log_amount")
+    sums = services.groupBy(*service).agg(
+        F.count("*").alias("peers"),
+        F.sum(amount).alias("amounts"),
+        F.sum(amount**2).alias("squares"),
     )
-    mean = {name: F.sum(name) / F.sum("peers") for name in sums}
-    types = services.groupBy("claim_type").agg(
-        mean["amounts"].alias("type_amount"),
-        mean["squares"].alias("type_square"),
-        mean["codes"].alias("usual_codes"),
-        (mean["code_squares"] - mean["codes"] ** 2).alias("codes_variance"),
+    types = claims.groupBy("claim_type").agg(
+        F.avg(amount).alias("type_amount"),
+        F.avg(amount**2).alias("type_square"),
+        F.avg("log_codes").alias("usual_codes"),
+        F.var_pop("log_codes").alias("codes_variance"),
     )
-    return services.join(types, "claim_type")
+    return sums.join(types, "claim_type")
 
 
 def _price_surprise() -> Column:

@@ -1,9 +1,9 @@
 """Linear models of a claim's chance of denial and of its usual price.
 
-A claim is described by terms such as "payer_id=731" or "procedure=99213", each with a coefficient.
-A ridge penalty that does not grow with the data pulls those with few claims towards zero, and
-unseen ones count as zero. Training sums gradients over partitions and scoring is a projection, so
-claims are never shuffled and skew does not matter.
+A claim is described by terms such as "payer_id=731" or "procedure=99213", each hashed to a
+coefficient. A ridge penalty that does not grow with the data pulls those with few claims towards
+zero. Training sums gradients over partitions and scoring is a projection, so claims are never
+shuffled and skew does not matter.
 
 To score later with the same model, save its `stages` and load them as any other `PipelineModel`.
 """
@@ -14,12 +14,7 @@ from typing import Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    SQLTransformer,
-)
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer
 from pyspark.ml.linalg import Vector, Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,8 +26,9 @@ from claimtide.session import cached
 
 log = logging.getLogger(__name__)
 
-# The most frequent terms get a coefficient, which bounds the size of a model.
-MAX_TERMS = 1 << 20
+# Few terms share a coefficient while there are this many for each. Beyond the most that a model
+# can hold, more of them share one, but none is left out.
+_SLOTS_PER_TERM, _MAX_SLOTS = 32, 1 << 22
 # Ridge penalties, as the noise variance over the variance expected of a coefficient.
 _DENIAL_PENALTY, _PRICE_PENALTY = 8.0, 2.0
 # A claim's procedures divide this many terms among them, which works out evenly for up to three.
@@ -115,15 +111,16 @@ def _fit_terms(examples: DataFrame, regression: Estimator, penalty: float) -> Pi
         count = examples.count()
         if not count:
             log.warning("There are no claims to train on, so all claims will get the same score")
-            no_terms = CountVectorizerModel.from_vocabulary([""], **columns)
-            return _stages(no_terms, Vectors.dense([0.0]), 0.0)
-        vocabulary = CountVectorizer(vocabSize=MAX_TERMS, **columns).fit(examples)
+            return _stages(HashingTF(numFeatures=1, **columns), Vectors.dense([0.0]), 0.0)
+        terms = examples.select(F.explode("terms").alias("term"))
+        (distinct,) = terms.agg(F.approx_count_distinct("term")).first()
+        vocabulary = HashingTF(numFeatures=min(distinct * _SLOTS_PER_TERM, _MAX_SLOTS), **columns)
         regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
         fitted = regression.fit(vocabulary.transform(examples))
     return _stages(vocabulary, fitted.coefficients, fitted.intercept)
 
 
-def _stages(vocabulary: CountVectorizerModel, weights: Vector, intercept: float) -> PipelineModel:
+def _stages(vocabulary: HashingTF, weights: Vector, intercept: float) -> PipelineModel:
     parts = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="parts")
     with_intercept = f"SELECT *, double('{intercept!r}') AS intercept FROM __THIS__"
     return PipelineModel([vocabulary, parts, SQLTransformer(statement=with_intercept)])
@@ -147,7 +144,8 @@ def _party_terms() -> Column:
 
 
 def _count_term(codes: str) -> Column:
-    return _term(codes, F.least(F.size(codes), F.lit(6)))
+    """Small counts each have a term, and larger ones four for each doubling."""
+    return _term(codes, F.round(4 * F.log2(1 + F.size(codes))))
 
 
 def _term(kind: str, value: Column) -> Column:

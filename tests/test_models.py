@@ -142,3 +142,14 @@ def test_planted_anomalies_are_queued_for_the_right_reason(spark):
     assert {name: reason for name, _, queued, reason in rows if queued} == {
         row["claim_id"]: row["claim_id"].split()[0] for row in planted
     }
+
+
+def test_a_rare_code_counts_wherever_it_stands(spark):
+    def coded(name: str, diagnoses: str, procedures: str) -> dict:
+        return claim(name, member_id=name, diagnosis_codes=diagnoses, procedure_codes=procedures)
+
+    ordinary = [coded(f"C{n}", "D1|D2", "X1|X2") for n in range(4_000)]
+    planted = [coded("first", "D8|D1", "X1|X2"), coded("second", "D1|D9", "X2|X1")]
+    queued = claim_anomaly_scores(silver(spark, *ordinary, *planted)).where("queued")
+    first, second = rows_of(queued, "claim_id", "main_reason", "anomaly_score")
+    assert first[:2] == ("first", "codes") and second == ("second", *first[1:])
