@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -38,7 +38,7 @@ def daily_results(lake: Lake) -> Table:
 
 
 def record_results(results: DataFrame, lake: Lake, run_time: datetime | None = None) -> int:
-    """Store those results of a whole-layer check that are new, and return their number."""
+    """Store those results of a whole-layer check that have changed, and return their number."""
     return _record(results, layer_results(lake), run_time)
 
 
@@ -70,5 +70,10 @@ def daily_report(lake: Lake) -> DataFrame:
 
 
 def _record(results: DataFrame, table: Table, run_time: datetime | None) -> int:
+    """Append the results that differ from the latest stored one for their rule."""
     finding = [name for name in table.schema.names if name != "run_time"]
-    return table.append_new(results.withColumn("run_time", load_time(run_time)), finding)
+    rule = [name for name in ("layer", "ingest_date", "rule", "column_name") if name in finding]
+    recency = F.rank().over(Window.partitionBy(*rule).orderBy(F.desc("run_time")))
+    latest = table.read_or_empty().withColumn("recency", recency).where("recency = 1")
+    changed = results.select(*finding).subtract(latest.select(*finding))
+    return table.append(changed.withColumn("run_time", load_time(run_time)))

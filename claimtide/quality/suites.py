@@ -3,8 +3,9 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.claims import CLAIM_TYPES, MAX_AMOUNT, STATUSES
@@ -18,6 +19,7 @@ from claimtide.quality.expectations import (
     Unsupported,
     evaluate,
 )
+from claimtide.session import work_folder
 
 # What is expected of Bronze and Silver, with the share of values that must comply. Bronze is
 # checked as sent, before any cleansing.
@@ -41,8 +43,8 @@ SUITES = {"bronze": BRONZE_SUITE, "silver": SILVER_SUITE}
 # For setting single events aside: two events of a claim received at the same time are ambiguous.
 EVENT_SUITE = (*BRONZE_SUITE, Unique("version", made_of=("claim_id", "received_at")))
 
-# Rules become part of a query plan, so a table of them cannot be arbitrarily long.
-MAX_CONFIGURED_RULES = 10_000
+# Rules become part of a query plan, so a long table of them is evaluated in several passes.
+RULES_PER_PASS = 200
 
 
 def evaluate_configured(rules: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,13 +53,24 @@ def evaluate_configured(rules: DataFrame, layers: Mapping[str, DataFrame]) -> Da
     `rules` also has `rule_type`, `column_name` and the optional `min_value`, `max_value`,
     `value_set` and `mostly`. A rule that cannot be evaluated fails with null counts.
     """
-    configured = rules.take(MAX_CONFIGURED_RULES + 1)
-    if len(configured) > MAX_CONFIGURED_RULES:
-        raise ValueError(f"Evaluate at most {MAX_CONFIGURED_RULES} rules at a time")
+    spark, waiting = rules.sparkSession, rules.toLocalIterator()
+    configured = list(islice(waiting, RULES_PER_PASS))
+    if len(configured) < RULES_PER_PASS:
+        return _one_pass(spark, configured, layers)
+    folder = work_folder(spark, "rule-results")
+    while configured:
+        _one_pass(spark, configured, layers).write.parquet(folder, mode="append")
+        configured = list(islice(waiting, RULES_PER_PASS))
+    return spark.read.parquet(folder)
+
+
+def _one_pass(
+    spark: SparkSession, configured: list[Row], layers: Mapping[str, DataFrame]
+) -> DataFrame:
     suites = defaultdict(dict)
     for rule in configured:
         suites[rule.layer][rule.rule_id] = _expectation(rule)
-    no_table = rules.sparkSession.range(0).select()
+    no_table = spark.range(0).select()
 
     def results(table: DataFrame, suite: Mapping[int, Expectation]) -> DataFrame:
         rule_id = F.get(F.lit(list(suite)), "position").cast("long").alias("rule_id")

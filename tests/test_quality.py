@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from claimtide.plans.aggregate import write_gold
 from claimtide.plans.summaries import MEMBERS
-from claimtide.quality import history
+from claimtide.quality import history, suites
 from claimtide.quality.expectations import Between, Exists, InSet, NotNull, Unique, evaluate
 from claimtide.quality.gate import QualityError, check_layer, gate, run_suite
 from claimtide.quality.gold import compare, gate_gold
 from claimtide.quality.row_quarantine import set_aside
 from claimtide.quality.suites import BRONZE_SUITE, SILVER_SUITE
+from claimtide.sources import extracts
 from tests.builders import at, bronze, claim, event, silver, table
 from tests.comparison import rows_of
 
@@ -130,3 +131,20 @@ def test_the_gold_gate_reports_counts_only(spark, lake):
     with pytest.raises(QualityError, match="'differing_rows': 1") as error:
         gate_gold(lake)
     assert "private" not in str(error.value)
+
+
+def test_a_pass_after_a_failure_is_recorded_even_if_it_equals_an_earlier_one(spark, lake):
+    for hour, payer in enumerate(["P1", None, "P1", "P1"]):
+        results = run_suite(bronze(spark, event(payer_id=payer)), "bronze", [NotNull("payer_id")])
+        history.record_results(results, lake, at(hour))
+    stored = rows_of(history.layer_results(lake).read(), "run_time", "success")
+    assert stored == [(at(0), True), (at(1), False), (at(2), True)]
+
+
+def test_any_number_of_rules_is_evaluated_in_passes(spark, small_extract, monkeypatch):
+    rules = extracts.as_stored(spark, small_extract, "quality_rules")
+    layers = {"bronze": bronze(spark, event(), event(payer_id=None))}
+    at_once = rows_of(suites.evaluate_configured(rules, layers))
+    monkeypatch.setattr(suites, "RULES_PER_PASS", 10)
+    assert rows_of(suites.evaluate_configured(rules, layers)) == at_once
+    assert len(at_once) == rules.count() > 20
