@@ -39,6 +39,8 @@ def named_reports() -> dict[str, Callable[..., DataFrame]]:
 def run_report(name: str, lake: Lake) -> DataFrame:
     """A named report on the tables of a lake, with its default settings."""
     report = named_reports()[name]
+    if "silver" in _needs(report):
+        lake.silver_by_claim.settled()
     return report(**{table: getattr(lake, table).read() for table in _needs(report)})
 
 

@@ -71,13 +71,13 @@ EVENT_ORDER = VersionOrder(
 MERGE_ORDER = VersionOrder("received_at")
 
 
-def validation_rules() -> Rules:
+def validation_rules(max_amount: float = MAX_AMOUNT, allow_zero: bool = False) -> Rules:
     """What keeps a claim out of Silver. Spark sorts NaN above all numbers, so it is too large."""
     amount = F.col("claim_amount")
     return {
         **{f"null:{name}": F.col(name).isNull() for name in REQUIRED_FIELDS},
-        "invalid:claim_amount_not_positive": amount <= 0,
-        "suspect:claim_amount_exceeds_10M": amount > MAX_AMOUNT,
+        "invalid:claim_amount_not_positive": amount < 0 if allow_zero else amount <= 0,
+        f"suspect:claim_amount_exceeds_{max_amount / 1e6:g}M": amount > max_amount,
     }
 
 

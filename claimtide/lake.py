@@ -1,6 +1,6 @@
 """The stored tables through which the jobs hand claims to each other."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any, Self
 
@@ -10,14 +10,16 @@ from pyspark.sql.types import BinaryType, StructType
 from claimtide import claims
 from claimtide.claims import COUNT, DATE, TEXT, TEXT_LIST, TIME, schema_of
 from claimtide.session import work_folder
+from claimtide.sources import files
 from claimtide.sources.feeds import FolderFeed
 from claimtide.sources.files import Journal
 from claimtide.sources.merge import KeyedTable
 from claimtide.sources.tables import Table
 
 _ARRIVAL = schema_of(message_id=COUNT, ingest_date=DATE, ingest_batch=TEXT)
-# By day, so that scheduled runs skip old data; by batch, so that a redone batch replaces itself.
+# By day, so that scheduled runs skip old data; by batch, so that a redone batch finds itself.
 _BY_ARRIVAL = ("ingest_date", "ingest_batch")
+_BRONZE_FILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,9 @@ class Lake:
     `_quarantine`, and quality reports to the Gold path plus `_quality`. `extra_fields` are event
     fields beyond the standard eleven. One can be added at any time and is null in older rows; one
     that is no longer listed is lost from the Silver partitions that merges rewrite.
+
+    With `silver_buckets`, each month and type of Silver is split further by a hash of the claim id,
+    so that an amendment rewrites only one bucket. Choose whether to have any before the first load.
     """
 
     spark: SparkSession
@@ -41,6 +46,7 @@ class Lake:
     coverage_path: str | None = None
     extra_fields: StructType = field(default_factory=StructType)
     format: str = "parquet"
+    silver_buckets: int | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, **settings: Any) -> Self:
@@ -62,7 +68,8 @@ class Lake:
     def bronze(self) -> Table:
         """Every accepted event, as sent."""
         schema = schema_of(*claims.BRONZE_SCHEMA, *self.extra_fields, *_ARRIVAL)
-        return self.table(self.bronze_path, schema, _BY_ARRIVAL)
+        table = self.table(self.bronze_path, schema, _BY_ARRIVAL)
+        return replace(table, file_rows=_BRONZE_FILE_ROWS)
 
     def bronze_since(self, day: date | None) -> DataFrame:
         """Bronze from an ingest day on, at a cost that does not grow with the days before it."""
@@ -70,12 +77,18 @@ class Lake:
             return self.bronze.read()
         return self.bronze.read_leading(lambda stored: date.fromisoformat(stored) >= day)
 
+    def replays_between(self, first: date, before: date) -> DataFrame:
+        """The replayed events of some ingest days, without listing the stream's files."""
+        folders = files.matching(self.spark, self.bronze_path, f"*=*/ingest_batch={claims.REPLAY}")
+        days = {date.fromisoformat(f.split("/")[-2].split("=")[1]): f for f in folders}
+        return self.bronze.read_folders([days[day] for day in days if first <= day < before])
+
     @property
     def bronze_feed(self) -> FolderFeed:
-        """Bronze as a stream. A batch that ingest redoes swaps its files, so events can repeat."""
+        """Bronze as a stream. A file that goes missing before it is read fails the stream."""
         schema = schema_of(*claims.BRONZE_SCHEMA, *self.extra_fields)
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-        return FolderFeed(self.bronze_path, schema, format=self.format, options=options)
+        options = {"recursiveFileLookup": "true"}
+        return FolderFeed(self.bronze_path, schema, _BRONZE_FILE_ROWS, self.format, options)
 
     @property
     def dead_letters(self) -> Table:
@@ -95,7 +108,15 @@ class Lake:
     def silver(self) -> Table:
         """The current, valid version of each claim."""
         schema = schema_of(*claims.SILVER_SCHEMA, *self.extra_fields)
-        return self.table(self.silver_path, schema, ("claim_month", "claim_type"))
+        table = self.table(self.silver_path, schema, ("claim_month", "claim_type"))
+        if not self.silver_buckets:
+            return table
+        return replace(
+            table,
+            schema=schema_of(*schema, claim_bucket=COUNT),
+            partition_by=(*table.partition_by, "claim_bucket"),
+            derived=(("claim_bucket", f"pmod(xxhash64(claim_id), {self.silver_buckets:d})"),),
+        )
 
     @property
     def silver_by_claim(self) -> KeyedTable:
@@ -106,8 +127,8 @@ class Lake:
     def quarantine(self) -> Table:
         """Cleansed claim versions that failed validation, with their reasons."""
         path = self.quarantine_path or _beside(self.silver_path, "_quarantine")
-        schema = schema_of(*self.silver.schema, _raw_claim_type=TEXT, _failure_reasons=TEXT_LIST)
-        return self.table(path, schema)
+        claim = (*claims.SILVER_SCHEMA, *self.extra_fields)
+        return self.table(path, schema_of(*claim, _raw_claim_type=TEXT, _failure_reasons=TEXT_LIST))
 
     @property
     def coverage(self) -> Table:

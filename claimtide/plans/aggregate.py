@@ -4,9 +4,9 @@ Distinct counts and quantiles cannot be patched, so a partition is always recomp
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import lru_cache, partial, reduce
+from functools import cache, lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,50 +18,51 @@ from claimtide.functions.money import sum_dollars
 from claimtide.lake import Lake
 from claimtide.plans.summaries import SUMMARIES, Summary
 from claimtide.session import cached, side_by_side
-from claimtide.sources.tables import Table, empty
+from claimtide.sources.tables import Partition, Table, empty
 
 log = logging.getLogger(__name__)
 
 
-def run_aggregate(lake: Lake, incremental: bool = False, loaded_at: datetime | None = None) -> None:
-    """Rebuild Gold from the lake's Silver table, or only the months that merges have touched since.
-
-    Those include the months that amended claims left. The first run always builds everything, and
-    progress is noted only once all three tables are written, so a run that stopped is redone.
-    """
-    journal, silver = lake.journal("aggregate"), lake.silver_by_claim
-    version, built_from = silver.version(), journal.latest().get("silver_version")
-    months = None
-    if incremental and built_from is not None and built_from <= version:
-        months = {month for month, _ in silver.changed_since(built_from)}
-        log.info("%d month(s) of Gold need a refresh", len(months))
-        if not months:
-            return
-    write_gold(lake.silver.read(), lake, months, loaded_at)
-    journal.append(silver_version=version)
-
-
-def write_gold(
-    silver: DataFrame,
+def run_aggregate(
     lake: Lake,
-    months: Collection[str] | None = None,
+    incremental: bool = False,
     loaded_at: datetime | None = None,
+    summaries: Sequence[Summary] = SUMMARIES,
 ) -> None:
-    """Replace the three Gold tables, or only their `months`, spelled like "2024-07-01 00:00:00".
+    """Rebuild Gold tables from the lake's Silver table, or only the months that merges touched.
 
-    Partitions that no claim belongs to any more are emptied.
+    Those include the months that amended claims left. Each table notes its own progress once it is
+    written whole, so each can have its own schedule, and a refresh that stopped is redone. A
+    table's first run always builds all of it. Fails while a merge into Silver is unfinished.
     """
-    partitions, stamp = None, load_time(loaded_at)
-    if months is not None:
-        partitions = [(month,) for month in months]
-        silver = silver.where(lake.silver.within(partitions))
+    merges, stamp = lake.silver_by_claim, load_time(loaded_at)
+    version, silver = merges.version(), merges.settled()
+
+    @cache
+    def read(months: frozenset[Partition] | None) -> DataFrame:
+        return silver.read() if months is None else silver.read_partitions(months)
+
+    def refresh(summary: Summary, rows: DataFrame, months: frozenset[Partition] | None) -> None:
+        _write(summary, rows, lake, months, stamp)
+        lake.journal(f"aggregate/{summary.name}").append(silver_version=version)
+
+    refreshes = []
+    for summary in summaries:
+        built_from = lake.journal(f"aggregate/{summary.name}").latest().get("silver_version")
+        months = None
+        if incremental and built_from is not None and built_from <= version:
+            months = frozenset(partition[:1] for partition in merges.changed_since(built_from))
+            log.info("%d month(s) of %s need a refresh", len(months), summary.name)
+        if months is None or months:
+            refreshes.append(partial(refresh, summary, read(months), months))
+    if refreshes:
+        side_by_side(lake.spark, *refreshes)
 
-    def write(summary: Summary) -> None:
-        rows = summary.build(silver).withColumn("_gold_loaded_at", stamp)
-        gold_table(lake, summary).replace(rows, partitions)
-        log.info("Wrote %s", summary.name)
 
-    side_by_side(lake.spark, *(partial(write, summary) for summary in SUMMARIES))
+def write_gold(silver: DataFrame, lake: Lake, loaded_at: datetime | None = None) -> None:
+    """Replace the three Gold tables. Partitions that no claim belongs to any more are emptied."""
+    stamp = load_time(loaded_at)
+    side_by_side(lake.spark, *(partial(_write, s, silver, lake, None, stamp) for s in SUMMARIES))
 
 
 def refresh_partitions(
@@ -106,6 +107,18 @@ def control_totals(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, map(totals, SUMMARIES))
 
 
+def _write(
+    summary: Summary,
+    silver: DataFrame,
+    lake: Lake,
+    months: Collection[Partition] | None,
+    stamp: Column,
+) -> None:
+    rows = summary.build(silver).withColumn("_gold_loaded_at", stamp)
+    gold_table(lake, summary).replace(rows, months)
+    log.info("Wrote %s", summary.name)
+
+
 @lru_cache(maxsize=len(SUMMARIES))
 def _columns(spark: SparkSession, summary: Summary) -> StructType:
     return summary.build(empty(spark, SILVER_SCHEMA)).schema

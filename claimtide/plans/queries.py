@@ -6,18 +6,20 @@ Load times are left out of results, so that runs can be compared.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import claims
 from claimtide.functions.calendar import instant, utc_date
+from claimtide.functions.money import sum_dollars
 from claimtide.lake import Lake
 from claimtide.operators import rules, versions
 from claimtide.plans import aggregate
 from claimtide.plans.end_to_end import run_all
-from claimtide.plans.refine import refine, refine_new_events, screen
-from claimtide.plans.summaries import DAILY, MEMBERS, PROVIDERS
+from claimtide.plans.refine import refine, refine_new_events, release, screen
+from claimtide.plans.summaries import DAILY, MEMBERS, PROVIDERS, SUMMARIES, Summary
 from claimtide.session import side_by_side
 from claimtide.sources.extracts import bronze, lake_with_silver, message_feed, silver
 from claimtide.streaming.ingest import IngestSettings
@@ -57,6 +59,23 @@ def quarantine_append(
     )
 
 
+def quarantine_release(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: datetime = datetime(2025, 3, 1),
+    max_amount: float = 50_000_000,
+) -> DataFrame:
+    """Silver after two refine runs and a repeated release of amounts from 0 to `max_amount`."""
+    lake, events = lake_with_silver(spark, data_dir), bronze(spark, data_dir)
+    for seen in (events.where(F.col("_ingested_at") < instant(first_run_at)), events):
+        refine(seen, lake)
+    released_at = datetime.now(UTC)
+    for _ in range(2):
+        release(lake, max_amount, allow_zero=True, loaded_at=released_at)
+    released = F.col("_silver_loaded_at") == instant(released_at)
+    return lake.silver.read().withColumn("released", released).drop("_silver_loaded_at")
+
+
 def silver_incremental_runs(
     spark: SparkSession,
     data_dir: str,
@@ -128,6 +147,29 @@ def gold_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select(*MEMBERS.keys, "claim_count", "total_spend", refreshed)
 
 
+def gold_table_refresh(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 4, 30)
+) -> DataFrame:
+    """Totals of Gold tables that were refreshed on their own schedules around two refine runs."""
+    lake, stamps = lake_with_silver(spark, data_dir), []
+    aggregate.run_aggregate(lake)
+    for before, due in ((first_run_at, (DAILY, PROVIDERS)), (None, (DAILY, MEMBERS))):
+        refine_new_events(bronze(spark, data_dir), lake, before)
+        stamps.append(datetime.now(UTC))
+        aggregate.run_aggregate(lake, incremental=True, loaded_at=stamps[-1], summaries=due)
+
+    def totals(summary: Summary) -> DataFrame:
+        rows = aggregate.gold_table(lake, summary).read()
+        return rows.groupBy(rows._gold_table.alias("gold_table"), "claim_month", "payer_id").agg(
+            F.count("*").alias("row_count"),
+            F.sum(summary.count_column).alias("claim_count"),
+            sum_dollars(summary.amount_column).alias("total_amount"),
+            F.max(_run_number("_gold_loaded_at", stamps)).alias("refreshed_after_run"),
+        )
+
+    return reduce(DataFrame.union, map(totals, SUMMARIES))
+
+
 def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after all jobs have run on the extract's Bronze, Silver and messages."""
     lake = Lake.fresh(spark)

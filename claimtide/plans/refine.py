@@ -6,7 +6,7 @@ that arrive in the same run, rather than letting an outdated one pass for the cl
 
 import logging
 from dataclasses import asdict, astuple, dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from claimtide import claims
 from claimtide.functions.calendar import instant, load_time
 from claimtide.lake import Lake
-from claimtide.operators.rules import split_by_rules
-from claimtide.operators.versions import VersionOrder
+from claimtide.operators.rules import breaks_any, split_by_rules
+from claimtide.operators.versions import VersionOrder, first_per_group
 from claimtide.session import cached, side_by_side
 
 log = logging.getLogger(__name__)
@@ -64,11 +64,14 @@ class Bookmark:
         lasts = last(~_is_replayed(), self.stream), last(_is_replayed(), self.replay)
         return Bookmark(*events.where(self.is_ahead()).agg(*lasts).first())
 
-    def first_open_day(self) -> date | None:
-        """The first ingest day that can have unread rows, allowing a day for a replay to finish."""
-        if self.stream is None:
-            return None
-        return datetime.fromtimestamp(self.stream // 1_000_000, UTC).date() - timedelta(days=1)
+    def open_days(self, lake: Lake) -> DataFrame:
+        """The part of Bronze that can have unread rows: each writer's, from its own last day on."""
+        stream, replay = (
+            None if micros is None else datetime.fromtimestamp(micros // 1_000_000, UTC).date()
+            for micros in astuple(self)
+        )
+        earlier_replays = lake.replays_between(replay or date.min, stream or date.min)
+        return lake.bronze_since(stream).union(earlier_replays)
 
 
 def run_refine(lake: Lake, incremental: bool = False) -> RefineReport:
@@ -76,7 +79,7 @@ def run_refine(lake: Lake, incremental: bool = False) -> RefineReport:
     if not incremental:
         return refine(lake.bronze.read(), lake)
     done = Bookmark(**lake.journal("refine").latest().get("done", {}))
-    return refine_new_events(lake.bronze_since(done.first_open_day()), lake)
+    return refine_new_events(done.open_days(lake), lake)
 
 
 def refine(events: DataFrame, lake: Lake, loaded_at: datetime | None = None) -> RefineReport:
@@ -122,6 +125,24 @@ def refine_new_events(
     return report + refine_range(done, planned)
 
 
+def release(
+    lake: Lake, max_amount: float, allow_zero: bool = False, loaded_at: datetime | None = None
+) -> RefineReport:
+    """Merge each claim's best quarantined version that passes under other limits into Silver.
+
+    Like any version it must be newer than the stored one, so repeating a release changes nothing.
+    The quarantine keeps all its rows with their original reasons, for audit.
+    """
+    rules = claims.validation_rules(max_amount, allow_zero)
+    passing = lake.quarantine.read().where(~breaks_any(rules))
+    ties = (claims.CODE_LISTS.get(name, name) for name in claims.EVENT_ORDER.tie_breakers)
+    best = first_per_group(passing, ["claim_id"], VersionOrder("received_at", (*ties,)).best_first())
+    with cached(best.withColumn("_silver_loaded_at", load_time(loaded_at))) as versions:
+        merged = lake.silver_by_claim.upsert(versions, claims.MERGE_ORDER)
+    log.info("Released from quarantine: %s", merged)
+    return RefineReport(merged.inserted, merged.replaced)
+
+
 def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleanse events, and split them into valid ones and rejects with `_failure_reasons`.
 

@@ -72,7 +72,7 @@ def check_layer(
     lake: Lake, layer: str, threshold: float = DEFAULT_THRESHOLD, sample_rows: int | None = None
 ) -> Verdict:
     """Check the lake's "bronze" or "silver" table and record the result of each rule."""
-    rows = {"bronze": lake.bronze, "silver": lake.silver}[layer].read_as_stored()
+    rows = (lake.silver_by_claim.settled() if layer == "silver" else lake.bronze).read_as_stored()
     with cached(run_suite(rows, layer, SUITES[layer], sample_rows)) as results:
         (verdict,) = announce(summarize(results, threshold))
         record_results(results, lake, verdict.run_time)

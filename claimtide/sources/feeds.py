@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 # A Kafka position packs into one bigint: the partition above the 48 bits of the offset.
 _OFFSET_BITS = 48
+# By default Spark passes over a file that is a week older than the newest, such as a backfill.
+_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 class Feed(Protocol):
@@ -27,10 +29,11 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """Files that appear under `path`, each with at most `events_per_file` events.
+    """Files that appear under `path`, however old, each with about `events_per_file` events.
 
-    Spark admits whole files to a batch, so that promise is what turns a limit on events into one
-    on files. Where files are too few to keep the cores busy, `tasks` deals each batch out anew.
+    Spark admits whole files to a batch, so that number turns a limit on events into one on files;
+    `consume` slices a batch that is too large all the same. Where files are too few to keep the
+    cores busy, `tasks` deals each batch out anew.
     """
 
     path: str
@@ -44,11 +47,11 @@ class FolderFeed:
         self, spark: SparkSession, events_per_batch: int | None, from_latest: bool = False
     ) -> DataFrame:
         """See `Feed.open`. A folder has no position of its own, so it always offers its backlog."""
-        reader = spark.readStream.format(self.format).schema(self.schema).options(**self.options)
+        reader = spark.readStream.format(self.format).schema(self.schema)
+        reader = reader.options(**_ANY_AGE).options(**self.options)
         if events_per_batch is not None:
-            if events_per_batch < self.events_per_file:
-                raise ValueError("events_per_batch must be at least the feed's events_per_file")
-            reader = reader.option("maxFilesPerTrigger", events_per_batch // self.events_per_file)
+            files = max(1, events_per_batch // self.events_per_file)
+            reader = reader.option("maxFilesPerTrigger", files)
         stream = reader.load(self.path)
         return stream.repartition(self.tasks) if self.tasks else stream
 

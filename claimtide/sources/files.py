@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
@@ -20,6 +21,13 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that fit a glob pattern."""
+    escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    entries = _file_system(spark, folder).globStatus(_hadoop_path(spark, f"{escaped}/{pattern}"))
+    return [entry.getPath().toString() for entry in entries or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     _file_system(spark, path).mkdirs(_hadoop_path(spark, path))

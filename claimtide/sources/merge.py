@@ -1,11 +1,9 @@
 """Upserts into a partitioned table of plain files.
 
-Spark has no MERGE for such tables, so the partitions that change are rewritten. Swapping several
-partitions is not atomic. Their new content is therefore saved beside the table first and noted in
-a journal; a run that finds an unfinished merge there completes it before doing anything else.
+Spark has no MERGE for such tables. New rows are appended, and only the partitions that hold an
+outdated row are rewritten; see `staging` for how that survives a crash.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -13,10 +11,9 @@ from pyspark.sql import functions as F
 
 from claimtide.operators.skew import narrow_to
 from claimtide.operators.versions import STORED, VersionOrder, with_stored
-from claimtide.sources.files import Journal, Scratch
-from claimtide.sources.tables import Partition, Table, collect_partitions
-
-log = logging.getLogger(__name__)
+from claimtide.sources.files import Journal
+from claimtide.sources.staging import Plan, StagedChanges
+from claimtide.sources.tables import collect_partitions
 
 
 @dataclass(frozen=True)
@@ -28,66 +25,32 @@ class MergeCounts:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(StagedChanges):
     """A partitioned `table` with one row per `key`, and one writer at a time."""
 
-    table: Table
     key: str
 
     def upsert(self, incoming: DataFrame, order: VersionOrder) -> MergeCounts:
         """Insert new keys and replace stored rows by strictly better ones.
 
-        `incoming` has one row per key and is read more than once. Only partitions that a row
-        enters or leaves are rewritten.
+        `incoming` has one row per key and is read more than once. A partition that only gains rows
+        keeps its files. A hash of the key as the last partition column keeps the others small.
         """
         if not self.table.exists():
-            return MergeCounts(inserted=self.table.append(incoming), replaced=0)
-        self.recover()
-        staging = Scratch(self.table.spark, self._staging_root)
-        try:
-            counts, partitions = self._stage(incoming, order, staging.name)
-        except Exception:
-            staging.remove()
-            raise
-        if partitions:
-            self._journal.append(state="staged", partitions=partitions, staging=staging.name)
-            self._publish(staging.name, partitions)
-        staging.remove()
-        return counts
-
-    def recover(self) -> None:
-        """Complete a merge that stopped while its partitions were being swapped."""
-        entry = self._journal.latest()
-        if entry.get("state") == "staged":
-            self._publish(entry["staging"], entry["partitions"])
-            log.warning(
-                "Completed an interrupted merge; %s/%s is no longer needed",
-                self._staging_root,
-                entry["staging"],
-            )
-
-    def version(self) -> int:
-        """A number that grows with every merge, for use with `changed_since`."""
-        return self._journal.size()
-
-    def changed_since(self, version: int) -> set[Partition]:
-        """The partitions that merges have rewritten since `version`."""
-        published = (e for e in self._journal.entries(version) if e["state"] == "published")
-        return {tuple(partition) for entry in published for partition in entry["partitions"]}
+            self._journal.append(state="loading")
+            counts = MergeCounts(inserted=self.table.append(incoming), replaced=0)
+            self._journal.append(state="published", partitions=[])
+            return counts
+        plan = self._change(lambda folder: self._stage(incoming, order, folder))
+        return MergeCounts(plan["inserted"], plan["replaced"])
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.table.spark, f"{self.table.path}/_merges")
 
-    @property
-    def _staging_root(self) -> str:
-        return f"{self.table.path}/_staging"
-
-    def _stage(
-        self, incoming: DataFrame, order: VersionOrder, staging: str
-    ) -> tuple[MergeCounts, list[Partition]]:
-        """Save the winning incoming rows, and the stored rows that stay in their partitions."""
-        table, folder = self.table, f"{self._staging_root}/{staging}"
+    def _stage(self, incoming: DataFrame, order: VersionOrder, folder: str) -> Plan:
+        """Save the winning incoming rows, and the stored rows beside those that they replace."""
+        table, incoming = self.table, self.table.completed(incoming)
         stored, old = table.read(), F.col(STORED)
         rivals = narrow_to(stored, incoming, self.key)
         winners = with_stored(incoming, rivals, self.key, [*order.columns, *table.partition_by])
@@ -104,16 +67,23 @@ class KeyedTable:
         ).write.parquet(f"{folder}/winners")
         moves = observation.get
 
-        partitions = sorted(set(map(tuple, [*moves["entered"], *moves["left"]])))
-        if partitions:
+        entered, left = (set(map(tuple, moves.pop(way))) for way in ("entered", "left"))
+        if left:
             staged = table.spark.read.schema(winners.schema).parquet(f"{folder}/winners")
             outdated = staged.where(old.isNotNull()).select(self.key)
-            touched = stored.where(table.within(partitions))
+            touched = stored.where(table.within(left))
             touched.join(outdated, self.key, "left_anti").write.parquet(f"{folder}/kept")
-        return MergeCounts(moves["inserted"], moves["replaced"]), partitions
-
-    def _publish(self, staging: str, partitions: list[Partition]) -> None:
-        table, folder = self.table, f"{self._staging_root}/{staging}"
-        rows = table.spark.read.schema(table.schema).parquet(f"{folder}/winners", f"{folder}/kept")
-        table.replace(rows, partitions)
-        self._journal.append(state="published", partitions=partitions)
+        return {"partitions": sorted(entered | left), "grown": sorted(entered - left), **moves}
+
+    def _publish(self, folder: str, plan: Plan, again: bool) -> None:
+        table, reader = self.table, self.table.spark.read.schema(self.table.schema)
+        grown = set(map(tuple, plan.get("grown", ())))
+        rewritten = set(map(tuple, plan["partitions"])) - grown
+        winners, is_added = reader.parquet(f"{folder}/winners"), table.within(grown)
+        if rewritten:
+            kept = reader.parquet(f"{folder}/kept")
+            table.replace(kept.union(winners.where(~is_added)), rewritten)
+        if grown and again:
+            table.append_new(winners.where(is_added), [self.key], among=is_added)
+        elif grown:
+            table.append(winners.where(is_added))

@@ -1,15 +1,15 @@
 """A table in a folder, read with a declared schema and written in ways that are safe to repeat."""
 
-import json
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from claimtide.session import preferring
 from claimtide.sources import files
@@ -19,6 +19,7 @@ from claimtide.sources import files
 Partition = tuple[str, ...]
 
 _FOLDER_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+_EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # On local and mounted disks, Hadoop would otherwise add a checksum file to every data file.
 _NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -26,6 +27,11 @@ _NO_SIDE_FILES = {
 }
 # Even a small result is written by many tasks if it spans many partitions.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Without partitions, tasks are filled to the advisory size whichever input they come from.
+_FEW_WRITERS = {
+    "spark.sql.adaptive.localShuffleReader.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
 _TIME_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -35,6 +41,8 @@ class Table:
     """A folder of Parquet or ORC files. One job at a time may append to it or replace a partition.
 
     Partition columns must not hold nulls, as folder names cannot tell null from empty text.
+    `derived` gives SQL for columns that rows get when they are written without them. No file gets
+    more than `file_rows` rows, unless that is 0.
     """
 
     spark: SparkSession
@@ -42,6 +50,8 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    derived: tuple[tuple[str, str], ...] = ()
+    file_rows: int = 0
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -71,9 +81,19 @@ class Table:
         """
         column = self.partition_by[0]
         folders = [f"{self.path}/{column}={v}" for v in self.leading_values() if wanted(v)]
+        return self.read_folders(folders)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some equally deep partitions. Only their leading folders are listed."""
+        leading = {partition[0] or _EMPTY_TEXT_FOLDER for partition in partitions}
+        rows = self.read_leading(lambda folder: unquote(folder) in leading)
+        return rows.where(self.within(partitions))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows below some of the table's partition folders."""
         if not folders:
             return empty(self.spark, self.schema)
-        return self._load(self._reader().option("basePath", self.path), folders)
+        return self._load(self._reader().option("basePath", self.path), list(folders))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that has not been written yet has no rows."""
@@ -91,9 +111,17 @@ class Table:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """Whether a row lies in one of some equally deep partitions. Scans skip all others."""
-        depth = max(map(len, partitions), default=1)
-        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-        return F.array_contains(listed, _as_partition(F.struct(*self.partition_by[:depth])))
+        if not partitions:
+            return F.lit(False)
+        names = self.partition_by[: max(map(len, partitions))]
+        types = [self.schema[name].dataType for name in names]
+        listed = (f"({', '.join(map(_literal, partition, types))})" for partition in partitions)
+        return F.expr(f"({', '.join(names)}) IN ({', '.join(listed)})")
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the `derived` columns that they lack."""
+        missing = {name: F.expr(sql) for name, sql in self.derived if name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number."""
@@ -119,7 +147,7 @@ class Table:
         return set(map(tuple, self._write_clustered(rows, "overwrite", written)))
 
     def overwrite_one_partition(self, rows: DataFrame) -> int:
-        """Like `overwrite_partitions` for rows of a single partition, which need no shuffle.
+        """Like `overwrite_partitions` for rows that need no shuffle, as those of one partition.
 
         Returns their number. A stream that gives each batch its own partition can redo a batch.
         """
@@ -153,15 +181,14 @@ class Table:
     def _stored_partitions(self, among: Collection[Partition] | None) -> set[Partition]:
         if not self.exists():
             return set()
-        stored = self.read() if among is None else self.read().where(self.within(among))
+        stored = self.read() if among is None else self.read_partitions(among)
         distinct = stored.select(*self.partition_by).distinct()
         return {tuple(row[0]) for row in distinct.select(_as_partition(F.struct("*"))).collect()}
 
     def _write_clustered(self, rows: DataFrame, mode: str, measure: Column) -> Any:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
-        together = self.partition_by or ("_whole_table",)
-        clustered = rows.withColumn("_whole_table", F.lit(0)).hint("rebalance", *together)
-        with preferring(rows.sparkSession, _MANY_WRITERS if self.partition_by else {}):
+        clustered = self.completed(rows).hint("rebalance", *self.partition_by)
+        with preferring(rows.sparkSession, _MANY_WRITERS if self.partition_by else _FEW_WRITERS):
             return self._write(clustered, mode, measure)
 
     def _write(self, rows: DataFrame, mode: str, measure: Column) -> Any:
@@ -174,6 +201,7 @@ class Table:
             .observe(observation, measure.alias("measure"))
             .write.format(self.format)
             .options(**_FOLDER_TIMES, **_NO_SIDE_FILES, partitionOverwriteMode="dynamic")
+            .options(**({"maxRecordsPerFile": self.file_rows} if self.file_rows else {}))
             # Under the default id, an append would also commit what a killed run left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*self.partition_by)
@@ -184,9 +212,17 @@ class Table:
 
     def _empty_partition(self, partition: Partition) -> None:
         values = dict(zip(self.partition_by, partition, strict=False))
-        spec = ", ".join(f"{n} = :{n}" if n in values else n for n in self.partition_by)
+        root, columns, schema = self.path, self.partition_by, self.schema
+        if len(partition) > 1:
+            # Spark lists the whole target, so the leading folder stands in for the table.
+            leading, *columns = columns
+            wanted = values.pop(leading) or _EMPTY_TEXT_FOLDER
+            folder = next(name for name in self.leading_values() if unquote(name) == wanted)
+            root = f"{root}/{leading}={folder}"
+            schema = StructType([field for field in schema if field.name != leading])
+        spec = ", ".join(f"{n} = :{n}" if n in values else n for n in columns)
         reader = self._reader().option("partitionOverwriteMode", "static")
-        target = reader.schema(self.schema).load(self.path)
+        target = reader.schema(schema).load(root)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
             args=values,
@@ -205,6 +241,12 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _literal(value: str, data_type: DataType) -> str:
+    """SQL for a partition value. It is written in hexadecimal, so that no text needs escaping."""
+    text = f"{value}Z" if isinstance(data_type, TimestampType) else value
+    return f"CAST(string(X'{text.encode().hex()}') AS {data_type.simpleString()})"
+
+
 def _as_partition(values: Column) -> Column:
     return F.map_values(F.from_json(F.to_json(values, _FOLDER_TIMES), "map<string, string>"))
 

@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.catalog import run_report
 from claimtide.claims import TEXT, schema_of
 from claimtide.plans import aggregate, end_to_end
-from claimtide.plans.refine import RefineReport, refine, refine_new_events
+from claimtide.plans.refine import RefineReport, refine, refine_new_events, release
 from claimtide.plans.summaries import DAILY, MEMBERS, PROVIDERS, SUMMARIES
-from claimtide.quality.gate import QualityError
+from claimtide.quality.gate import QualityError, check_layer
 from claimtide.quality.gold import gate_gold
 from claimtide.quality.history import layer_results
+from claimtide.sources.staging import UnfinishedChange
 from claimtide.sources.tables import Table
 from tests.builders import ONCE, at, body, bronze, claim, crash, event, feed_of, messages, silver
 from tests.comparison import rows_of
@@ -151,6 +153,46 @@ def test_a_month_refresh_covers_emptied_months_and_survives_a_stop(spark, lake,
     assert not list(Path(lake.gold_path).glob("*/claim_month=2024-03*"))
 
 
+def test_nothing_is_published_from_a_half_merged_silver(spark, lake, monkeypatch):
+    refine(bronze(spark, event()), lake)
+    aggregate.run_aggregate(lake)
+    gold, amendment = set(Path(lake.gold_path).rglob("*")), bronze(spark, event(received_at=at(14)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "replace", crash)
+        refine(amendment, lake)
+    readers = (aggregate.run_aggregate, gate_gold, lambda own: check_layer(own, "silver"))
+    for reader in (*readers, lambda own: run_report("daily_trend", own)):
+        with pytest.raises(UnfinishedChange):
+            reader(lake)
+    assert set(Path(lake.gold_path).rglob("*")) == gold
+    refine(amendment, lake)
+    assert check_layer(lake, "silver").passed
+
+
+def test_an_amendment_rewrites_one_bucket_and_gold_tables_catch_up_singly(spark, lake):
+    lake = replace(lake, silver_buckets=16)
+    refine(bronze(spark, *(event(f"C{n}") for n in range(400))), lake)
+    aggregate.run_aggregate(lake)
+    before = set(lake.silver.read().inputFiles())
+    refine(bronze(spark, event("C7", received_at=at(14)), *map(event, "abcdefgh")), lake)
+    assert len(before) == 16 and len(before - set(lake.silver.read().inputFiles())) == 1
+
+    for summary, counts in ((MEMBERS, [400, 408, 400]), (DAILY, [408, 408, 400])):
+        aggregate.run_aggregate(lake, incremental=True, summaries=[summary])
+        totals = rows_of(aggregate.control_totals(lake), "gold_table", "claim_count")
+        assert [count for _, count in totals] == counts
+
+
+def test_a_release_takes_what_now_passes_once(spark, lake):
+    refine(bronze(spark, event("free", claim_amount=0.0), event("outdated", claim_amount=2e7)), lake)
+    later = {"received_at": at(14)}
+    refine(bronze(spark, event("free", status=None, **later), event("outdated", **later)), lake)
+    reports = [release(lake, 5e7, allow_zero=True) for _ in range(2)]
+    assert reports == [RefineReport(inserted=1), RefineReport()]
+    amounts = rows_of(lake.silver.read(), "claim_id", "claim_amount")
+    assert amounts == [("free", 0.0), ("outdated", 100.0)] and lake.quarantine.read().count() == 3
+
+
 def test_all_jobs_can_be_rerun_after_a_stop_at_each_stage(spark, lake, tmp_path, monkeypatch):
     lake = replace(lake, extra_fields=schema_of(ward=TEXT))
     feed = feed_of(tmp_path, messages(spark, body(ward="3B"), body("C2", payer_id=None), "noise"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from claimtide.operators.versions import VersionOrder
+from claimtide.sources.compaction import Compaction
 from claimtide.sources.files import Journal
 from claimtide.sources.merge import KeyedTable, MergeCounts
 from claimtide.sources.tables import Table
@@ -175,3 +176,35 @@ def test_a_merge_that_dies_before_its_journal_entry_changes_nothing(stored, rows
         keyed.upsert(rows(("a", 2, FEB, "x")), ORDER)
     keyed.recover()
     assert rows_of(stored.read()) == [("a", 1, JAN, "x")]
+
+
+def test_inserts_replace_no_file_and_are_not_repeated_after_a_crash(stored, rows, monkeypatch):
+    keyed, append = KeyedTable(stored, "key"), Table.append
+    keyed.upsert(rows(("old", 1, JAN, "x")), ORDER)
+    before = data_files(stored)
+    keyed.upsert(rows(("a", 1, JAN, "x")), ORDER)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "append", lambda own, new: crash(append(own, new.where("key = 'b'"))))
+        keyed.upsert(rows(("b", 1, JAN, "x"), ("c", 1, JAN, "x")), ORDER)
+    keyed.recover()
+    assert rows_of(stored.read(), "key") == [("a",), ("b",), ("c",), ("old",)]
+    assert before < data_files(stored)
+
+
+def test_compaction_spares_compact_and_open_partitions_and_survives_a_stop(
+    stored, rows, monkeypatch
+):
+    for _ in range(4):
+        stored.append(rows(("same", 1, JAN, ""), ("open", 1, MAR, "x")))
+    stored.append(rows(("fine", 1, FEB, "x"), *[("large", 1, JAN, "y")] * 9))
+    content, spared = rows_of(stored.read()), data_files(stored, "2024-0[23]*")
+
+    def lose_a_partition(*_):
+        crash(shutil.rmtree(next(iter(data_files(stored, "2024-01*"))).parent))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "_write", lose_a_partition)
+        Compaction(stored, file_rows=4).run()
+    assert Compaction(stored, file_rows=4).run() == 0
+    assert rows_of(stored.read()) == content
+    assert len(data_files(stored, "2024-01*")) == 1 + 3 and spared < data_files(stored)
