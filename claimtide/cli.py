@@ -11,7 +11,8 @@ from claimtide.catalog import named_queries, named_reports, run_report
 from claimtide.lake import Lake
 from claimtide.plans.aggregate import run_aggregate
 from claimtide.plans.end_to_end import run_all
-from claimtide.plans.refine import run_refine
+from claimtide.plans.refine import release, run_refine
+from claimtide.plans.summaries import SUMMARIES
 from claimtide.profiles import Profile
 from claimtide.quality.gate import QualityError, check_layer
 from claimtide.quality.gold import gate_gold
@@ -19,7 +20,7 @@ from claimtide.quality.history import report_days
 from claimtide.session import start_session
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
 from claimtide.streaming.dead_letters import run_replay
-from claimtide.streaming.ingest import IngestSettings, run_ingest
+from claimtide.streaming.ingest import OUTPUTS, IngestSettings, run_ingest
 from claimtide.streaming.monitors import DenialMonitor, IntakeMonitor, OverdueMonitor
 
 log = logging.getLogger("claimtide")
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(lake: Lake, profile: Profile, options: argparse.Namespace) -> None:
     """Stream messages into Bronze and the dead letters."""
-    run_ingest(profile.message_feed(), lake, _pacing(profile, options))
+    run_ingest(profile.message_feed(), lake, _pacing(profile, options), options.only)
 
 
 def _refine(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
@@ -57,7 +58,13 @@ def _refine(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
 
 def _aggregate(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
     """Bring the Gold tables up to date with Silver."""
-    run_aggregate(lake, options.incremental)
+    chosen = [summary for summary in SUMMARIES if options.table in (None, summary.name)]
+    run_aggregate(lake, options.incremental, summaries=chosen)
+
+
+def _release(lake: Lake, _: Profile, options: argparse.Namespace) -> None:
+    """Merge the quarantined versions that pass under other limits into Silver."""
+    release(lake, options.max_amount, options.allow_zero)
 
 
 def _check(lake: Lake, profile: Profile, options: argparse.Namespace) -> None:
@@ -135,12 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     aggregate, check = job("aggregate", _aggregate), job("check", _check)
     everything, days = job("run-all", _run_all), job("check-days", _check_days)
     job("replay", _replay)
+    retest = job("release", _release)
     follow, report = job("follow", _follow), job("report", _report)
 
     for command in (ingest, follow):
         command.add_argument("--once", action="store_true", help="stop when nothing is waiting")
     for command in (refine, aggregate, everything):
         command.add_argument("--incremental", action="store_true", help="only what is new")
+    ingest.add_argument("--only", choices=OUTPUTS, help="one output, at its own pace")
+    aggregate.add_argument("--table", choices=[s.name for s in SUMMARIES], help="one Gold table")
+    retest.add_argument("--max-amount", type=float, required=True, help="greatest valid amount")
+    retest.add_argument("--allow-zero", action="store_true", help="count 0 as a valid amount")
     check.add_argument("layer", choices=["bronze", "silver", "gold"])
     check.add_argument("--sample-rows", type=int, help="check a sample of about this size")
     everything.add_argument("--halt", action="store_true", help="stop at a failed quality check")

@@ -1,14 +1,19 @@
 """Run a stream with stored progress, and restart it when it fails."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimtide.lake import Lake
+from claimtide.session import cached
+from claimtide.sources.files import Scratch, exists
+from claimtide.sources.tables import empty
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +45,23 @@ def consume(
     """Hand each batch of `stream` to `write_batch`, continuing from the stored progress of `job`.
 
     A batch that was not recorded as done comes again with the same number and rows, so
-    `write_batch` must be safe to repeat. The last attempt's failure is raised.
+    `write_batch` must be safe to repeat. The last attempt's failure is raised. A stream without
+    state, which is one in append mode, has batches above `events_per_batch` cut into slices.
     """
     cause = None
 
+    def handle(rows: DataFrame, number: int) -> None:
+        write_batch(rows, number)
+        if settings.after_batch:
+            settings.after_batch(number)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         nonlocal cause
         try:
-            write_batch(batch, batch_id)
-            if settings.after_batch:
-                settings.after_batch(batch_id)
+            if output_mode == "append":
+                _in_slices(job, batch, batch_id, handle, lake, settings.events_per_batch)
+            else:
+                handle(batch, batch_id)
         except Exception as error:
             # Spark logs what is raised here, and an error's text could quote a claim.
             cause = error
@@ -80,3 +92,65 @@ def consume(
             log.warning("%s failed (%s); restarting in %s s", job, kind, wait)
             sleep(wait)
     return attempt()
+
+
+def _in_slices(
+    job: str,
+    batch: DataFrame,
+    batch_id: int,
+    handle: Callable[[DataFrame, int], None],
+    lake: Lake,
+    limit: int | None,
+) -> None:
+    """Pass on a batch as it is, or in slices of at most `limit` that are numbered like batches.
+
+    The journal notes how the latest oversized batch was cut, how many of its slices are `done`,
+    and by how much earlier slices `shift` the numbers. A restart follows it, whatever its limit.
+    """
+    journal = lake.journal(f"{job}/slices")
+    plan = journal.latest() or {"batch": -1, "slices": 1, "shift": 0}
+    if plan["batch"] != batch_id:
+        shift = plan["shift"] + plan["slices"] - 1
+        if limit is None:
+            return handle(batch, batch_id + shift)
+        with cached(batch):
+            if (slices := _slices_needed(batch, limit)) == 1:
+                return handle(batch, batch_id + shift)
+            journal.append(batch=batch_id, slices=slices, shift=shift, done=0)
+            return _in_slices(job, batch, batch_id, handle, lake, limit)
+
+    # Written out by slice, so that the batch is read once and not once for each slice.
+    parent = f"{lake.progress_path}/{job}/slices"
+    scratch = Scratch(lake.spark, parent)
+    try:
+        sliced = batch.withColumn("_slice", _slice_of(batch, plan["slices"]))
+        writer = sliced.hint("rebalance", "_slice").write.partitionBy("_slice")
+        writer.parquet(f"{parent}/{scratch.name}/rows")
+        for number in range(plan["done"], plan["slices"]):
+            folder, spark = f"{parent}/{scratch.name}/rows/_slice={number}", batch.sparkSession
+            rows = empty(spark, batch.schema)
+            if exists(spark, folder):
+                rows = spark.read.schema(batch.schema).parquet(folder)
+            handle(rows, batch_id + plan["shift"] + number)
+            journal.append(**plan | {"done": number + 1})
+    finally:
+        scratch.remove()
+
+
+def _slices_needed(batch: DataFrame, limit: int) -> int:
+    """Enough for none to exceed the limit. Copies of one message stay together and count once."""
+    if (size := batch.count()) <= limit:
+        return 1
+    slices = math.ceil(size / limit * 1.1)
+    distinct = batch.select(*_identity(batch)).distinct()
+    while distinct.groupBy(_slice_of(batch, slices)).count().agg(F.max("count")).first()[0] > limit:
+        slices = math.ceil(slices * 1.25)
+    return slices
+
+
+def _slice_of(batch: DataFrame, slices: int) -> Column:
+    return F.pmod(F.xxhash64(*_identity(batch)), F.lit(slices))
+
+
+def _identity(batch: DataFrame) -> list[str]:
+    return ["message_id", "enqueued_at"] if "message_id" in batch.columns else batch.columns

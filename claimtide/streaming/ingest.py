@@ -1,12 +1,15 @@
 """The ingest job: every message ends up exactly once in Bronze or in the dead letters.
 
 Both tables are fed by one streaming query. Each message is read and parsed once, the two outputs
-share one position, and a failure in either stops both.
+share one position, and a failure in either stops both. Alternatively, each table is fed by a job
+of its own, at its own pace.
 """
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,9 @@ from claimtide.lake import Lake
 from claimtide.operators.decode import MISTYPED_FIELDS, decode_json
 from claimtide.operators.rules import breaks_any
 from claimtide.session import cached, side_by_side
+from claimtide.sources import files
 from claimtide.sources.feeds import Feed
+from claimtide.sources.tables import Table
 from claimtide.streaming.consumer import StreamSettings, consume
 
 log = logging.getLogger(__name__)
@@ -27,6 +32,7 @@ log = logging.getLogger(__name__)
 SOURCE = "event_hubs"
 NO_IDENTITY = "schema_validation_failure"
 MISTYPED = "mistyped_field"
+OUTPUTS = ("bronze", "dead_letters")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,16 +40,32 @@ class IngestSettings(StreamSettings):
     """`from_latest` makes a new consumer skip the backlog; a restart always continues.
 
     `strict` dead-letters a message with a mistyped field instead of storing the field as null.
+    `dead_letter_interval` is the trigger interval of a job that writes only the dead letters.
     """
 
     from_latest: bool = False
     strict: bool = False
     source: str = SOURCE
+    dead_letter_interval: str = "5 minutes"
 
 
-def run_ingest(feed: Feed, lake: Lake, settings: IngestSettings = IngestSettings()) -> None:
-    """Stream `feed` into the lake's Bronze and dead-letter tables."""
-    consumer = _attach(feed, lake, settings.from_latest)
+def run_ingest(
+    feed: Feed, lake: Lake, settings: IngestSettings = IngestSettings(), only: str | None = None
+) -> None:
+    """Stream `feed` into the lake's Bronze and dead-letter tables, or `only` one of the `OUTPUTS`.
+
+    Each of those three jobs has its own position, so a lake is fed by the first or by the others.
+    """
+    job = f"ingest_{only}" if only else "ingest"
+    rivals = ["ingest"] if only else [f"ingest_{output}" for output in OUTPUTS]
+    if any(lake.journal(rival).size() for rival in rivals):
+        raise ValueError("Feeding a lake both jointly and by single outputs would repeat messages")
+    if only and (only not in OUTPUTS or settings.from_latest):
+        raise ValueError(f"A single output is one of {OUTPUTS} and reads the feed from its start")
+    if only == "dead_letters" and settings.trigger_interval:
+        settings = replace(settings, trigger_interval=settings.dead_letter_interval)
+
+    consumer = _attach(job, feed, lake, settings.from_latest)
     messages = feed.open(lake.spark, settings.events_per_batch, settings.from_latest)
     # In a stream this is the batch's own stored time, so a redone batch gets the same stamp.
     routed = stamp_arrival(
@@ -51,15 +73,16 @@ def run_ingest(feed: Feed, lake: Lake, settings: IngestSettings = IngestSettings
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("ingest_batch", F.lit(f"{consumer}-{batch_id}"))) as rows:
-            counts = side_by_side(
-                lake.spark,
-                lambda: lake.bronze.overwrite_one_partition(rows.where(is_accepted())),
-                lambda: lake.dead_letters.overwrite_one_partition(rows.where(~is_accepted())),
-            )
-        log.info("Ingest batch %d: %d accepted, %d dead letters", batch_id, *counts)
+        name, outputs = f"{consumer}-{batch_id}", [only] if only else OUTPUTS
+        with cached(batch.withColumn("ingest_batch", F.lit(name))) as rows:
+            if (first := rows.select("ingest_date").first()) is None:
+                return
+            parts = {"bronze": rows.where(is_accepted()), "dead_letters": rows.where(~is_accepted())}
+            writes = (partial(_store, getattr(lake, o), parts[o], first[0], name) for o in outputs)
+            counts = dict(zip(outputs, side_by_side(lake.spark, *writes), strict=True))
+        log.info("Ingest batch %d: %s", batch_id, counts)
 
-    consume("ingest", routed, write_batch, lake, settings)
+    consume(job, routed, write_batch, lake, settings)
 
 
 def route(
@@ -126,19 +149,30 @@ def daily_intake(lake: Lake) -> DataFrame:
     )
 
 
-def _attach(feed: Feed, lake: Lake, from_latest: bool) -> str:
+def _store(table: Table, rows: DataFrame, day: date, batch: str) -> int:
+    """Write a batch's rows, unless an earlier attempt did: its files may be being read."""
+    folder = f"{table.path}/ingest_date={day}/ingest_batch={batch}"
+    if not files.exists(table.spark, folder):
+        return table.overwrite_one_partition(rows)
+    if table.read_folders([folder]).count() != (count := rows.count()):
+        table.replace(rows, [(str(day), batch)])
+    return count
+
+
+def _attach(job: str, feed: Feed, lake: Lake, from_latest: bool) -> str:
     """Fix a new consumer's starting position, and return the consumer's id.
 
     The id keeps apart the batches of consumers that write to the same tables, which all count
     their batches from zero.
     """
-    journal = lake.journal("ingest")
+    journal = lake.journal(job)
     if not journal.size():
         lake.bronze.create()
         lake.dead_letters.create()
         if from_latest:
             # A sink that never looks at its batch moves the position without reading any data.
             backlog = feed.open(lake.spark, None, from_latest)
-            consume("ingest", backlog, lambda *_: None, lake, StreamSettings(trigger_interval=None))
+            at_once = StreamSettings(trigger_interval=None, events_per_batch=None)
+            consume(job, backlog, lambda *_: None, lake, at_once)
         journal.append(consumer=uuid.uuid4().hex[:12])
     return journal.latest()["consumer"]

@@ -4,6 +4,7 @@ A job consumes one of the extract's tables as a stream, into a new lake in the s
 folder, and returns what it has stored once the stream runs dry.
 """
 
+import math
 from dataclasses import replace
 from datetime import datetime
 
@@ -19,6 +20,7 @@ from claimtide.sources.feeds import FolderFeed
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
 from claimtide.streaming.dead_letters import run_replay, triage
 from claimtide.streaming.ingest import (
+    OUTPUTS,
     SOURCE,
     IngestSettings,
     daily_intake,
@@ -63,6 +65,17 @@ def stream_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_intake(lake)
 
 
+def stream_backlog_drain(spark: SparkSession, data_dir: str, min_batches: int = 4) -> DataFrame:
+    """Each message's table and batch, after both outputs have worked off one delivery in turn."""
+    lake, size = Lake.fresh(spark), extracts.messages(spark, data_dir).count()
+    limit = min(IngestSettings.events_per_batch, max(1, math.ceil(size / min_batches)))
+    feed = extracts.message_feed(spark, data_dir)
+    for output in OUTPUTS:
+        run_ingest(feed, lake, replace(BACKFILL, events_per_batch=limit), only=output)
+    number = F.substring_index("ingest_batch", "-", -1).cast("long").alias("batch_number")
+    return stored_messages(lake).select("message_id", "sink", "claim_id", "enqueued_at", number)
+
+
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each dead letter failed, whether its claim arrived later, and its likely member."""
     return triage(_messages(spark, data_dir), extracts.bronze(spark, data_dir))

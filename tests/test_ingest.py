@@ -1,20 +1,25 @@
 """The ingest job and dead-letter replay. The unreadable messages here are made up."""
 
 import logging
+import os
+import time
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimtide.catalog import sql_definitions
 from claimtide.claims import NUMBER, schema_of
+from claimtide.plans.refine import run_refine
 from claimtide.sources.feeds import KafkaFeed
 from claimtide.sources.tables import Table
-from claimtide.streaming import consumer
+from claimtide.streaming import consumer, queries
 from claimtide.streaming.dead_letters import run_replay
 from claimtide.streaming.ingest import IngestSettings, run_ingest, stored_messages
 from tests.builders import NOON, ONCE, body, crash, feed_of, messages, table
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def sinks(lake) -> list[tuple]:
@@ -42,8 +47,75 @@ def test_batches_are_bounded(spark, lake, tmp_path):
     run_ingest(feed, lake, replace(ONCE, events_per_batch=5))
     batches = lake.bronze.read().groupBy("ingest_batch").count()
     assert rows_of(batches, "count") == [(2,), (4,), (4,)]
-    with pytest.raises(ValueError, match="events_per_file"):
-        run_ingest(feed, lake, replace(ONCE, events_per_batch=1))
+
+
+def test_an_oversized_file_is_sliced_and_a_crash_between_slices_does_no_harm(spark, lake, tmp_path):
+    feed, numbers = feed_of(tmp_path, messages(spark, *[body(), "noise"] * 20)), []
+    crashing = replace(ONCE, events_per_batch=16, after_batch=lambda number: number and crash())
+    with pytest.raises(StreamingQueryException):
+        run_ingest(feed, lake, crashing)
+    written = set(Path(lake.bronze_path).rglob("part-*"))
+    feed.publish(messages(spark, body(), first_id=40))
+    run_ingest(feed, lake, replace(ONCE, events_per_batch=None, after_batch=numbers.append))
+
+    assert sinks(lake) == [(n, "dead_letter" if n % 2 else "bronze") for n in range(41)]
+    sizes = rows_of(stored_messages(lake).groupBy("ingest_batch").count(), "count")
+    assert max(sizes) <= (16,) and numbers == list(range(1, len(sizes)))
+    assert written and all(file.exists() for file in written)
+
+
+def test_bronze_files_are_no_larger_than_its_feed_expects(spark, lake, tmp_path):
+    size = lake.bronze_feed.events_per_file + 1
+    run_ingest(feed_of(tmp_path, messages(spark, *[body()] * size), size), lake, ONCE)
+    assert len(lake.bronze.read().inputFiles()) == 2
+
+
+def test_each_output_can_drain_a_backlog_at_its_own_pace(spark, small_extract):
+    result = queries.stream_backlog_drain(spark, small_extract)
+    expected = f"""
+        SELECT message_id, if(accepted, 'bronze', 'dead_letter') AS sink,
+            if(accepted, claim_id, NULL) AS claim_id, enqueued_at
+        FROM ({sql_definitions()["decoded_messages"]})"""
+    size = assert_matches_sql(result.drop("batch_number"), expected, small_extract)
+    assert max(rows_of(result.groupBy("batch_number").count(), "count")) <= (-(-size // 4),)
+
+
+def test_joint_and_single_outputs_are_not_mixed(spark, lake, tmp_path):
+    feed = feed_of(tmp_path, messages(spark, body(), "noise"))
+    run_ingest(feed, lake, ONCE, only="dead_letters")
+    with pytest.raises(ValueError, match="repeat messages"):
+        run_ingest(feed, lake, ONCE)
+    assert sinks(lake) == [(1, "dead_letter")]
+
+
+def test_a_backfilled_file_is_never_too_old(spark, lake, tmp_path):
+    feed = feed_of(tmp_path, messages(spark, body()))
+    run_ingest(feed, lake, ONCE)
+    known = set(Path(feed.path).iterdir())
+    feed.publish(messages(spark, body(), first_id=1))
+    for file in set(Path(feed.path).iterdir()) - known:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+    run_ingest(feed, lake, ONCE)
+    assert sinks(lake) == [(0, "bronze"), (1, "bronze")]
+
+
+def test_a_bronze_file_that_vanishes_fails_its_reader(spark, lake, tmp_path):
+    run_ingest(feed_of(tmp_path, messages(spark, body())), lake, ONCE)
+
+    def read_too_late(batch, _):
+        next(Path(lake.bronze_path).rglob("part-*")).unlink()
+        batch.collect()
+
+    settings = replace(ONCE, events_per_batch=None)
+    with pytest.raises(StreamingQueryException):
+        consumer.consume("reader", lake.bronze_feed.open(spark, None), read_too_late, lake, settings)
+
+
+def test_a_replay_far_behind_the_stream_reaches_silver(spark, lake, tmp_path):
+    run_ingest(feed_of(tmp_path, messages(spark, body(), f"[{body('C2')}]")), lake, ONCE)
+    run_refine(lake, incremental=True)
+    run_replay(lake, replayed_at=datetime.now(UTC) - timedelta(days=3))
+    assert run_refine(lake, incremental=True).inserted == 1
 
 
 def test_a_single_file_can_be_decoded_by_several_tasks(spark, lake, tmp_path):
