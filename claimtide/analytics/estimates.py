@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType
 
 from claimtide.claims import COUNT, TEXT, TIME, schema_of
 from claimtide.functions.calendar import month_number
-from claimtide.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
+from claimtide.functions.sketches import QUANTILE_ACCURACY, distinct_sketch, in_few_parts
 from claimtide.lake import Lake
 from claimtide.sources.tables import Table
 
@@ -25,7 +25,8 @@ def approx_amount_quantiles(
     """Quantiles of the claim amount per claim type, and over all types as "ALL"."""
     amounts = F.percentile_approx("claim_amount", list(probabilities), QUANTILE_ACCURACY)
     return (
-        silver.rollup("claim_type")
+        in_few_parts(silver)
+        .rollup("claim_type")
         .agg(F.count("*").alias("claim_count"), amounts.alias("amounts"))
         .select("claim_type", "claim_count", F.posexplode("amounts").alias("n", "approx_amount"))
         .select(

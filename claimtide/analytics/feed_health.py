@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from claimtide import claims
 from claimtide.functions import json
 from claimtide.functions.calendar import seconds_between, utc_date, utc_month
-from claimtide.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
+from claimtide.functions.sketches import QUANTILE_ACCURACY, distinct_sketch, in_few_parts
 
 DELIVERY_TARGET_SECONDS = 1_800
 ID_COLUMNS = ("claim_id", "member_id", "provider_npi")
@@ -111,7 +111,8 @@ def approx_heavy_keys(
         for name in columns
     ]
     return (
-        bronze.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
+        in_few_parts(bronze)
+        .agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
         .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull())

@@ -1,12 +1,19 @@
 """Settings and helpers for summaries of bounded size that can be merged."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A quantile's rank is off by about n / accuracy at most, so groups of thousands are exact.
 QUANTILE_ACCURACY = 10_000
 # 2**14 buckets: 16 KB at most, with a standard error below 1%.
 _LOG_BUCKETS = 14
+# The most partial sketches that one task has to merge.
+MAX_PARTIALS = 2048
+
+
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """`rows` for a large sketch over few groups. Each task sketches many splits, unshuffled."""
+    return rows.coalesce(MAX_PARTIALS)
 
 
 def distinct_sketch(value: Column) -> Column:

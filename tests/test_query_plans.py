@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from claimtide import claims
 from claimtide.catalog import named_queries, named_reports
+from claimtide.functions.sketches import MAX_PARTIALS
 from claimtide.plans.summaries import MEMBERS, SUMMARIES
+from claimtide.session import side_by_side
 from claimtide.sources import extracts
 from claimtide.streaming.ingest import is_accepted, route
 from tests.builders import claim, silver
@@ -57,5 +59,21 @@ def test_gold_reads_only_the_columns_it_needs(spark, small_extract, plan_of):
 
 def test_a_month_refresh_scans_only_its_partitions(spark, lake, plan_of):
     lake.silver.append(silver(spark, claim(), claim("C2", service_date=datetime(2024, 5, 1))))
-    may = lake.silver.read().where(lake.silver.within([("2024-05-01 00:00:00",)]))
-    assert re.search(r"PartitionFilters: .*2024-05-01", plan_of(MEMBERS.build(may)))
+    may = lake.silver.read_partitions([("2024-05-01 00:00:00",)])
+    (filters,) = re.findall(r"PartitionFilters: .*2024-0.*", plan_of(MEMBERS.build(may)))
+    assert "json" not in filters.lower() and len(may.inputFiles()) == 1
+
+
+def test_threads_can_share_a_filter_on_many_partitions(spark, lake):
+    months = [datetime(2000 + n // 12, 1 + n % 12, 1) for n in range(100)]
+    rows = (claim(service_date=m, claim_type=kind) for m in months for kind in claims.CLAIM_TYPES)
+    partitions = sorted(lake.silver.overwrite_partitions(silver(spark, *rows)))
+    shared = lake.silver.read().where(lake.silver.within(partitions[::60]))
+    for _ in range(20):
+        assert side_by_side(spark, *[shared.count] * 3) == [10] * 3
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_keys", "approx_amount_quantiles"])
+def test_a_bounded_number_of_sketches_is_merged(spark, small_extract, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, small_extract))
+    assert re.search(rf"Coalesce\n.*\nArguments: {MAX_PARTIALS}", plan)
