@@ -28,14 +28,16 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_function(
-    start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+    start: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function. Each task calls `start` once and applies what it returns to its texts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield function(texts[part])
 
     return F.arrow_udf(apply, result_type)

@@ -23,7 +23,7 @@ from claimtide.llm.shingles import as_lists, link_tile, shingle_sets
 from claimtide.operators.graphs import connected_components
 from claimtide.operators.skew import lookup_join
 from claimtide.operators.versions import first_per_group
-from claimtide.session import written
+from claimtide.session import preferring, written
 
 # The most shared prefix shingles that a set may ask of a candidate.
 MAX_LEVEL = 6
@@ -33,6 +33,10 @@ _VERIFY_COST = 0.125
 _RARE = 8
 # The most sets in a slice, however small they are.
 _SLICE_SETS = 1024
+# Shingling takes some twenty times a text's size in memory, so little is sent and done at a time.
+_TEXT_BYTES = 512 << 10
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+_SET = "struct<key: binary, shingles: array<long>>"
 
 
 def near_duplicate_groups(
@@ -91,7 +95,8 @@ def _grouped(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and shingles need a word")
     texts = docs.select(_name(F.col(doc_id), text_of(text)), text_of(text).alias("text"))
-    members = written(_as_sets(texts, width, threshold), "shingle-sets")
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        members = written(_as_sets(texts, width, threshold), "shingle-sets")
     distinct = members.groupBy("key").agg(
         F.min("name").alias("name"),
         F.count("*").alias("copies"),
@@ -152,7 +157,7 @@ def _as_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         keys = pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary())
         return pa.StructArray.from_arrays([keys, as_lists(sets)], ["key", "shingles"])
 
-    as_set = text_function(lambda: describe, "struct<key: binary, shingles: array<long>>")
+    as_set = text_function(lambda: describe, _SET, _TEXT_BYTES)
     private = written(_private_shingles(texts, width, threshold), "private-shingles")
     owned = lookup_join(texts.withColumn("owner", F.col("name.owner")), private, ["owner"])
     size = F.size("shingles")
@@ -173,7 +178,7 @@ def _private_shingles(texts: DataFrame, width: int, threshold: Fraction) -> Data
     def in_range(batch: pa.Array) -> pa.Array:
         return as_lists([own[: own.searchsorted(limit)] for own in shingle_sets(batch, width)])
 
-    shingles = F.explode_outer(text_function(lambda: in_range, "array<long>")("text"))
+    shingles = F.explode_outer(text_function(lambda: in_range, "array<long>", _TEXT_BYTES)("text"))
     owners = (
         texts.select("name.owner", shingles.alias("shingle"))
         .groupBy("shingle")
