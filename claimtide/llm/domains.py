@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimtide.llm.batches import bytes_of, text_function
 from claimtide.llm.examples import labelled_examples

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from claimtide.llm import queries
 from claimtide.llm.domains import fit_domain_classifier
