@@ -136,7 +136,8 @@ def release(
     rules = claims.validation_rules(max_amount, allow_zero)
     passing = lake.quarantine.read().where(~breaks_any(rules))
     ties = (claims.CODE_LISTS.get(name, name) for name in claims.EVENT_ORDER.tie_breakers)
-    best = first_per_group(passing, ["claim_id"], VersionOrder("received_at", (*ties,)).best_first())
+    order = VersionOrder("received_at", tuple(ties))
+    best = first_per_group(passing, ["claim_id"], order.best_first())
     with cached(best.withColumn("_silver_loaded_at", load_time(loaded_at))) as versions:
         merged = lake.silver_by_claim.upsert(versions, claims.MERGE_ORDER)
     log.info("Released from quarantine: %s", merged)

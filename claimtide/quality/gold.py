@@ -16,7 +16,8 @@ _TOLERANCE_CENTS = 0.5
 
 def gate_gold(lake: Lake) -> None:
     """Raise `QualityError` unless every Gold table agrees with the lake's Silver table."""
-    failed = check_gold(lake.silver_by_claim.settled().read(), lake).where(~F.col("success")).drop("success").collect()
+    silver = lake.silver_by_claim.settled().read()
+    failed = check_gold(silver, lake).where(~F.col("success")).drop("success").collect()
     if failed:
         raise QualityError(f"gold disagrees with silver: {[row.asDict() for row in failed]}")
 

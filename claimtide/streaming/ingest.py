@@ -77,7 +77,7 @@ def run_ingest(
         with cached(batch.withColumn("ingest_batch", F.lit(name))) as rows:
             if (first := rows.select("ingest_date").first()) is None:
                 return
-            parts = {"bronze": rows.where(is_accepted()), "dead_letters": rows.where(~is_accepted())}
+            parts = dict(zip(OUTPUTS, (rows.where(is_accepted()), rows.where(~is_accepted()))))
             writes = (partial(_store, getattr(lake, o), parts[o], first[0], name) for o in outputs)
             counts = dict(zip(outputs, side_by_side(lake.spark, *writes), strict=True))
         log.info("Ingest batch %d: %s", batch_id, counts)

@@ -184,7 +184,8 @@ def test_an_amendment_rewrites_one_bucket_and_gold_tables_catch_up_singly(spark,
 
 
 def test_a_release_takes_what_now_passes_once(spark, lake):
-    refine(bronze(spark, event("free", claim_amount=0.0), event("outdated", claim_amount=2e7)), lake)
+    rejected = event("free", claim_amount=0.0), event("outdated", claim_amount=2e7)
+    refine(bronze(spark, *rejected), lake)
     later = {"received_at": at(14)}
     refine(bronze(spark, event("free", status=None, **later), event("outdated", **later)), lake)
     reports = [release(lake, 5e7, allow_zero=True) for _ in range(2)]

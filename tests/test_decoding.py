@@ -71,8 +71,9 @@ def test_no_body_can_pass_by_closing_what_surrounds_it(spark):
     dice, parts = random.Random(2), [*'[]{},,:1', '"values":', '"value":', '"closed":true', '"x"']
     parts += [f"{{{IDS}}}", '],"closed":true}', '],"values":[', '],"x":[', ',"closed":true}']
     bodies = ESCAPES + [
-        "".join(dice.choices(parts, k=dice.randrange(3)) + [f"{{{IDS}}}"] + dice.choices(parts, k=n))
-        for n in [0, 1, 2, 3] * 600
+        "".join(dice.choices(parts, k=m) + [f"{{{IDS}}}"] + dice.choices(parts, k=n))
+        for m in range(3)
+        for n in [0, 1, 2, 3] * 200
     ]
     found = [claim is not None for (claim,) in decoded(spark, bodies, "claim_id")]
     assert found == [python_ids(body.encode())[0] for body in bodies]

@@ -106,9 +106,9 @@ def test_a_bronze_file_that_vanishes_fails_its_reader(spark, lake, tmp_path):
         next(Path(lake.bronze_path).rglob("part-*")).unlink()
         batch.collect()
 
-    settings = replace(ONCE, events_per_batch=None)
+    stream, settings = lake.bronze_feed.open(spark, None), replace(ONCE, events_per_batch=None)
     with pytest.raises(StreamingQueryException):
-        consumer.consume("reader", lake.bronze_feed.open(spark, None), read_too_late, lake, settings)
+        consumer.consume("reader", stream, read_too_late, lake, settings)
 
 
 def test_a_replay_far_behind_the_stream_reaches_silver(spark, lake, tmp_path):
