@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from claimtide.lake import Lake
 from claimtide.plans.aggregate import run_aggregate
 from claimtide.plans.refine import RefineReport, run_refine
+from claimtide.plans.running_check import check_new_bronze
 from claimtide.quality.gate import DEFAULT_THRESHOLD, Verdict, check_layer
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.ingest import IngestSettings, run_ingest
@@ -31,11 +32,15 @@ def run_all(
 
     Each job reads only what the one before has stored and is safe to repeat, so after a stop at any
     stage the remedy is to call this again. Failed checks are recorded and logged; since bad rows
-    go to quarantine anyway, they end the run only with `halt_on_failure`.
+    go to quarantine anyway, they end the run only with `halt_on_failure`. An `incremental` run
+    reads only Bronze's new rows; Silver changes in place, so its check always reads all of it.
     """
 
     def checked(layer: str) -> Verdict:
-        verdict = check_layer(lake, layer, threshold)
+        if incremental and layer == "bronze":
+            verdict = check_new_bronze(lake, threshold)
+        else:
+            verdict = check_layer(lake, layer, threshold)
         return verdict.enforce() if halt_on_failure else verdict
 
     run_ingest(feed, lake, replace(settings, trigger_interval=None))

@@ -156,17 +156,27 @@ def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def store(valid: DataFrame, rejected: DataFrame, lake: Lake, order: VersionOrder) -> RefineReport:
     """Merge one valid row per claim into Silver, and quarantine the rejects not yet there."""
-    as_sent = {**claims.CODE_LISTS, "claim_type": "_raw_claim_type"}
-    version = [as_sent.get(name, name) for name in (*claims.EVENT_FIELDS, "enqueued_at")]
     merged, new_rejects = side_by_side(
         lake.spark,
         lambda: lake.silver_by_claim.upsert(valid, order),
-        lambda: lake.quarantine.append_new(rejected, version),
+        lambda: _quarantine(rejected, lake),
     )
     report = RefineReport(merged.inserted, merged.replaced, new_rejects)
     log.log(logging.WARNING if new_rejects else logging.INFO, "Refined: %s", report)
     return report
 
 
+def _quarantine(rejected: DataFrame, lake: Lake) -> int:
+    """A copy has the same enqueue time, so the search skips files outside the rejects' span."""
+    as_sent = {**claims.CODE_LISTS, "claim_type": "_raw_claim_type"}
+    version = [as_sent.get(name, name) for name in (*claims.EVENT_FIELDS, "enqueued_at")]
+    if not lake.quarantine.exists():
+        return lake.quarantine.append_new(rejected, version)
+    enqueued = F.col("enqueued_at")
+    span = rejected.agg(F.unix_micros(F.min(enqueued)), F.unix_micros(F.max(enqueued))).first()
+    in_span = enqueued.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+    return lake.quarantine.append_new(rejected, version, among=in_span | enqueued.isNull())
+
+
 def _is_replayed() -> Column:
     return F.col("_source").startswith(f"{claims.REPLAY}:")

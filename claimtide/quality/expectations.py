@@ -153,15 +153,15 @@ def evaluate(rows: DataFrame, suite: Sequence[Expectation], by: Sequence[str] =
             one_pass.append(_counts(position, expectation, F.count("*"), evaluated, unexpected))
     if one_pass:
         measured.append(rows.groupBy(*by).agg(F.array(*one_pass).alias("_counts")))
+    return judged(reduce(DataFrame.union, measured).select(*by, F.inline("_counts")))
 
+
+def judged(results: DataFrame) -> DataFrame:
+    """`results` with the `success_ratio` and `success` that follow from their counts."""
     evaluated, unexpected = F.col("evaluated_count"), F.col("unexpected_count")
     ratio = F.when(evaluated == 0, 1.0).otherwise(F.try_divide(evaluated - unexpected, evaluated))
-    return (
-        reduce(DataFrame.union, measured)
-        .select(*by, F.inline("_counts"))
-        .withColumn("success_ratio", ratio)
-        .withColumn("success", F.coalesce(ratio >= F.col("mostly"), F.lit(False)))
-    )
+    success = F.coalesce(ratio >= F.col("mostly"), F.lit(False))
+    return results.withColumns({"success_ratio": ratio, "success": success})
 
 
 def with_failed_rules(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
