@@ -1,6 +1,6 @@
 """Streams that follow each claim's current version, however late or often its events arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import claims
@@ -8,14 +8,13 @@ from claimtide.claims import COUNT, NUMBER, TEXT, TIME, schema_of
 from claimtide.functions.calendar import utc_month
 from claimtide.functions.money import cents, to_dollars
 from claimtide.lake import Lake
-from claimtide.operators.skew import narrow_to
-from claimtide.operators.versions import STORED, VersionOrder, first_per_group, with_stored
+from claimtide.operators.versions import VersionOrder, first_per_group
 from claimtide.plans.refine import screen, store
 from claimtide.session import cached
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.consumer import StreamSettings, consume
 from claimtide.streaming.ingest import route
-from claimtide.streaming.state import BatchLog, Ledger, LiveTable, first_sightings
+from claimtide.streaming.state import BatchLog, LiveTable, first_sightings, new_maxima
 
 # Unlike a scheduled merge, a stream must not favour whichever version came first. Stored rows and
 # events are therefore ranked by one order that leaves no ties.
@@ -35,11 +34,10 @@ _SILVER_ORDER = VersionOrder(
         "_source",
     ),
 )
-_MESSAGE_ORDER = VersionOrder("received_at", ("enqueued_at", "message_id"))
 
 _GROUP = schema_of(payer_id=TEXT, claim_month=TIME)
 _MEASURES = schema_of(claim_count=COUNT, cents=NUMBER, denied_count=COUNT)
-_VERSION = schema_of(*_GROUP, *_MEASURES, received_at=TIME, enqueued_at=TIME, message_id=COUNT)
+_SHARE = schema_of(payer=TEXT, month=COUNT, cents=NUMBER, denied=COUNT)
 
 
 def run_silver_upsert(
@@ -81,14 +79,12 @@ class DistinctEvents:
 class LiveTotals:
     """Claims, spend and denials per payer and month, kept current straight from the messages.
 
-    A ledger notes each version that became current, next to the one it displaced. A batch adds the
-    former to the totals and takes back the latter, so no claim is ever aggregated a second time.
+    The stream's state is each claim's current version. A batch adds the versions that became
+    current to the totals and takes back those they displaced, so it never reads other claims.
     """
 
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
-        entry = schema_of(*_VERSION, claim_id=TEXT, **{STORED: _VERSION})
-        self._ledger = Ledger(lake, f"{lake.progress_path}/live_totals/ledger", entry, _current)
         totals = schema_of(*_GROUP, *_MEASURES)
         self._totals = LiveTable(lake, f"{lake.gold_path}/live_totals", totals)
 
@@ -97,15 +93,8 @@ class LiveTotals:
         valid = route(messages.open(self._lake.spark, settings.events_per_batch)).where(
             claims.is_valid()
         )
-        versions = valid.withColumns(
-            {
-                "claim_month": utc_month("service_date"),
-                "claim_count": F.lit(1).cast(COUNT),
-                "cents": cents("claim_amount"),
-                "denied_count": claims.has_status("denied").cast(COUNT),
-            }
-        ).select("claim_id", *_VERSION.names)
-        consume("live_totals", versions, self._write_batch, self._lake, settings)
+        changes = new_maxima(valid, F.col("claim_id"), _version_text())
+        consume("live_totals", changes, self._write_batch, self._lake, settings, "update")
 
     def read(self) -> DataFrame:
         """The current totals of the groups that have claims."""
@@ -116,18 +105,38 @@ class LiveTotals:
             .withColumnRenamed("cents", "total_claim_amount")
         )
 
-    def _write_batch(self, versions: DataFrame, batch_id: int) -> None:
-        with cached(_current(versions)) as best:
-            earlier = narrow_to(self._ledger.before(batch_id), best, "claim_id")
-            paired = with_stored(best, _current(earlier), "claim_id", _VERSION.names)
-            self._ledger.write(paired.where(_MESSAGE_ORDER.beats(F.col(STORED))), batch_id)
+    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        both = F.array(_share(F.col("value"), 1), _share(F.col("displaced"), -1))
+        self._totals.add(changes.select(F.inline(F.array_compact(both))), _GROUP.names, batch_id)
 
-        entries = self._ledger.batch(batch_id)
-        added = entries.select(*_GROUP.names, *_MEASURES.names)
-        displaced = entries.where(F.col(STORED).isNotNull()).select(f"{STORED}.*")
-        taken_back = displaced.select(*_GROUP.names, *(-F.col(name) for name in _MEASURES.names))
-        self._totals.add(added.union(taken_back), _GROUP.names, batch_id)
 
+def _version_text() -> Column:
+    """A version's rank followed by its share of the totals, so that the greatest text is current.
 
-def _current(versions: DataFrame) -> DataFrame:
-    return first_per_group(versions, ["claim_id"], _MESSAGE_ORDER.best_first())
+    That is the version last received, then first enqueued, then with the least message id.
+    """
+    rank = (
+        _sortable(F.unix_micros("received_at")),
+        _sortable(F.bitwise_not(F.unix_micros("enqueued_at"))),
+        _sortable(F.bitwise_not("message_id")),
+    )
+    share = F.struct(
+        F.col("payer_id"),
+        F.unix_micros(utc_month("service_date")),
+        cents("claim_amount"),
+        claims.has_status("denied"),
+    )
+    return F.concat_ws(" ", *rank, F.to_json(share.cast(_SHARE)))
+
+
+def _sortable(number: Column) -> Column:
+    """A long as text that sorts in the same order, with null first."""
+    return F.coalesce(F.lpad(F.hex(number.bitwiseXOR(-(1 << 63))), 16, "0"), F.lit(""))
+
+
+def _share(version: Column, sign: int) -> Column:
+    """What a `_version_text` adds to or takes from its group, or null for no version."""
+    share = F.from_json(F.split(version, " ", 4)[3], _SHARE)
+    group = share["payer"], F.timestamp_micros(share["month"])
+    signed = F.struct(*group, F.lit(sign), share["cents"] * sign, share["denied"] * sign)
+    return F.when(version.isNotNull(), signed.cast(schema_of(*_GROUP, *_MEASURES)))

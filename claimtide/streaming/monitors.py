@@ -12,7 +12,7 @@ from claimtide.functions.calendar import MICROS_PER_HOUR
 from claimtide.lake import Lake
 from claimtide.operators.decode import decode_json
 from claimtide.operators.sequences import Sequences, running_min
-from claimtide.operators.skew import narrow_to
+from claimtide.session import cached
 from claimtide.sources.feeds import Feed
 from claimtide.streaming.consumer import StreamSettings, consume
 from claimtide.streaming.ingest import lacks_identity
@@ -102,17 +102,16 @@ class DenialMonitor:
 class OverdueMonitor:
     """Submissions that went unanswered for more than `due_hours`.
 
-    Answers can arrive before their submissions, so both are kept. Each batch matches up the claims
-    that it mentions, and notes the waits that it began or shortened.
+    Each batch clears the submissions that it answers in time and notes the others, without reading
+    earlier batches. It notes its answers too, as they can arrive before or after a submission.
+    The notes of different batches are matched when the ledger is condensed, and when it is read.
     """
 
     def __init__(self, lake: Lake, due_hours: int = 720) -> None:
         self._lake, self._due_hours = lake, due_hours
-        folder = f"{lake.progress_path}/overdue_claims"
         step = schema_of(claim_id=TEXT, received_at=TIME, is_answer=BooleanType())
-        self._steps = Ledger(lake, f"{folder}/steps", step, lambda steps: steps.distinct())
-        wait = schema_of(claim_id=TEXT, submitted_at=TIME, answered_at=TIME)
-        self._waits = Ledger(lake, f"{folder}/waits", wait, _shortest)
+        folder = f"{lake.progress_path}/overdue_claims/steps"
+        self._steps = Ledger(lake, folder, step, self._unsettled)
 
     def run(self, events: Feed, settings: StreamSettings = StreamSettings()) -> None:
         """Match the submissions and answers of a Bronze feed."""
@@ -126,42 +125,36 @@ class OverdueMonitor:
 
     def read(self) -> DataFrame:
         """The submissions that fell due unanswered before the latest `received_at` seen so far."""
-        now = self._steps.read().select(F.max("received_at")).scalar()
-        due = F.timestamp_micros(F.unix_micros("submitted_at") + self._due_hours * MICROS_PER_HOUR)
-        answered = F.col("answered_at")
+        steps = self._steps.read()
+        now = steps.select(F.max("received_at")).scalar()
         return (
-            _shortest(self._waits.read().where(due < now))
-            .where(answered.isNull() | (answered > due))
-            .select("claim_id", "submitted_at", due.alias("due_at"), answered)
+            self._matched(steps)
+            .where(F.col("is_open") & (F.col("due_at") < now))
+            .select("claim_id", F.col("received_at").alias("submitted_at"), "due_at", "answered_at")
         )
 
     def _write_batch(self, steps: DataFrame, batch_id: int) -> None:
-        self._steps.write(steps.distinct(), batch_id)
-        arrived = self._steps.batch(batch_id)
-        known = narrow_to(self._steps.before(batch_id), arrived, "claim_id")
-        is_answer, is_new = F.col("is_answer"), F.col("is_new")
-        history = (
-            arrived.withColumn("is_new", F.lit(True))
-            .union(known.withColumn("is_new", F.lit(False)))
-            .where(is_answer.isNotNull())
-            .groupBy(*steps.columns)
-            .agg(F.every(is_new).alias("is_new"))
-        )
+        with cached(steps.distinct()) as distinct:
+            self._steps.write(self._unsettled(distinct), batch_id)
+
+    def _unsettled(self, steps: DataFrame) -> DataFrame:
+        """The steps that can still matter: answers, open submissions, and the latest time."""
+        kept = self._matched(steps).where(F.col("is_answer") | F.col("is_open"))
+        clock = steps.select(F.max("received_at").alias("received_at"))
+        return kept.select(*steps.columns).unionByName(clock, allowMissingColumns=True)
+
+    def _matched(self, steps: DataFrame) -> DataFrame:
+        """The distinct submissions and answers with `due_at`, `answered_at` and `is_open`."""
+        is_answer, answered = F.col("is_answer"), F.col("answered_at")
+        history = steps.where(is_answer.isNotNull()).distinct()
         # Going back in time, the least answer passed so far is the next one after a submission.
         latest_first = [-F.unix_micros("received_at"), ~is_answer]
         matched = Sequences.of(history, ["claim_id"], latest_first).scan(
-            answer=running_min(F.when(is_answer, F.struct("received_at", "is_new")))
-        )
-        waits = matched.rows.where(~is_answer & (is_new | F.col("answer.is_new"))).select(
-            "claim_id",
-            F.col("received_at").alias("submitted_at"),
-            F.col("answer.received_at").alias("answered_at"),
+            answered_at=running_min(F.when(is_answer, F.col("received_at")))
         )
-        self._waits.write(waits, batch_id)
-
-
-def _shortest(waits: DataFrame) -> DataFrame:
-    return waits.groupBy("claim_id", "submitted_at").agg(F.min("answered_at").alias("answered_at"))
+        due = F.timestamp_micros(F.unix_micros("received_at") + self._due_hours * MICROS_PER_HOUR)
+        is_open = ~is_answer & (answered.isNull() | (answered > due))
+        return matched.rows.withColumns({"due_at": due, "is_open": is_open})
 
 
 def _window_bounds() -> dict[str, Column]:

@@ -1,9 +1,12 @@
 """What streaming jobs remember between batches, in forms that survive a redone batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from claimtide.claims import COUNT, schema_of
@@ -29,6 +32,42 @@ def first_sightings(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     )
 
 
+def new_maxima(stream: DataFrame, key: Column, value: Column) -> DataFrame:
+    """Each key's greatest text `value` in the batch that raises it, with the one it `displaced`.
+
+    Needs update mode. Spark's state store holds one value per key, and a batch looks up only its
+    own keys. An aggregation could keep the maximum too, but not tell what it was before. Values
+    are reduced before the shuffle, so a much repeated key does not crowd one task.
+    """
+
+    def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = pa.table(batch).group_by("key", use_threads=False).aggregate([("value", "max")])
+            yield from best.select(["key", "value_max"]).to_batches()
+
+    def keep_greatest(
+        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        best = max(max(part["value_max"]) for part in parts)
+        (held,) = state.getOption or (None,)
+        if held is None or best > held:
+            state.update((best,))
+            yield pd.DataFrame({"value": [best], "displaced": [held]}, dtype=object)
+
+    return (
+        stream.select(key.alias("key"), value.alias("value"))
+        .mapInArrow(reduce_locally, "key string, value_max string")
+        .groupBy("key")
+        .applyInPandasWithState(
+            keep_greatest,
+            "value string, displaced string",
+            "value string",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
 class BatchLog:
     """Rows that a stream adds, in one partition per `batch_id`, grouped into epochs."""
 
@@ -59,7 +98,7 @@ class BatchLog:
 
 
 class Ledger(BatchLog):
-    """A log in which every batch looks things up, so its files must not pile up without end.
+    """A log that is always read as a whole, so its files must not pile up without end.
 
     Each epoch opens with what `condense` keeps of the one before, and older epochs are never read
     again. Whoever reads a ledger must not mind rows that are repeated or outdated.

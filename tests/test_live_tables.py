@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,9 @@ from claimtide.sources.feeds import FolderFeed
 from claimtide.streaming import state
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
 from claimtide.streaming.monitors import DenialMonitor, IntakeMonitor, OverdueMonitor
-from tests.builders import ONCE, at, body, bronze, crash, event, feed_of, messages
+from tests.builders import NOON, ONCE, at, body, bronze, crash, event, feed_of, messages
 from tests.comparison import assert_matches_sql, rows_of
+from tests.unreadable import unreadable
 
 
 @pytest.mark.parametrize(
@@ -56,6 +58,57 @@ def test_totals_take_back_an_amended_claim_after_every_batch(spark, lake, tmp_pa
     assert rows_of(totals.read().drop("claim_month")) == [("P2", 1, 0.1, 0)]
 
 
+def test_totals_rank_versions_by_receipt_then_arrival(spark, lake, tmp_path):
+    first = [
+        body("old", payer_id="loses", received_at=None),
+        body("early", payer_id="wins", received_at=datetime(1970, 1, 2)),
+        body("tied", payer_id="loses"),
+    ]
+    second = [
+        body("old", payer_id="wins", received_at=datetime(1950, 1, 1)),
+        body("early", payer_id="loses", received_at=datetime(1969, 12, 31)),
+        body("tied", payer_id='a "payer" with  spaces'),
+    ]
+    feed, totals = feed_of(tmp_path, messages(spark, *first)), LiveTotals(lake)
+    totals.run(feed, ONCE)
+    feed.publish(messages(spark, *second, first_id=-10))
+    totals.run(feed, ONCE)
+    expected = [('a "payer" with  spaces', 1), ("wins", 2)]
+    assert rows_of(totals.read(), "payer_id", "claim_count") == expected
+
+
+@pytest.mark.parametrize("history", [30, 300])
+def test_totals_touch_only_the_claims_of_a_batch(spark, lake, tmp_path, history):
+    earlier = messages(spark, *(body(f"C{n}") for n in range(history)))
+    feed, totals, queries = feed_of(tmp_path, earlier), LiveTotals(lake), []
+    totals.run(feed, ONCE)
+    with unreadable(tmp_path / "feed", tmp_path / "progress"):
+        amendments = [body("C1", claim_amount=float(n), received_at=at(n)) for n in (13, 15, 14)]
+        feed.publish(messages(spark, *amendments, body("new"), first_id=history).coalesce(1))
+        totals.run(feed, replace(ONCE, after_batch=lambda _: queries.extend(spark.streams.active)))
+    (query,) = queries
+    (kept,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, kept.numRowsUpdated) == (4, 2)
+    expected = [("P1", history + 1, history * 100 + 15, 0)]
+    assert rows_of(totals.read().drop("claim_month")) == expected
+
+
+def test_overdue_batches_match_up_without_reading_each_other(spark, lake, tmp_path):
+    def after(days, claim_id, status):
+        return event(claim_id, received_at=NOON + timedelta(days), status=status)
+
+    first = [event("in time"), event("late"), event("never"), after(1, "answer first", "paid")]
+    feed, monitor = feed_of(tmp_path, bronze(spark, *first)), OverdueMonitor(lake)
+    monitor.run(feed, ONCE)
+    assert monitor.read().count() == 0
+    with unreadable(tmp_path / "feed", tmp_path / "progress"):
+        answers = after(30, "in time", "denied"), after(31, "late", "paid")
+        feed.publish(bronze(spark, *answers, event("answer first"), after(40, "C9", "adjusted")))
+        monitor.run(feed, ONCE)
+    overdue = monitor.read().select("claim_id", F.col("answered_at").isNotNull())
+    assert rows_of(overdue) == [("late", True), ("never", False)]
+
+
 def test_old_epochs_of_a_ledger_are_no_longer_needed(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(state, "BATCHES_PER_EPOCH", 2)
     ledger = state.Ledger(lake, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
