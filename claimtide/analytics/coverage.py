@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.calendar import month_number, utc_midnight
 from claimtide.functions.money import sum_cents, to_dollars
-from claimtide.operators.skew import lookup_join
+from claimtide.operators.skew import find_hot_keys, lookup_join
 
 _POLICY = ["member_id", "payer_id"]
 # Stands in for the end of open coverage, beyond the day or month number of any date.
@@ -52,18 +52,33 @@ def claim_eligibility(silver: DataFrame, coverage: DataFrame) -> DataFrame:
     `eligibility` is the first that applies of covered, other_payer, outside_dates and not_enrolled.
     `other_payer_id` is the least other payer that covers the day, and `days_since_end` tells how
     long before it the coverage with the claim's own payer had lapsed.
+
+    The spans of a member with very many claims are searched once per payer and day, not per claim,
+    so the calendar bounds the work for any one member.
     """
     histories = (
         coverage_spans(coverage)
         .groupBy("member_id")
         .agg(F.collect_list(F.struct("payer_id", "span_start", "span_end")).alias("spans"))
     )
-    visits = silver.select("claim_id", "member_id", "payer_id", "service_date_dt")
+    visit = F.struct(*_POLICY, "service_date_dt")
+    visits = silver.select("claim_id", *_POLICY, "service_date_dt")
+    hot = find_hot_keys(visits, ["member_id"])
+    if not hot:
+        return _eligibility(visits, histories, "claim_id")
+    crowded = visits.where(hot.contains_row()).select("claim_id", visit.alias("visit"))
+    distinct = crowded.select("visit").distinct().select("visit", "visit.*")
+    shared = lookup_join(crowded, _eligibility(distinct, histories, "visit"), ["visit"])
+    others = _eligibility(visits.where(~hot.contains_row()), histories, "claim_id")
+    return others.unionByName(shared.drop("visit"))
+
+
+def _eligibility(visits: DataFrame, histories: DataFrame, key: str) -> DataFrame:
     day, payer = F.col("service_date_dt"), F.col("payer_id")
     covering = F.filter("spans", lambda span: _covers(span, day))["payer_id"]
     lapsed = F.filter("spans", lambda span: (span.payer_id == payer) & (span.span_end < day))
-    checked = lookup_join(visits, histories, ["member_id"]).select(
-        "claim_id",
+    checked = visits.join(histories, "member_id", "left").select(
+        key,
         F.array_contains(covering, payer).alias("covered"),
         F.array_contains(F.col("spans.payer_id"), payer).alias("enrolled"),
         F.array_min(F.array_remove(covering, payer)).alias("other_payer_id"),
@@ -76,7 +91,7 @@ def claim_eligibility(silver: DataFrame, coverage: DataFrame) -> DataFrame:
         .otherwise("not_enrolled")
     )
     return checked.select(
-        "claim_id",
+        key,
         eligibility.alias("eligibility"),
         "other_payer_id",
         F.when(~F.col("covered"), F.col("days_since_end")).alias("days_since_end"),
