@@ -79,9 +79,9 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) ->
 
 
 def _tasks_for(scan: DataFrame) -> int | None:
-    """The number of cores, for a scan that is worth a shuffle yet may be a single row group."""
+    """The number of cores, for a scan with so few splits that it may be a single row group."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return cores if 1 < scan.rdd.getNumPartitions() <= cores else None
+    return cores if scan.rdd.getNumPartitions() <= cores else None
 
 
 def _in_place(data_dir: str, table: str, schema: StructType) -> FolderFeed:
