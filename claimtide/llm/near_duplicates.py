@@ -6,9 +6,11 @@ the prefix filtering?", 2012). Each set takes the length with the lowest estimat
 
 Equal sets are joined as one. Sets that may be similar meet in *blocks*, large blocks are cut into
 tiles of bounded size, and a tile reports which sets hang together instead of all of its pairs.
-Shingles are compared by their 64-bit hashes.
+Close near copies in a large block need no tile among themselves; see `cliques`. Shingles are
+compared by their 64-bit hashes.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.llm.batches import text_function
+from claimtide.llm.cliques import clique_links, near_the_centre, near_the_hub
 from claimtide.llm.columns import let, text_of, total, with_fields
 from claimtide.llm.shingles import as_lists, link_tile, shingle_sets
 from claimtide.operators.graphs import connected_components
-from claimtide.operators.skew import lookup_join
+from claimtide.operators.skew import find_hot_keys, lookup_join
 from claimtide.operators.versions import first_per_group
 from claimtide.session import preferring, written
 
@@ -58,7 +61,8 @@ def near_duplicate_groups(
     component only if that has no other. An empty table gives no rows. A task compares two slices
     of about `slice_shingles` at a time, or two sets if they are longer.
     """
-    grouped = _grouped(docs, shingle_words, threshold, text, doc_id, slice_shingles)
+    texts = _named_texts(docs, text, doc_id)
+    grouped = _grouped(texts, shingle_words, threshold, slice_shingles, near_the_centre)
     return grouped.select(
         F.col("name.id").alias(doc_id),
         F.col("size").cast("long").alias("n_shingles"),
@@ -79,7 +83,8 @@ def drop_near_duplicates(
 
     Rows that are equal in id and text count as one, even if they have no words.
     """
-    grouped = _grouped(docs, shingle_words, threshold, text, doc_id, slice_shingles)
+    texts = _named_texts(docs, text, doc_id)
+    grouped = _grouped(texts, shingle_words, threshold, slice_shingles, near_the_hub)
     keepers = grouped.where(F.col("name") == F.col("component")).select("name")
     named = docs.select(_name(F.col(doc_id), text_of(text)), F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields(text))
@@ -87,15 +92,25 @@ def drop_near_duplicates(
     return distinct.join(keepers.distinct(), "name", "left_semi").select("row.*")
 
 
+def _named_texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    return docs.select(_name(F.col(doc_id), text_of(text)), text_of(text).alias("text"))
+
+
 def _grouped(
-    docs: DataFrame, width: int, similarity: float, text: str, doc_id: str, slice_shingles: int
+    texts: DataFrame,
+    width: int,
+    similarity: float,
+    slice_shingles: int,
+    admit: Callable[[DataFrame, Fraction], DataFrame],
 ) -> DataFrame:
-    """Each row's `name`, `size`, `n_links` and `component`, which is the least name in it."""
+    """Each row's `name`, `size`, `n_links` and `component`, which is the least name in it.
+
+    All sets that `admit` lets into a clique count as linked with each other.
+    """
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and shingles need a word")
-    texts = docs.select(_name(F.col(doc_id), text_of(text)), text_of(text).alias("text"))
-    with preferring(docs.sparkSession, _SMALL_BATCHES):
+    with preferring(texts.sparkSession, _SMALL_BATCHES):
         members = written(_as_sets(texts, width, threshold), "shingle-sets")
     distinct = members.groupBy("key").agg(
         F.min("name").alias("name"),
@@ -107,15 +122,18 @@ def _grouped(
     ordered = written(_ordered(sets.where(F.col("shingles").isNotNull()), threshold), "prefixes")
     ordered = ordered.join(sets.select("node", "name", "copies"), "node")
     name_type = sets.schema["name"].dataType.simpleString()
+    blocks = written(_blocks(ordered, threshold), "blocks")
+    crowds = written(_crowds(ordered, blocks, slice_shingles), "crowds")
+    cliques = written(admit(crowds, threshold).drop("shingles"), "cliques")
     links = (
-        _tiles(ordered, written(_blocks(ordered, threshold), "blocks"), slice_shingles)
+        _tiles(ordered, blocks, cliques, slice_shingles)
         .groupBy("block", "left", "right")
         .applyInArrow(
             lambda tile: link_tile(tile, threshold),
             f"source {name_type}, target {name_type}, n_links long",
         )
     )
-    links = written(links, "links")
+    links = written(links.unionByName(clique_links(cliques)), "links")
 
     counts = links.groupBy(F.col("source").alias("first")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links).withColumnRenamed("node", "first")
@@ -284,18 +302,65 @@ def _rare_matches(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.where("enough").select("block", F.inline("ends"))
 
 
-def _tiles(ordered: DataFrame, blocks: DataFrame, slice_shingles: int) -> DataFrame:
-    """The sets of each block, repeated for each pair of slices (`left`, `right`) they are in."""
-    weight = F.greatest("size", F.lit(slice_shingles // _SLICE_SETS))
-    widths = blocks.groupBy("block").agg(
-        F.least(F.ceil(F.sum(weight) / slice_shingles), F.count("*")).alias("slices")
+def _weight(slice_shingles: int) -> Column:
+    """How much of a slice a set takes up."""
+    return F.greatest("size", F.lit(slice_shingles // _SLICE_SETS))
+
+
+def _crowds(ordered: DataFrame, blocks: DataFrame, slice_shingles: int) -> DataFrame:
+    """The sets in blocks of several slices, each proposed for the `clique` of its largest block."""
+    loads = blocks.groupBy("block").agg(F.sum(_weight(slice_shingles)).alias("load"))
+    large = loads.where(F.col("load") > slice_shingles)
+    return (
+        lookup_join(blocks.select("block", "node"), large, ["block"], "inner")
+        .groupBy("node")
+        .agg(F.max(F.struct("load", "block"))["block"].alias("clique"))
+        .join(ordered.select("node", "name", "copies", "shingles"), "node")
     )
-    placed = lookup_join(blocks.drop("size"), widths, ["block"], "inner")
+
+
+def _tiles(
+    ordered: DataFrame, blocks: DataFrame, cliques: DataFrame, slice_shingles: int
+) -> DataFrame:
+    """The sets of each block, repeated for each pair of slices (`left`, `right`) they are in.
+
+    The block's largest clique has the last slices to itself, and those do not meet each other.
+    """
+    members = blocks.join(cliques.select("node", "clique"), "node", "left")
+    widths, hot = _widths(members, slice_shingles), find_hot_keys(blocks, ["block"])
+    placed = lookup_join(members.drop("size"), widths, ["block"], "inner", hot)
+    inside, inner, outer = F.col("clique") == F.col("largest"), F.col("inner"), F.col("outer")
+    lot = F.xxhash64("node")
+    dealt = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    met = F.when(inside, outer).otherwise(outer + inner)
     own, other = F.col("slice"), F.col("other")
     return (
         placed.join(ordered.drop("frequencies"), "node")
-        .withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("slice", dealt)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"left": F.least(own, other), "right": F.greatest(own, other)})
-        .drop("node", "other", "slices")
+        .drop("node", "other", "largest", "inner", "outer")
+    )
+
+
+def _widths(members: DataFrame, slice_shingles: int) -> DataFrame:
+    """Each block's `largest` clique, the `inner` slices that it fills and the `outer` ones.
+
+    A block that is one clique has nothing left to compare, and no row.
+    """
+    load, count = F.col("load"), F.col("count")
+    parts = members.groupBy("block", "clique").agg(
+        F.sum(_weight(slice_shingles)).alias("load"), F.count("*").alias("count")
+    )
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct(load, count, "clique")))
+    inner_load, inner_count = F.zeroifnull(largest["load"]), F.zeroifnull(largest["count"])
+
+    def slices(weight: Column, sets: Column) -> Column:
+        return F.least(F.ceil(weight / slice_shingles), sets)
+
+    widths = parts.groupBy("block").agg(
+        largest["clique"].alias("largest"),
+        slices(inner_load, inner_count).alias("inner"),
+        slices(F.sum(load) - inner_load, F.sum(count) - inner_count).alias("outer"),
     )
+    return widths.where(F.col("outer") > 0)

@@ -53,7 +53,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Join two slices of a block, or one with itself, without listing the linked pairs.
 
     Each linked set gets one row: its name `source`, the name `target` of one set that stands for
-    all it can reach here, and `n_links`, the number of documents that it links with here.
+    all it can reach here, and `n_links`, the number of documents that it links with here. Links
+    within a `clique` are known already and are left out.
     """
     copies = tile["copies"].to_numpy()
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
@@ -87,7 +88,7 @@ def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarra
     row_of[indexed] = np.arange(len(indexed))
 
     above, below = threshold.as_integer_ratio()
-    entries = tile["entries"].to_numpy()
+    entries, cliques = tile["entries"].to_numpy(), tile["clique"].fill_null(-1).to_numpy()
     for probe in left:
         hits = index[row_of[tokens[starts[probe] : starts[probe] + prefixes[probe]]]]
         # A pair may meet in several blocks. It counts in that of its rarest common token.
@@ -97,6 +98,7 @@ def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarra
             (hits.sum(axis=0) >= np.minimum(levels[right], levels[probe]))
             & leads_here[hits.argmax(axis=0)]
             & ((right > probe) | (slices[right] != slices[probe]))
+            & ((cliques[right] != cliques[probe]) | (cliques[probe] < 0))
         ]
         shared = np.bitwise_count(bits[others] & bits[probe]).sum(axis=1, dtype=np.int64)
         yield probe, others[below * shared >= above * (sizes[others] + sizes[probe] - shared)]

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.llm import queries
+from claimtide.llm import near_duplicates, queries
+from claimtide.llm.cliques import near_the_centre
 from claimtide.llm.near_duplicates import (
     MAX_LEVEL,
     cheapest_level,
@@ -32,6 +34,27 @@ def families(rng: random.Random, sizes: list[int], vocabulary: int) -> list[str]
     return texts
 
 
+def edited(rng: random.Random, original: list[str], edits: int) -> str:
+    """A text with so many of its words replaced by new ones."""
+    words = list(original)
+    for at in rng.sample(range(len(words)), edits):
+        words[at] = f"new{rng.getrandbits(40)}"
+    return " ".join(words)
+
+
+@pytest.fixture
+def sets_in_tiles(spark, monkeypatch):
+    """Counts the sets that reach a tile, once for each tile."""
+    counter, link_tile = spark.sparkContext.accumulator(0), near_duplicates.link_tile
+
+    def counting(tile, threshold):
+        counter.add(len(tile))
+        return link_tile(tile, threshold)
+
+    monkeypatch.setattr(near_duplicates, "link_tile", counting)
+    return counter
+
+
 def assert_matches(spark, texts, ids, width, threshold, **options):
     docs = with_clashes(documents(spark, texts, ids))
     found = near_duplicate_groups(docs, width, float(threshold), **options).collect()
@@ -54,6 +77,51 @@ def test_a_large_family_in_many_tiles_with_hot_keys(spark, tiny_hot_keys):
     assert_matches(spark, texts, list(range(len(texts))), 3, "0.9", slice_shingles=1500)
 
 
+def test_crowds_of_close_and_distant_copies_keep_exact_link_counts(spark, tiny_hot_keys):
+    rng = random.Random(15)
+    first = prose(rng, 200)
+    originals = [first, first[:190] + prose(rng, 10), prose(rng, 150)]
+    texts = [edited(rng, own, rng.randrange(5)) for own in originals for _ in range(70)]
+    texts += texts[::9]
+    assert_matches(spark, texts, rng.sample(range(999), len(texts)), 3, "0.9", slice_shingles=3000)
+
+
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, sets_in_tiles):
+    rng = random.Random(16)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, 1) for _ in range(1500)] + [edited(rng, original, 2)]
+    found = near_duplicate_groups(documents(spark, texts), 3, 0.9, slice_shingles=4000)
+    assert {(row["component_id"], row["n_links"]) for row in records(found)} == {(0, 1500)}
+    # Tiles for all pairs of the 75 slices would hold each set 75 times.
+    assert 0 < sets_in_tiles.value < 4 * len(texts)
+
+
+def test_copies_linked_only_by_their_original_are_dropped_without_tiles(spark, sets_in_tiles):
+    rng = random.Random(17)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, 3) for _ in range(1500)] + [" ".join(original)]
+    kept = drop_near_duplicates(documents(spark, texts), 3, 0.9, slice_shingles=4000)
+    assert [row["doc_id"] for row in records(kept)] == [0]
+    assert sets_in_tiles.value < 4 * len(texts)
+
+
+def test_dropping_from_crowds_keeps_one_of_each_true_group(spark, tiny_hot_keys):
+    rng = random.Random(18)
+    original = prose(rng, 200)
+    texts = families(rng, [90], 5000) + [edited(rng, original, rng.randrange(7)) for _ in range(90)]
+    ids = rng.sample(range(999), len(texts))
+    kept = drop_near_duplicates(documents(spark, texts, ids), slice_shingles=1500)
+    groups = {group for _, _, group, _ in brute_force.jaccard_groups(ids, texts, 5, "0.8")}
+    assert [row["doc_id"] for row in records(kept)] == sorted(groups)
+
+
+def test_a_clique_reaches_exactly_half_the_allowed_distance(spark):
+    sizes = [100, 100, 100, 95, 94]
+    sets = spark.createDataFrame([(0, list(range(n))) for n in sizes], ["clique", "shingles"])
+    close = near_the_centre(sets, Fraction(9, 10)).collect()
+    assert sorted(len(row.shingles) for row in close) == [95, 100, 100, 100]
+
+
 def test_the_threshold_long_texts_and_odd_rows(spark):
     rng = random.Random(13)
     words, book = prose(rng, 102), prose(rng, 60_000)
