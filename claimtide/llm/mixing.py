@@ -4,9 +4,9 @@ A document need not belong to one domain: it counts towards each by its posterio
 how often it is expected to be used. Projected gradient descent fits the rates, starting from 1, to
 minimise the sum over domains of (expected tokens - target tokens)**2 / present tokens.
 
-A step moves each rate by its posteriors times one small vector, and then clips it. That vector
-comes from one aggregate over all documents, so the vectors are all that is ever collected, and
-any task can work out a document's rate from them.
+A step moves each rate by its posteriors times one small vector, and then raises it to 0 if it is
+below. That vector comes from one aggregate over all documents, which tries several step lengths at
+once. So the vectors are all that is ever kept, and any task can work out a rate from them.
 """
 
 import logging
@@ -23,6 +23,10 @@ from claimtide.session import written
 
 log = logging.getLogger(__name__)
 
+# The problem's curvature is at most 1, so length 1 is always safe. A rare domain needs longer
+# steps, as most of its present tokens are small posteriors of other domains' documents.
+_STEP_LENGTHS = [4.0**n for n in range(8)]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -30,7 +34,7 @@ class Mixture:
 
     classifier: DomainClassifier
     steps: list[list[float]]
-    max_rate: float
+    max_rate: float | None
     expected_tokens: dict[str, float]
     target_tokens: dict[str, float]
 
@@ -40,43 +44,65 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     tokens: int | None = None,
-    max_rate: float = 4.0,
+    max_rate: float | None = None,
     text: str = "text",
     tolerance: float = 5e-4,
-    max_steps: int = 40,
+    max_steps: int | None = None,
 ) -> Mixture:
-    """Rates from 0 to `max_rate` that share out `tokens`, by default as many as now, by `weights`.
+    """Nonnegative rates that share out `tokens`, by default as many as now, by `weights`.
 
     A domain without a weight has the target 0, and a weight for a domain that the classifier does
-    not know is shared among the others. If no weight or no token is left, all rates are 1. The fit
-    ends when a step moves no total by `tolerance` of all tokens; targets that are out of reach are
-    then met as closely as the rates allow, which the result tells.
+    not know is shared among the others. If no weight or no token is left, all rates are 1. Rates
+    and steps have no upper bound unless `max_rate` or `max_steps` is given.
+
+    The fit ends when every total is within `tolerance` of all tokens from its target, or when the
+    best step moves none by that much. A target that is then further off is logged as a warning.
     """
-    if min(weights.values(), default=0) < 0 or max_rate < 1:
-        raise ValueError("Weights must not be negative, and max_rate must be at least 1")
+    if not all(0 <= amount < np.inf for amount in (*weights.values(), tokens or 0)):
+        raise ValueError("Weights and tokens must be finite and not negative")
+    if tolerance <= 0 or (max_rate is not None and max_rate < 1):
+        raise ValueError("The tolerance must be positive, and max_rate must be at least 1")
     domains = classifier.domains
     described = docs.select(classifier.memberships(text_of(text)).alias("own"))
     members = written(described, "memberships").select("own.*")
 
-    def totals(steps: list[list[float]]) -> np.ndarray:
-        used = (F.col("n_tokens") * _rate(F.col("posteriors"), steps, max_rate)).alias("used")
-        sums = (F.sum(F.col("used") * F.col("posteriors")[i]) for i in range(len(domains)))
-        (row,) = with_fields(members, F.struct(used)).agg(F.array(F.count("*"), *sums)).first()
-        return np.array([value or 0.0 for value in row[1:]])
+    def totals(steps: list[list[float]], trials: np.ndarray) -> np.ndarray:
+        """The tokens by domain after `steps` and one more, with a row for each of `trials`."""
+        posteriors = F.col("posteriors")
+        rated = with_fields(members, F.struct(_rate(posteriors, steps, max_rate).alias("rate")))
+        used = F.transform(
+            constant(trials.tolist(), "array<array<double>>"),
+            lambda step: F.col("n_tokens") * _descend(F.col("rate"), posteriors, step, max_rate),
+        )
+        sums = (F.sum(F.col("used")[k] * posteriors[i]) for k, i in np.ndindex(trials.shape))
+        tried = with_fields(rated, F.struct(used.alias("used")))
+        (row,) = tried.agg(F.array(F.count("*"), *sums)).first()
+        return np.reshape([value or 0.0 for value in row[1:]], trials.shape)
 
     steps: list[list[float]] = []
-    present = expected = targets = totals(steps)
+    present = expected = targets = totals(steps, np.zeros((1, len(domains))))[0]
     shares = np.array([weights.get(domain, 0.0) for domain in domains])
     if shares.sum() > 0 and present.sum() > 0:
         targets = shares / shares.sum() * (present.sum() if tokens is None else tokens)
-        while len(steps) < max_steps:
-            # Scaled like this, the problem's curvature is at most 1, so a whole step is safe.
-            steps.append(((expected - targets) / np.maximum(present, 1.0)).tolist())
-            before, expected = expected, totals(steps)
-            if np.abs(expected - before).max() <= tolerance * targets.sum():
+        scale = np.maximum(present, 1.0)
+        while max_steps is None or len(steps) < max_steps:
+            trials = np.outer(_STEP_LENGTHS, (expected - targets) / scale)
+            reached = totals(steps, trials)
+            best = ((reached - targets) ** 2 / scale).sum(axis=1).argmin()
+            steps.append(trials[best].tolist())
+            moved, expected = np.abs(reached[best] - expected).max(), reached[best]
+            if min(moved, np.abs(expected - targets).max()) <= tolerance * targets.sum():
                 break
     expected_tokens, target_tokens = (dict(zip(domains, x.tolist())) for x in (expected, targets))
     log.info("Expecting %s for the targets %s", expected_tokens, target_tokens)
+    gap = np.abs(expected - targets).max(initial=0.0)
+    if gap > tolerance * targets.sum():
+        log.warning(
+            "A target is missed by %.0f tokens: %s instead of %s",
+            gap,
+            expected_tokens,
+            target_tokens,
+        )
     return Mixture(classifier, steps, max_rate, expected_tokens, target_tokens)
 
 
@@ -110,9 +136,15 @@ def mix(
     return rated.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _rate(posteriors: Column, steps: list[list[float]], max_rate: float) -> Column:
-    def descend(rate: Column, step: Column) -> Column:
-        gradient = total(F.zip_with(posteriors, step, lambda share, excess: share * excess))
-        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+def _rate(posteriors: Column, steps: list[list[float]], max_rate: float | None) -> Column:
+    return F.aggregate(
+        constant(steps, "array<array<double>>"),
+        F.lit(1.0),
+        lambda rate, step: _descend(rate, posteriors, step, max_rate),
+    )
+
 
-    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(1.0), descend)
+def _descend(rate: Column, posteriors: Column, step: Column, max_rate: float | None) -> Column:
+    gradient = total(F.zip_with(posteriors, step, lambda share, excess: share * excess))
+    moved = F.greatest(rate - gradient, F.lit(0.0))
+    return moved if max_rate is None else F.least(moved, F.lit(float(max_rate)))

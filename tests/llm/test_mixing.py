@@ -73,6 +73,28 @@ def test_rates_stay_within_bounds_when_targets_are_out_of_reach(corpus):
         fit_mixture(docs, classifier, {"code": -1})
 
 
+@pytest.mark.parametrize("n_words", [50, 5000], ids=["2 in 100 tokens", "2 in 10000 tokens"])
+def test_rare_domains_are_repeated_until_they_meet_their_targets(spark, corpus, caplog, n_words):
+    rng = random.Random(24)
+    texts = [text(rng, "prose", n_words) for _ in range(192)]
+    texts += [text(rng, domain, 50) for domain in ["code", "figures"] * 4]
+    docs, weights = documents(spark, texts), {"code": 0.3, "figures": 0.2, "prose": 0.5}
+    mixture = fit_mixture(docs, corpus[1], weights)
+    rows = records(with_rates(docs, mixture))
+    all_tokens = sum(row["n_tokens"] for row in rows)
+    shares = {domain: n / all_tokens for domain, n in expected_tokens(rows).items()}
+    assert shares == pytest.approx(weights, abs=5e-4)
+    assert all(abs(row["copies"] - row["rate"]) < 1 for row in rows)
+    assert mix(docs, mixture).count() == sum(row["copies"] for row in rows)
+    assert "missed" not in caplog.text
+
+
+@pytest.mark.parametrize("limit", [{"max_rate": 2}, {"max_steps": 0}])
+def test_a_missed_target_is_warned_of(corpus, caplog, limit):
+    fit_mixture(*corpus, {"figures": 1, "prose": 1}, **limit)
+    assert [r.levelname for r in caplog.records if "missed" in r.getMessage()] == ["WARNING"]
+
+
 def test_odd_tables(spark, corpus):
     texts = ["ab cd", "ab cd", "rest " * 200_000, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts, [0, 0, *range(1, len(texts) - 2), None]))
