@@ -14,15 +14,16 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches as structs of `start`, `end`, `value` and `context`.
 
-    The context is the text on both sides, up to the neighbouring matches.
+    The context is the text on both sides, including any other matches that lie there.
     """
 
-    def place(found: Column, gaps: Column) -> Column:
+    def place(found: Column, gaps: Column, letters: Column) -> Column:
         def describe(end: Column, i: Column) -> Column:
-            before = F.right(gaps[i], F.lit(CONTEXT_BEFORE))
-            after = F.left(gaps[i + 1], F.lit(CONTEXT_AFTER))
+            start = end - F.length(found[i])
+            before = _between(letters, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+            after = _between(letters, end, end + CONTEXT_AFTER)
             return F.struct(
-                (end - F.length(found[i])).alias("start"),
+                start.alias("start"),
                 end.alias("end"),
                 found[i].alias("value"),
                 F.concat_ws(" ", before, after).alias("context"),
@@ -32,7 +33,10 @@ def matches(text: Column, pattern: str) -> Column:
         return F.transform(running(steps, operator.add), describe)
 
     def locate(found: Column) -> Column:
-        placed = let(F.split(text, pattern), lambda gaps: place(found, gaps))
+        placed = let(
+            F.split(text, pattern),
+            lambda gaps: let(F.split(text, ""), lambda letters: place(found, gaps, letters)),
+        )
         return F.when(F.size(found) > 0, placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -71,18 +75,19 @@ def redacted(text: Column, spans: Column) -> Column:
     """
 
     def rewrite(letters: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(letters, start + 1, end - start), "")
-
         def piece(found: Column, i: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
             start = found["start"]
-            return F.when(start >= covered[i], F.concat(between(covered[i], start), tag))
+            return F.when(start >= covered[i], F.concat(_between(letters, covered[i], start), tag))
 
-        rest = between(covered[F.size(spans)], F.size(letters))
+        rest = _between(letters, covered[F.size(spans)], F.size(letters))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     ends = running(F.array_prepend(spans["end"], 0), F.greatest)
-    # An array is cut in constant time, whereas `substring` counts from the start every time.
     rewritten = let(F.split(text, ""), lambda letters: let(ends, lambda e: rewrite(letters, e)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+
+def _between(letters: Column, start: Column, end: Column) -> Column:
+    # An array is cut in constant time, whereas `substring` counts from the start every time.
+    return F.array_join(F.slice(letters, start + 1, end - start), "")

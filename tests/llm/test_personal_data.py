@@ -57,6 +57,20 @@ def test_nearby_words_move_the_score(spark):
     assert [row["spans"][0]["score"] for row in found] == [0.55, 0.75, 1.0]
 
 
+def test_context_reaches_past_neighbouring_matches(spark):
+    phones, tags = "555-010-2030 or 555-010-2031", "[LOCAL_PHONE] or [LOCAL_PHONE]"
+    cases = {
+        f"call {phones}": f"call {tags}",
+        f"{phones} fax": f"{tags} fax",
+        f"{phones}  fax": "555-010-2030 or [LOCAL_PHONE]  fax",
+        f"call {'😀' * 18} {phones}": f"call {'😀' * 18} {tags}",
+        f"call {'😀' * 19} {phones}": f"call {'😀' * 19} [LOCAL_PHONE] or 555-010-2031",
+        "NPI 1234567893, 1234567893, 1234567893": "NPI [NPI], [NPI], [NPI]",
+    }
+    redacted = [row["text"] for row in records(redact_personal_data(documents(spark, cases)))]
+    assert redacted == list(cases.values())
+
+
 def test_long_and_hostile_texts_take_linear_time(spark):
     texts = ["7" * 500_000, "1 " * 250_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000]
     texts.append("é a@b.org " * 30_000)
