@@ -1,8 +1,8 @@
 """Find passwords, keys and tokens, with Spark's own functions only.
 
 Three well-known shapes are always reported. Any other long run of key characters is a candidate:
-a window slides over it, and it is a secret if the Shannon entropy of some window is high for the
-candidate's character class and no allow-list entry explains it.
+a window slides over each character class's runs within it, and it is a secret if the Shannon
+entropy of some window is high for that class and no allow-list entry explains the candidate.
 """
 
 import math
@@ -39,7 +39,7 @@ _ASCII = 128
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates that match `pattern` are drawn from `size` symbols."""
+    """The `size` symbols that match `pattern`."""
 
     pattern: str
     size: int
@@ -55,9 +55,11 @@ class CharacterClass:
 
 # From the narrowest to the widest: hexadecimal, one case with digits, base 64.
 CHARACTER_CLASSES = (
-    CharacterClass("^(?:[0-9a-f]++|[0-9A-F]++)$", 16),
-    CharacterClass("^(?:[0-9a-z]++|[0-9A-Z]++)$", 36),
-    CharacterClass("^", 64),
+    CharacterClass("[0-9a-f]", 16),
+    CharacterClass("[0-9A-F]", 16),
+    CharacterClass("[0-9a-z]", 36),
+    CharacterClass("[0-9A-Z]", 36),
+    CharacterClass(_KEY_CHARACTER, 64),
 )
 
 
@@ -101,18 +103,24 @@ def secret_spans(
 ) -> Column:
     """The secrets as spans (`kind`, `start`, `end`, `score`), by start and then by kind.
 
-    Known shapes score 1. Spans of the kind `entropy` score their peak entropy as a share of what
-    random symbols of their class would have; they may lie within a known shape. A candidate in
-    which any of the `allowed` expressions is found is left out.
+    Known shapes score 1. Spans of the kind `entropy` cover a whole candidate and have the best
+    score among its runs: the peak entropy as a share of what random symbols of the run's class
+    would have. They may lie within a known shape. A candidate in which any of the `allowed`
+    expressions is found is left out.
     """
+    entropies = {own.pattern: own.random_entropy(window) for own in CHARACTER_CLASSES}
+
+    def run_score(run: Column) -> Column:
+        expected = F.coalesce(*(F.when(run.rlike(f"^{p}++$"), n) for p, n in entropies.items()))
+        return F.least(peak_entropy(run, window) / expected, F.lit(1.0))
 
     def randomness(candidate: Column) -> Column:
-        entropies = {own.pattern: own.random_entropy(window) for own in CHARACTER_CLASSES}
-        expected = F.coalesce(*(F.when(candidate.rlike(p), bits) for p, bits in entropies.items()))
+        runs = (F.regexp_extract_all(candidate, F.lit(f"{p}{{{window},}}+"), 0) for p in entropies)
+        scores = F.transform(F.array_distinct(F.concat(*runs)), run_score)
         explained = F.lit(False)
         for pattern in allowed:
             explained |= candidate.rlike(pattern)
-        return F.when(~explained, F.least(peak_entropy(candidate, window) / expected, F.lit(1.0)))
+        return F.when(~explained, F.array_max(scores))
 
     def scored(match: Column) -> Column:
         return span(match, "entropy", let(F.rtrim(match["value"], F.lit("=")), randomness))

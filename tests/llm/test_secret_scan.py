@@ -61,6 +61,25 @@ def test_random_keys_of_each_class_are_found(spark, alphabet):
     assert sum(row["redacted"] == "é use [ENTROPY] here" for row in found) >= 196
 
 
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", "0123456789abcdef", string.ascii_lowercase + string.digits]
+)
+def test_a_prefix_or_suffix_does_not_hide_a_key(spark, alphabet):
+    rng = random.Random(5)
+    keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(200)]
+    forms = ["{}", "key_{}", "sk-{}", "liveKey{}", "{}_Prod"]
+    texts = [form.format(key) for form in forms for key in keys]
+    found = {
+        row["text"][span["start"] : span["end"]]
+        for row in records(find_secrets(documents(spark, texts)))
+        for span in row["spans"]
+        if span["kind"] == "entropy"
+    }
+    bare = found.intersection(keys)
+    assert len(bare) >= 196
+    assert {form.format(key) for form in forms for key in bare} <= found
+
+
 def test_a_key_is_found_within_padding_and_harmless_strings_are_not(spark):
     key = "q8Zr2LmX0vTb7KdW4nYc9HsE"
     harmless = [
