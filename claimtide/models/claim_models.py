@@ -12,9 +12,10 @@ import logging
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, HashingTF, SQLTransformer
 from pyspark.ml.linalg import Vector, Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -116,8 +117,32 @@ def _fit_terms(examples: DataFrame, regression: Estimator, penalty: float) -> Pi
         (distinct,) = terms.agg(F.approx_count_distinct("term")).first()
         vocabulary = HashingTF(numFeatures=min(distinct * _SLOTS_PER_TERM, _MAX_SLOTS), **columns)
         regression.setParams(regParam=penalty / count, standardization=False, tol=1e-4)
-        fitted = regression.fit(vocabulary.transform(examples))
-    return _stages(vocabulary, fitted.coefficients, fitted.intercept)
+        weights, intercept = _fit_used_slots(examples, vocabulary, regression)
+    return _stages(vocabulary, weights, intercept)
+
+
+def _fit_used_slots(
+    examples: DataFrame, vocabulary: HashingTF, regression: Estimator
+) -> tuple[Vector, float]:
+    """The weight of each of the vocabulary's slots, and the intercept.
+
+    Every step of a fit sends the driver a dense gradient. Most slots hold no term and keep the
+    weight zero, so the others are numbered without gaps and fitted alone.
+    """
+    hashed = F.unwrap_udt("features")
+    occurrences = F.zip_with(
+        hashed["indices"],
+        hashed["values"],
+        lambda slot, times: F.array_repeat(slot.cast("string"), times.cast("int")),
+    )
+    slotted = vocabulary.transform(examples).select(F.flatten(occurrences).alias("slots"), "label")
+    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_MAX_SLOTS)
+    used = counter.fit(slotted)
+    fitted = regression.fit(used.transform(slotted))
+    slots = np.array(used.vocabulary, dtype=np.int32)
+    order, weights = slots.argsort(), fitted.coefficients.toArray()
+    spread = Vectors.sparse(vocabulary.getNumFeatures(), slots[order], weights[order])
+    return spread, fitted.intercept
 
 
 def _stages(vocabulary: HashingTF, weights: Vector, intercept: float) -> PipelineModel:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from claimtide.functions.calendar import instant
@@ -22,6 +23,19 @@ UNSEEN = {"payer_id": "?", "provider_npi": "?", "diagnosis_codes": "?", "procedu
 BLANK = {"provider_npi": None, "diagnosis_codes": None, "procedure_codes": None}
 
 
+def fitted_widths(monkeypatch, regression: type) -> list[int]:
+    """Gets the number of coefficients, and so the length of each gradient, of every later fit."""
+    widths, fit = [], regression.fit
+
+    def noting_width(estimator, examples):
+        fitted = fit(estimator, examples)
+        widths.append(fitted.numFeatures)
+        return fitted
+
+    monkeypatch.setattr(regression, "fit", noting_width)
+    return widths
+
+
 def test_denial_risk_ranks_later_claims_and_beats_a_constant(spark, medium_extract):
     scored = queries.denial_risk_model(spark, medium_extract).toPandas()
     assert scored.claim_id.is_unique and scored.denial_probability.between(0, 1, "neither").all()
@@ -67,6 +81,19 @@ def test_scores_ignore_the_outcome_and_exist_for_any_claim(
     assert caplog.text.count("no claims to train on") == 1
 
 
+def test_the_denial_model_fits_no_more_coefficients_than_terms(spark, monkeypatch):
+    widths = fitted_widths(monkeypatch, LogisticRegression)
+    rows = [
+        claim(f"C{n}", provider_npi=f"N{n % 4}", status="paid" if n % 4 else "denied")
+        for n in range(400)
+    ]
+    claims = silver(spark, *rows)
+    risky = DenialModel.fit(claims).score(claims).where("denial_probability > 0.5")
+    assert rows_of(risky, "provider_npi") == [("N0",)] * 100
+    # Four providers, a payer, a type, two codes, their two counts and seven doublings.
+    assert len(widths) == 1 and widths[0] <= 17
+
+
 def test_a_saved_model_scores_the_same(spark, small_extract, tmp_path):
     claims = extracts.silver(spark, small_extract)
     model = PriceModel.fit(claims)
