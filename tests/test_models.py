@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from claimtide.functions.calendar import instant
@@ -94,6 +95,20 @@ def test_the_denial_model_fits_no_more_coefficients_than_terms(spark, monkeypatc
     assert len(widths) == 1 and widths[0] <= 17
 
 
+def test_the_price_model_fits_no_more_coefficients_than_terms(spark, monkeypatch):
+    widths, prices = fitted_widths(monkeypatch, LinearRegression), {"N0": 50.0, "N1": 400.0}
+    rows = [
+        claim(f"C{provider}{n}", provider_npi=provider, claim_amount=price)
+        for provider, price in prices.items()
+        for n in range(200)
+    ]
+    claims = silver(spark, *rows)
+    priced = rows_of(PriceModel.fit(claims).score(claims), "provider_npi", "expected_amount")
+    assert dict(priced) == pytest.approx(prices, rel=0.02)
+    # Two providers, a payer, a type, a procedure and its count.
+    assert len(widths) == 1 and widths[0] <= 6
+
+
 def test_a_saved_model_scores_the_same(spark, small_extract, tmp_path):
     claims = extracts.silver(spark, small_extract)
     model = PriceModel.fit(claims)
