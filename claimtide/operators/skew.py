@@ -7,6 +7,7 @@ found in a thin sample. The sample only decides how work is spread; results neve
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 PROBES = 16
 MAX_BROADCAST_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 16
+# In a Bloom filter of 64-bit words, these let about 3% of all other keys pass.
+_KEYS_PER_WORD, _BITS_PER_KEY = 8, 4
+MAX_FILTER_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -108,3 +112,20 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     width = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = keys.agg(F.zeroifnull(F.sum(width))).first()
     return rows.join(F.broadcast(keys), key, "left_semi") if size <= MAX_BROADCAST_BYTES else rows
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may be among the `count` keys of `wanted`, and all the others.
+
+    `rows` are not shuffled: the wanted keys are broadcast as a Bloom filter of bounded size. More
+    keys than it was made for only move rows from the second part to the first.
+    """
+    words = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    digest = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -8,13 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimtide.operators.skew import narrow_to
+from claimtide.operators.skew import sift
 from claimtide.operators.versions import STORED, VersionOrder, with_stored
 from claimtide.sources.files import Journal
 from claimtide.sources.staging import Plan, StagedChanges
 from claimtide.sources.tables import collect_partitions
 
+# A rewrite combines a partition's smaller files, and copies the others without a shuffle.
+SMALL_FILE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -52,37 +56,50 @@ class KeyedTable(StagedChanges):
         """Save the winning incoming rows, and the stored rows beside those that they replace."""
         table, incoming = self.table, self.table.completed(incoming)
         stored, old = table.read(), F.col(STORED)
-        rivals = narrow_to(stored, incoming, self.key)
+        rivals, _ = sift(stored, incoming, self.key, incoming.count())
         winners = with_stored(incoming, rivals, self.key, [*order.columns, *table.partition_by])
         winners = winners.where(order.beats(old)).select(*table.schema.names, STORED)
 
         old_place = F.struct(*(old[name].alias(name) for name in table.partition_by))
         observation = Observation()
-        winners.observe(
+        observed = winners.observe(
             observation,
             collect_partitions(F.struct(*table.partition_by)).alias("entered"),
             collect_partitions(F.when(old.isNotNull(), old_place)).alias("left"),
             F.count_if(old.isNull()).alias("inserted"),
             F.count(old).alias("replaced"),
-        ).write.parquet(f"{folder}/winners")
+        )
+        marked = observed.select(*table.schema.names, old.isNotNull().alias("_replaces"))
+        marked.write.parquet(f"{folder}/winners", compression="zstd")
         moves = observation.get
 
         entered, left = (set(map(tuple, moves.pop(way))) for way in ("entered", "left"))
         if left:
-            staged = table.spark.read.schema(winners.schema).parquet(f"{folder}/winners")
-            outdated = staged.where(old.isNotNull()).select(self.key)
-            touched = stored.where(table.within(left))
-            touched.join(outdated, self.key, "left_anti").write.parquet(f"{folder}/kept")
+            staged = table.spark.read.schema(marked.schema).parquet(f"{folder}/winners")
+            outdated = staged.where("_replaces").select(self.key)
+            kept = self._without(stored.where(table.within(left)), outdated, moves["replaced"])
+            kept.write.parquet(f"{folder}/kept", compression="zstd")
         return {"partitions": sorted(entered | left), "grown": sorted(entered - left), **moves}
 
+    def _without(self, stored: DataFrame, outdated: DataFrame, count: int) -> DataFrame:
+        """The rows that stay. Those that come straight from a large file are `_clustered`."""
+        sized = stored.withColumn("_clustered", F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
+        suspects, others = sift(sized, outdated, self.key, count)
+        cleared = suspects.join(outdated, self.key, "left_anti")
+        return others.unionByName(cleared.withColumn("_clustered", F.lit(False)))
+
     def _publish(self, folder: str, plan: Plan, again: bool) -> None:
         table, reader = self.table, self.table.spark.read.schema(self.table.schema)
         grown = set(map(tuple, plan.get("grown", ())))
         rewritten = set(map(tuple, plan["partitions"])) - grown
         winners, is_added = reader.parquet(f"{folder}/winners"), table.within(grown)
         if rewritten:
-            kept = reader.parquet(f"{folder}/kept")
-            table.replace(kept.union(winners.where(~is_added)), rewritten)
+            marked = StructType([*table.schema]).add("_clustered", "boolean")
+            kept = table.spark.read.schema(marked).parquet(f"{folder}/kept")
+            is_clustered = F.col("_clustered").eqNullSafe(True)
+            clustered = kept.where(is_clustered).drop("_clustered")
+            scattered = kept.where(~is_clustered).drop("_clustered")
+            table.replace(scattered.union(winners.where(~is_added)), rewritten, clustered)
         if grown and again:
             table.append_new(winners.where(is_added), [self.key], among=is_added)
         elif grown:

@@ -141,10 +141,16 @@ class Table:
             fresh = fresh.join(known, F.struct(*identity) == F.col("_known"), "left_anti")
         return self.append(fresh)
 
-    def overwrite_partitions(self, rows: DataFrame) -> set[Partition]:
-        """Replace the partitions that `rows` has, keep all others, and return those written."""
+    def overwrite_partitions(
+        self, rows: DataFrame, clustered: DataFrame | None = None
+    ) -> set[Partition]:
+        """Replace the partitions that `rows` has, keep all others, and return those written.
+
+        `clustered` are further rows that need no shuffle, as each task has them in long runs of
+        one partition.
+        """
         written = collect_partitions(F.struct(*self.partition_by))
-        return set(map(tuple, self._write_clustered(rows, "overwrite", written)))
+        return set(map(tuple, self._write_clustered(rows, "overwrite", written, clustered)))
 
     def overwrite_one_partition(self, rows: DataFrame) -> int:
         """Like `overwrite_partitions` for rows that need no shuffle, as those of one partition.
@@ -153,13 +159,18 @@ class Table:
         """
         return self._write(rows, "overwrite", F.count("*"))
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        clustered: DataFrame | None = None,
+    ) -> None:
         """Make `rows` the whole content of the table, or of some equally deep `partitions`.
 
         Unlike `overwrite_partitions`, this also empties those partitions that get no rows.
         """
         existed = self.exists()
-        written = self.overwrite_partitions(rows)
+        written = self.overwrite_partitions(rows, clustered)
         unsettled = {()} if partitions is None else set(map(tuple, partitions)) - written
         if not existed or not unsettled:
             return
@@ -185,9 +196,14 @@ class Table:
         distinct = stored.select(*self.partition_by).distinct()
         return {tuple(row[0]) for row in distinct.select(_as_partition(F.struct("*"))).collect()}
 
-    def _write_clustered(self, rows: DataFrame, mode: str, measure: Column) -> Any:
+    def _write_clustered(
+        self, rows: DataFrame, mode: str, measure: Column, as_they_are: DataFrame | None = None
+    ) -> Any:
         """Few files per partition; adaptive execution splits a partition too large for one task."""
         clustered = self.completed(rows).hint("rebalance", *self.partition_by)
+        if as_they_are is not None:
+            names = self.schema.names
+            clustered = clustered.select(*names).union(self.completed(as_they_are).select(*names))
         with preferring(rows.sparkSession, _MANY_WRITERS if self.partition_by else _FEW_WRITERS):
             return self._write(clustered, mode, measure)
 

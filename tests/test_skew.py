@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtide.operators import sequences
+from claimtide.operators import skew
 from claimtide.operators.quantiles import exact_quantiles
 from claimtide.operators.sequences import Sequences
 from claimtide.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup_join, narrow_to
@@ -94,6 +95,15 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, lopsided):
     assert narrow_to(lopsided, spark.range(1_000_000), "id") is lopsided
 
 
+@pytest.mark.parametrize(("words", "most"), [(1_000, 2_000), (1, 20_000)])
+def test_sifting_misses_no_wanted_key_however_full_the_filter(spark, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "MAX_FILTER_WORDS", words)
+    parts = skew.sift(spark.range(20_000), spark.range(1_000), "id", 1_000)
+    suspects, others = map(rows_of, parts)
+    assert sorted(suspects + others) == [(n,) for n in range(20_000)]
+    assert all(n >= 1_000 for (n,) in others) and len(suspects) <= most
+
+
 @pytest.mark.usefixtures("tiny_hot_keys")
 def test_quantiles_are_the_values_at_their_exact_rank(spark):
     dice, percents = random.Random(0), (7, 50, 95, 100)

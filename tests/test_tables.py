@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from claimtide.functions.calendar import instant
 from claimtide.operators.versions import VersionOrder
 from claimtide.sources.compaction import Compaction
 from claimtide.sources.files import Journal
@@ -14,6 +16,7 @@ from claimtide.sources.merge import KeyedTable, MergeCounts
 from claimtide.sources.tables import Table
 from tests.builders import crash, table
 from tests.comparison import rows_of
+from tests.work import noting
 
 COLUMNS = "key string, version int, month timestamp, kind string"
 JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
@@ -146,6 +149,31 @@ def test_a_merge_rewrites_only_what_it_touches(stored, rows):
     assert not list(Path(stored.path, "_staging").iterdir())
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_merge_copies_the_bystanders_of_a_large_file_without_a_shuffle(
+    spark, tmp_path, rows, monkeypatch, file_format
+):
+    def versions(count: int, version: int):
+        key = F.sha2(F.col("id").cast("string"), 256)
+        columns = key, F.lit(version), instant(JAN), F.lit("")
+        return spark.range(count).select(*columns).toDF(*stored.schema.names)
+
+    stored = Table(spark, str(tmp_path / "table"), rows().schema, ("month", "kind"), file_format)
+    keyed = KeyedTable(stored, "key")
+    keyed.upsert(versions(50_000, 1), ORDER)
+    rebalanced = noting(monkeypatch, spark, "hint", lambda shuffled: shuffled.count())
+    assert keyed.upsert(versions(100, 2), ORDER) == MergeCounts(inserted=0, replaced=100)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "replace", crash)
+        keyed.upsert(versions(40, 3), ORDER)
+    keyed.recover()
+
+    assert len(rebalanced) == 2 and max(rebalanced) < 5_000
+    assert rows_of(stored.read().groupBy("version").count()) == [(1, 49_900), (2, 60), (3, 40)]
+    assert stored.read().select("key").distinct().count() == 50_000
+    assert len(data_files(stored)) == 2
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(stored, rows, monkeypatch):
     keyed = KeyedTable(stored, "key")
     keyed.upsert(rows(("moves", 1, JAN, "x"), ("bystander", 1, JAN, "x")), ORDER)
