@@ -79,7 +79,7 @@ class DistinctEvents:
 class LiveTotals:
     """Claims, spend and denials per payer and month, kept current straight from the messages.
 
-    The stream's state is each claim's current version. A batch adds the versions that became
+    The stream's state tells each claim's current version. A batch adds the versions that became
     current to the totals and takes back those they displaced, so it never reads other claims.
     """
 

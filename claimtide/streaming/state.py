@@ -2,11 +2,9 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from claimtide.claims import COUNT, schema_of
@@ -35,36 +33,35 @@ def first_sightings(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 def new_maxima(stream: DataFrame, key: Column, value: Column) -> DataFrame:
     """Each key's greatest text `value` in the batch that raises it, with the one it `displaced`.
 
-    Needs update mode. Spark's state store holds one value per key, and a batch looks up only its
-    own keys. An aggregation could keep the maximum too, but not tell what it was before. Values
-    are reduced before the shuffle, so a much repeated key does not crowd one task.
+    Needs update mode. A running maximum cannot tell what it was before, so Spark's state store
+    holds a key's greatest value of each batch that had the key. A batch looks up only its own
+    keys. Values are reduced before and after the shuffle, so a much repeated key neither crowds
+    one task nor leaves a value for each task. Python sees whole Arrow batches, never single keys.
     """
 
     def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = pa.table(batch).group_by("key", use_threads=False).aggregate([("value", "max")])
-            yield from best.select(["key", "value_max"]).to_batches()
+            yield from pa.table({"key": best["key"], "value": best["value_max"]}).to_batches()
 
-    def keep_greatest(
-        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        best = max(max(part["value_max"]) for part in parts)
-        (held,) = state.getOption or (None,)
-        if held is None or best > held:
-            state.update((best,))
-            yield pd.DataFrame({"value": [best], "displaced": [held]}, dtype=object)
+    def greatest(of_batch: Callable[[Column], Column]) -> Column:
+        return F.array_max(F.filter("offers", lambda offer: of_batch(offer["time"]))["value"])
 
+    # In a stream this is the batch's own stored time.
+    batch_time, columns = F.current_timestamp(), "key string, value string"
     return (
         stream.select(key.alias("key"), value.alias("value"))
-        .mapInArrow(reduce_locally, "key string, value_max string")
+        .mapInArrow(reduce_locally, columns)
+        .repartition("key")
+        .mapInArrow(reduce_locally, columns)
+        .withColumn("time", batch_time)
         .groupBy("key")
-        .applyInPandasWithState(
-            keep_greatest,
-            "value string, displaced string",
-            "value string",
-            "update",
-            GroupStateTimeout.NoTimeout,
+        .agg(F.collect_list(F.struct("time", "value")).alias("offers"))
+        .select(
+            greatest(lambda time: time == batch_time).alias("value"),
+            greatest(lambda time: time != batch_time).alias("displaced"),
         )
+        .where(F.col("displaced").isNull() | (F.col("value") > F.col("displaced")))
     )
 
 

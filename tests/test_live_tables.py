@@ -12,9 +12,10 @@ from claimtide.catalog import sql_definitions
 from claimtide.sources import extracts
 from claimtide.sources.feeds import FolderFeed
 from claimtide.streaming import state
+from claimtide.streaming.consumer import consume
 from claimtide.streaming.current_claims import DistinctEvents, LiveTotals, run_silver_upsert
 from claimtide.streaming.monitors import DenialMonitor, IntakeMonitor, OverdueMonitor
-from tests.builders import NOON, ONCE, at, body, bronze, crash, event, feed_of, messages
+from tests.builders import NOON, ONCE, at, body, bronze, crash, event, feed_of, messages, table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.unreadable import unreadable
 
@@ -93,6 +94,21 @@ def test_totals_touch_only_the_claims_of_a_batch(spark, lake, tmp_path, history)
     assert rows_of(totals.read().drop("claim_month")) == expected
 
 
+def test_maxima_are_followed_without_a_python_call_for_each_key(spark, lake, tmp_path, capsys):
+    def offers(*pairs: str):
+        return table(spark, "key string, value string", *map(tuple, pairs))
+
+    feed, changes = feed_of(tmp_path, offers("a3", "a5", "b1")), []
+    maxima = state.new_maxima(feed.open(spark, None), F.col("key"), F.col("value"))
+    for arrivals in ((), ("a4", "b1", "c2"), ("a6", "a7", "b0")):
+        feed.publish(offers(*arrivals))
+        consume("job", maxima, lambda rows, _: changes.append(rows_of(rows)), lake, ONCE, "update")
+    assert changes == [[("1", None), ("5", None)], [("2", None)], [("7", "5")]]
+    maxima.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+
+
 def test_overdue_batches_match_up_without_reading_each_other(spark, lake, tmp_path):
     def after(days, claim_id, status):
         return event(claim_id, received_at=NOON + timedelta(days), status=status)
