@@ -17,6 +17,9 @@ from claimtide.sources.tables import empty
 
 log = logging.getLogger(__name__)
 
+# Slices are handled one after another, so each is written as files for several tasks.
+_SLICE_FILE_ROWS = 10_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamSettings:
@@ -125,6 +128,7 @@ def _in_slices(
     try:
         sliced = batch.withColumn("_slice", _slice_of(batch, plan["slices"]))
         writer = sliced.hint("rebalance", "_slice").write.partitionBy("_slice")
+        writer.option("maxRecordsPerFile", _SLICE_FILE_ROWS)
         writer.parquet(f"{parent}/{scratch.name}/rows")
         for number in range(plan["done"], plan["slices"]):
             folder, spark = f"{parent}/{scratch.name}/rows/_slice={number}", batch.sparkSession
@@ -143,7 +147,12 @@ def _slices_needed(batch: DataFrame, limit: int) -> int:
         return 1
     slices = math.ceil(size / limit * 1.1)
     distinct = batch.select(*_identity(batch)).distinct()
-    while distinct.groupBy(_slice_of(batch, slices)).count().agg(F.max("count")).first()[0] > limit:
+
+    def overflows(rows: DataFrame) -> bool:
+        return rows.groupBy(_slice_of(batch, slices)).count().agg(F.max("count")).first()[0] > limit
+
+    # Telling copies apart takes a shuffle, which a batch that fits with them can do without.
+    while overflows(batch) and overflows(distinct):
         slices = math.ceil(slices * 1.25)
     return slices
 

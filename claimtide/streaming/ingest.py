@@ -7,6 +7,7 @@ of its own, at its own pace.
 
 import logging
 import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -71,10 +72,14 @@ def run_ingest(
     routed = stamp_arrival(
         route(messages, lake.event_schema, settings.strict), F.current_timestamp(), settings.source
     )
+    if only:
+        routed = _columns_for(getattr(lake, only), routed)
+    # A bounded batch arrives cached or written out, and a single output reads its batch once.
+    held = nullcontext if only or settings.events_per_batch is not None else cached
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name, outputs = f"{consumer}-{batch_id}", [only] if only else OUTPUTS
-        with cached(batch.withColumn("ingest_batch", F.lit(name))) as rows:
+        with held(batch.withColumn("ingest_batch", F.lit(name))) as rows:
             if (first := rows.select("ingest_date").first()) is None:
                 return
             parts = dict(zip(OUTPUTS, (rows.where(is_accepted()), rows.where(~is_accepted()))))
@@ -149,6 +154,13 @@ def daily_intake(lake: Lake) -> DataFrame:
     )
 
 
+def _columns_for(table: Table, routed: DataFrame) -> DataFrame:
+    """Every routed message, without the fields that only the other table needs converted."""
+    needed = {*table.schema.names, "_failure_reason"}
+    trimmed = routed.withColumn(MISTYPED_FIELDS, F.when(~is_accepted(), F.col(MISTYPED_FIELDS)))
+    return trimmed.select(*(name for name in routed.columns if name in needed))
+
+
 def _store(table: Table, rows: DataFrame, day: date, batch: str) -> int:
     """Write a batch's rows, unless an earlier attempt did: its files may be being read."""
     folder = f"{table.path}/ingest_date={day}/ingest_batch={batch}"

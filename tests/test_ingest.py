@@ -17,9 +17,10 @@ from claimtide.sources.feeds import KafkaFeed
 from claimtide.sources.tables import Table
 from claimtide.streaming import consumer, queries
 from claimtide.streaming.dead_letters import run_replay
-from claimtide.streaming.ingest import IngestSettings, run_ingest, stored_messages
+from claimtide.streaming.ingest import OUTPUTS, IngestSettings, run_ingest, stored_messages
 from tests.builders import NOON, ONCE, body, crash, feed_of, messages, table
 from tests.comparison import assert_matches_sql, rows_of
+from tests.work import noting
 
 
 def sinks(lake) -> list[tuple]:
@@ -80,6 +81,21 @@ def test_each_output_can_drain_a_backlog_at_its_own_pace(spark, small_extract):
     assert max(rows_of(result.groupBy("batch_number").count(), "count")) <= (-(-size // 4),)
 
 
+def test_a_sliced_backlog_is_cached_once_and_only_with_its_outputs_columns(
+    spark, lake, tmp_path, monkeypatch
+):
+    feed = feed_of(tmp_path, messages(spark, *[body(), body(claim_amount="5"), "noise"] * 10))
+    caches = noting(monkeypatch, spark, "persist")
+    for output in OUTPUTS:
+        run_ingest(feed, lake, replace(ONCE, events_per_batch=16, strict=True), only=output)
+    held = [{"service_date", "raw_body"}.intersection(rows.columns) for rows in caches]
+    assert held == [{"service_date"}, {"raw_body"}]
+    assert sinks(lake) == [(n, "dead_letter" if n % 3 else "bronze") for n in range(30)]
+    letters = lake.dead_letters.read().select("_failure_reason", "_mistyped_fields").distinct()
+    expected = [("mistyped_field", ["claim_amount"]), ("schema_validation_failure", [])]
+    assert rows_of(letters) == expected
+
+
 def test_joint_and_single_outputs_are_not_mixed(spark, lake, tmp_path):
     feed = feed_of(tmp_path, messages(spark, body(), "noise"))
     run_ingest(feed, lake, ONCE, only="dead_letters")
